@@ -1,0 +1,73 @@
+"""A last-resort reader for the plain PDFs that report generators write, used when no PDF library is installed.
+
+It handles Windows-encoded fonts in plain or deflated streams. It refuses anything else, because a
+report marked unreadable is safer than one read wrongly.
+"""
+
+from __future__ import annotations
+
+import re
+import zlib
+from collections.abc import Iterator
+
+_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s+)?endobj", re.DOTALL)
+_UNSUPPORTED = re.compile(
+    rb"/(Encrypt|ObjStm|Form|Type0|Type3|ToUnicode|Differences|MacRomanEncoding|(?:ASCII\w+|LZW|RunLength)Decode)\b"
+)
+# Literal strings, hexadecimal strings, wide gaps inside a line, and the operators that start a line.
+_TEXT_ITEM = re.compile(
+    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)"
+    rb"|<(?P<hex>[0-9A-Fa-f\s]+)>"
+    rb"|(?P<gap>-(?:[2-9]\d\d|\d{4,})(?:\.\d*)?(?=\s*[(<]))"
+    rb"|(?P<line>T\*|\bT[dDm]\b)",
+    re.DOTALL,
+)
+_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+
+
+def read_plain_pdf(content: bytes) -> list[str]:
+    """The text of each page, in page order. Raises ValueError for a damaged file or one that is not plain."""
+    if not content.startswith(b"%PDF-") or b"%%EOF" not in content[-1024:]:
+        raise ValueError("not a whole PDF file")
+    objects = {int(number): (head, stream) for number, head, stream in _OBJECT.findall(content)}
+    trailer = content[content.rfind(b"trailer") :]
+    if feature := _UNSUPPORTED.search(b" ".join([trailer, *(head for head, _ in objects.values())])):
+        raise ValueError(f"a PDF with {feature[1].decode()} needs PyMuPDF or pypdf")
+
+    def stream(number: int) -> bytes:
+        head, data = objects[number]
+        return zlib.decompress(data) if b"/FlateDecode" in head else data
+
+    def pages(number: int) -> Iterator[str]:
+        head = objects[number][0]
+        if re.search(rb"/Type\s*/Page\b", head):
+            yield _shown_text(b"\n".join(map(stream, _links(head, b"Contents"))))
+        for child in _links(head, b"Pages") + _links(head, b"Kids"):
+            yield from pages(child)
+
+    try:
+        return list(pages(_links(trailer, b"Root")[0]))
+    except (LookupError, RecursionError, zlib.error) as error:
+        raise ValueError("damaged PDF file") from error
+
+
+def _links(dictionary: bytes, key: bytes) -> list[int]:
+    """The numbers of the objects that `key` points to."""
+    value = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", dictionary)
+    return [int(number) for number in re.findall(rb"(\d+)\s+\d+\s+R", value[1])] if value else []
+
+
+def _shown_text(instructions: bytes) -> str:
+    def unescape(match: re.Match[bytes]) -> bytes:
+        return bytes([int(match[1], 8) % 256]) if match[1] else _ESCAPED.get(match[2], match[2])
+
+    def shown(item: re.Match[bytes]) -> bytes:
+        if item.lastgroup == "literal":
+            return _ESCAPE.sub(unescape, item["literal"])
+        if item.lastgroup == "hex":
+            return bytes.fromhex(item["hex"].decode())
+        return b" " if item.lastgroup == "gap" else b"\n"
+
+    text = b"".join(map(shown, _TEXT_ITEM.finditer(instructions))).decode("cp1252", errors="replace")
+    return text.removeprefix("\n")
