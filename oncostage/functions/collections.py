@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_KEYS_PER_MAP = 8
+
 
 def constant(value: Sequence | Mapping, data_type: str) -> Column:
     """A list or dict as one literal, built in a single call however many entries it has."""
@@ -20,6 +23,15 @@ def lookup(table: Mapping[str, str | None], key: Column) -> Column:
     return constant(table, "map<string,string>")[key]
 
 
+def hashed_lookup(table: Mapping[str, object], key: Column, value_type: str) -> Column:
+    """`lookup` for a long table. Spark searches a map from its start, so the keys are spread over many."""
+    buckets = [{} for _ in range(len(table) // _KEYS_PER_MAP + 1)]
+    for name, value in table.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    bucket = (F.crc32(key) % len(buckets)).cast("int")
+    return F.get(constant(buckets, f"array<map<string,{value_type}>>"), bucket)[key]
+
+
 def first_case(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first `(condition, value)` pair whose condition holds."""
     chain = None

@@ -80,7 +80,8 @@ def integer_cell(text: Column) -> Column:
     number = F.regexp_substr(text, F.lit(_NUMBER))
     # The double settles extreme exponents cheaply; the decimal keeps 2.999... from becoming 3.
     size = F.abs(number.try_cast("double"))
-    return F.when(size < 0.5, 0).when(size < 1e10, number.try_cast("decimal(38,28)").try_cast("int"))
+    exact = number.try_cast("decimal(36,26)")
+    return F.when(size < 0.5, 0).when(size < 1e10, (exact - exact % 1).try_cast("int"))
 
 
 def date_cell(text: Column) -> Column:

@@ -25,6 +25,8 @@ ANY = "(?s:.)"
 SAME_LINE = r"[^\n]"
 NOTHING = "(?!)"
 
+_OPENING_LETTERS = 3
+
 
 class Term(NamedTuple):
     """One lower-case spelling, and which of its ends (`both`, `start`, `none`) need a word edge."""
@@ -51,27 +53,44 @@ def in_either_order(first: str, second: str, *, gap: int) -> str:
 def longest_term(terms: Iterable[Term]) -> str:
     """Match the longest of `terms` at a position, a space standing for any run of white space.
 
-    Shared prefixes are factored out, so the cost per position hardly depends on the number of terms.
+    The pattern opens with one character class for each of the first few letters. That is the cheapest
+    test Java has, and it rules out nearly every position before an edge or a term is looked at.
     """
     terms = set(terms)
-    at_edge = {(_edge_before(term.text), *_steps(term)) for term in terms}
-    anywhere = {_steps(term) for term in terms if term.edges == "none"}
-    branches = [_factored(paths) for paths in (at_edge, anywhere) if paths]
-    return f"(?>{'|'.join(branches)})" if branches else NOTHING
+    if not terms:
+        return NOTHING
+    width = min(_OPENING_LETTERS, *(len(term.text.split()[0]) for term in terms))
+    opening = "".join(_one_of({term.text[index] for term in terms}) for index in range(width))
+
+    def after_opening(term: Term) -> tuple[str, ...]:
+        return (f"(?<={re.escape(term.text[:width])})", *_steps(term)[width:])
+
+    def edge_before(term: Term) -> str:
+        return f"(?<{'!' if is_word_character(term.text[0]) else '='}{WORD}.{{{width}}})"
 
+    at_edge = {(edge_before(term), *after_opening(term)) for term in terms}
+    anywhere = {after_opening(term) for term in terms if term.edges == "none"}
+    return f"{opening}(?>{'|'.join(_factored(paths) for paths in (at_edge, anywhere) if paths)})"
 
-def _edge_before(text: str) -> str:
-    return WORD_START if is_word_character(text[0]) else f"(?<={WORD})"
+
+def term_at_each_word(terms: Iterable[Term]) -> str:
+    """Match the character before each word that starts one of `terms`, capturing the longest such term.
+
+    Shared prefixes are factored out, so the cost per word hardly depends on the number of terms.
+    """
+    paths = {_steps(term) for term in terms}
+    return f"[^a-z]{WORD_START}(?=({_factored(paths) if paths else NOTHING}))"
 
 
-def _edge_after(text: str) -> str:
-    return WORD_END if is_word_character(text[-1]) else f"(?={WORD})"
+def _one_of(characters: set[str]) -> str:
+    return f"[{re.escape(''.join(sorted(characters)))}]"
 
 
 def _steps(term: Term) -> tuple[str, ...]:
     """One pattern per character of `term`, then the test that ends it."""
     characters = (SPACES if character == " " else re.escape(character) for character in term.text)
-    return (*characters, _edge_after(term.text) if term.edges == "both" else "")
+    edge_after = WORD_END if is_word_character(term.text[-1]) else f"(?={WORD})"
+    return (*characters, edge_after if term.edges == "both" else "")
 
 
 def _factored(paths: set[tuple[str, ...]]) -> str:

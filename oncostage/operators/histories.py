@@ -89,8 +89,7 @@ def is_lobular_evidence() -> Column:
     return is_kind(PATHOLOGY) & is_lobular()
 
 
-def list_lobular_evidence(reports: DataFrame) -> DataFrame:
-    """For each patient who passes the lobular gate: the `evidence` reports and their `evidence_count`."""
-    evidence = keep_where(of_known_patients(reports).where(is_kind(PATHOLOGY)), is_lobular_evidence())
-    listed = ordered_list(evidence.withColumn("evidence", citation()), "ipp", ["date_key"], "metadata_file", "evidence")
+def list_evidence(reports: DataFrame) -> DataFrame:
+    """For each patient of `reports`: those reports as the text `evidence`, and their `evidence_count`."""
+    listed = ordered_list(reports.withColumn("evidence", citation()), "ipp", ["date_key"], "metadata_file", "evidence")
     return listed.withColumnRenamed("entry_count", "evidence_count")

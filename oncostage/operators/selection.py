@@ -88,10 +88,10 @@ class Selection:
         for name in REPORT_FIELDS:
             if changes := {number: rule.changes[name] for number, rule in rules.items() if name in rule.changes}:
                 revised[name] = _by_rule(winner, changes, F.col(name))
-        restaged = [
-            (winner.isin(*(number for number, rule in rules.items() if rule.restage is table)), table(*map(F.col, "tnm")))
-            for table in dict.fromkeys(rule.restage for rule in self.rules if rule.restage)
-        ]
+        restaged = []
+        for table in dict.fromkeys(rule.restage for rule in self.rules if rule.restage):
+            users = [number for number, rule in rules.items() if rule.restage is table]
+            restaged.append((winner.isin(users), table(F.col("t"), F.col("n"), F.col("m"))))
         return chosen.withColumns(revised).withColumn("stage", first_case(restaged, F.col("stage")))
 
 

@@ -23,8 +23,10 @@ MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 4
 
-# The bound on what `prefilter` broadcasts: this many integers.
-PREFILTER_BUCKETS = 2**22
+# The Bloom filter of `prefilter` never has more 64-bit words than this, and is used for no more keys
+# than leave it about one false hit in ten.
+FILTER_WORDS = 2**21
+MAX_FILTER_KEYS = 25_000_000
 
 
 @dataclass(frozen=True)
@@ -71,15 +73,21 @@ class Salting:
         return self.join(rows, rows.groupBy(self.key).agg(*named(facts)), "inner") if facts else rows
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str = "ipp") -> DataFrame:
-    """Drop most rows whose `key` is not in `wanted`, without shuffling them.
+def prefilter(reports: DataFrame, patients: DataFrame) -> DataFrame:
+    """Keep every report of `patients` and drop most others, so that costly work is spared them.
 
-    Like a Bloom filter, it keeps every wanted row and some others, so an exact join must follow.
-    What it broadcasts is bounded by `PREFILTER_BUCKETS`, however large `wanted` is.
+    Up to `MAX_FILTER_KEYS` patients become a Bloom filter of bounded size, which is broadcast so that
+    no report moves. It lets a few other reports through, so an exact join must follow. More patients
+    would saturate it, and are joined by a salted shuffle. `patients` is read twice.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(PREFILTER_BUCKETS))
-    buckets = wanted.select(bucket.alias("_bucket")).distinct()
-    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+    ids = patients.select("ipp")
+    if ids.count() > MAX_FILTER_KEYS:
+        return Salting.measure(reports).join(reports, ids.distinct(), "left_semi")
+    word = F.pmod(F.xxhash64("ipp"), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, ipp))" for seed in range(3)))
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return reports.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def running_totals(

@@ -20,17 +20,20 @@ from oncostage.errors import InputError
 from oncostage.functions.dates import wall_clock
 from oncostage.operators import corpus, evidence, finds, profiles, tnm
 from oncostage.operators.baselines import STRATEGIES
-from oncostage.operators.biomarkers import read_biomarkers
+from oncostage.operators.biomarkers import read_biomarkers, read_histology
 from oncostage.operators.cascade import apply_cascade
 from oncostage.operators.histories import is_lobular_evidence, per_patient, report_counts
 from oncostage.operators.reports import (
     HISTORY_ORDER,
+    PATHOLOGY,
     attach_cohort,
     classify_reports,
     identify_reports,
+    is_kind,
     of_known_patients,
     pdf_file,
 )
+from oncostage.operators.rows import keep_where
 from oncostage.operators.selection import REPORT_FIELDS, Selection
 from oncostage.operators.skew import Salting, prefilter
 from oncostage.session import checkpoint
@@ -105,6 +108,18 @@ def settle_evidence(reports: DataFrame) -> DataFrame:
     return evidence.settle_metastasis(evidence.settle_organ(reports))
 
 
+def lobular_evidence(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The identified reports that let a patient through the lobular gate. Only pathology texts are searched."""
+    pathology = keep_where(classify_reports(of_known_patients(reports), vocabulary), is_kind(PATHOLOGY))
+    texts = corpus.tag_concepts(corpus.readable_texts(pathology), vocabulary)
+    return keep_where(read_histology(texts, vocabulary), is_lobular_evidence())
+
+
+def lobular_patients(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The `ipp` of each patient with `lobular_evidence`."""
+    return lobular_evidence(reports, vocabulary).select("ipp").distinct()
+
+
 @dataclass(frozen=True)
 class StagedReports:
     """One narrow row per report, and how to join them by patient without skew."""
@@ -169,8 +184,6 @@ def summarize_patients(
         **(also or {}),
     }
     patients = profiles.reconcile_profiles(histories.choose(STRATEGIES[options.strategy](), aggregates))
-    if options.require_lobular:
-        patients = patients.where("passed_gate")
     if options.list_sources:
         patients = profiles.with_source_lists(patients, profiles.profile_sources(histories.rows, histories.salting))
     else:
@@ -187,9 +200,17 @@ def stage_patients(
     *,
     members_only: bool = False,
 ) -> DataFrame:
-    """One explained stage, report counts and a breast biomarker profile for each patient with reports."""
+    """One explained stage, report counts and a breast biomarker profile for each patient with reports.
+
+    The lobular gate, if required, is a cheap first pass that spares the other patients the staging rules.
+    """
+    options = options or ExtractionOptions()
+    if options.require_lobular:
+        gated = lobular_patients(identify_reports(reports), vocabulary)
+        cohort_list = checkpoint(gated.join(cohort_list, "ipp", "inner" if members_only else "left"))
+        members_only = True
     staged = stage_reports(reports, cohort_list, vocabulary, members_only=members_only, biomarkers=True)
-    return summarize_patients(staged.histories(), options or ExtractionOptions())
+    return summarize_patients(staged.histories(), options)
 
 
 def biomarker_histories(reports: DataFrame, cohort_list: DataFrame, vocabulary: Vocabulary) -> StagedReports:

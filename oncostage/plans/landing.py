@@ -15,7 +15,7 @@ from oncostage.operators.cohorts import resolve_cohort_list
 from oncostage.operators.landing import ExportFilters
 from oncostage.operators.reports import identify_reports
 from oncostage.plans.extraction import ExtractionOptions, stage_patients
-from oncostage.session import checkpoint
+from oncostage.session import checkpoint, empty_frame
 from oncostage.sources.landing import Landing
 from oncostage.sources.published import Output, Table
 from oncostage.sources.results_csv import read_results_csv, write_results_csv
@@ -39,9 +39,12 @@ def extract_to_csv(
     spark = landing.spark
     if not landing.has_sidecars():
         raise InputError(f"there is no sidecar (*{files.SIDECAR_ENDING}) in {landing.folder}")
-    records = spark.range(0).to(schemas.COHORT_RECORDS) if cohort_records is None else cohort_records
-    usable = _set_aside_undecodable(landing, Table(spark, f"{output}/undecodable"))
-    write_results_csv(stage_patients(landing.reports(usable), resolve_cohort_list(records), vocabulary, options), output)
+    records = empty_frame(spark, schemas.COHORT_RECORDS) if cohort_records is None else cohort_records
+    reports = landing.reports(_set_aside_undecodable(landing, Table(spark, f"{output}/undecodable")))
+    if options and options.require_lobular:
+        # The gate reads the reports too, and no PDF should be decoded twice.
+        reports = checkpoint(reports)
+    write_results_csv(stage_patients(reports, resolve_cohort_list(records), vocabulary, options), output)
     return read_results_csv(spark, output).drop("line_no")
 
 
@@ -51,7 +54,7 @@ def ingest(landing: Landing, archive: Table, quarantine: Table) -> DataFrame:
     A known name is replaced only by a later delivery. That is decided from the sidecars, so a PDF that
     the archive already has is never decoded again. Undecodable sidecars go to `quarantine`.
     """
-    archived = archive.read() if archive.exists() else landing.spark.range(0).to(schemas.REPORTS)
+    archived = archive.read() if archive.exists() else empty_frame(landing.spark, schemas.REPORTS)
     taken = checkpoint(files.newer_than_archived(_set_aside_undecodable(landing, quarantine), archived))
     if archive.merge(landing.reports(taken), "metadata_file"):
         archived = archive.read()

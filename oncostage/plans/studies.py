@@ -12,28 +12,26 @@ from pyspark.sql import functions as F
 from oncostage.functions.collections import let
 from oncostage.functions.stages import UNKNOWN, breast_stage, count_label
 from oncostage.functions.tnm import STRICT_FORM, read_strict
-from oncostage.operators import corpus
 from oncostage.operators.baselines import STRATEGIES, baseline_strategy
-from oncostage.operators.biomarkers import is_lobular, read_histology
+from oncostage.operators.biomarkers import is_lobular
 from oncostage.operators.cascade import signals_metastasis
 from oncostage.operators.cohorts import as_cohort_list, invasive_breast, is_coded_lobular, select_cohort
-from oncostage.operators.histories import is_lobular_evidence, per_patient
-from oncostage.operators.reports import PATHOLOGY, classify_reports, identify_reports, is_kind
-from oncostage.operators.rows import keep_where, named
+from oncostage.operators.reports import PATHOLOGY, identify_reports, is_kind
+from oncostage.operators.rows import named
 from oncostage.operators.skew import prefilter
 from oncostage.operators.summaries import kaplan_meier
-from oncostage.plans.extraction import ExtractionOptions, StagedReports, stage_reports, summarize_patients
+from oncostage.plans.extraction import (
+    ExtractionOptions,
+    StagedReports,
+    lobular_patients,
+    stage_reports,
+    summarize_patients,
+)
 from oncostage.plans.lobular_counts import CountPeriod
 from oncostage.session import checkpoint
 from oncostage.vocabulary import Vocabulary
 
 
-def pathology_histologies(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The identified pathology reports with their `histology_type`. No other report's text is searched."""
-    pathology = keep_where(classify_reports(reports, vocabulary), is_kind(PATHOLOGY))
-    return read_histology(corpus.tag_concepts(corpus.readable_texts(pathology), vocabulary), vocabulary)
-
-
 def compare_strategies(histories: StagedReports) -> DataFrame:
     """How many patients have each combination of stage labels under the three strategies."""
     labels = [
@@ -92,9 +90,8 @@ class CohortStudy:
     def morphology_concordance(self) -> DataFrame:
         """Per year, the patients who are lobular by their morphology code, by a pathology report, both or neither."""
         reports = prefilter(identify_reports(self.reports), self.cohort)
-        gate = {"passed_gate": F.bool_or(is_lobular_evidence())}
-        gated = per_patient(pathology_histologies(reports, self.vocabulary), gate)
-        coded, written = is_coded_lobular(), F.col("passed_gate").eqNullSafe(True)
+        gated = lobular_patients(reports, self.vocabulary).withColumn("passed_gate", F.lit(True))
+        coded, written = is_coded_lobular(), F.isnotnull("passed_gate")
         groups = {
             "both_lobular": coded & written,
             "registry_only": coded & ~written,

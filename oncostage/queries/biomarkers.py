@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from oncostage.operators import biomarkers, histories, profiles
 from oncostage.operators.reports import identify_reports
-from oncostage.plans.extraction import biomarker_histories, profile_patients
-from oncostage.plans.studies import pathology_histologies
+from oncostage.plans.extraction import biomarker_histories, lobular_evidence, profile_patients
 from oncostage.queries.inputs import Inputs
 from oncostage.schemas import BIOMARKERS
 from oncostage.vocabulary import Vocabulary
@@ -78,6 +77,6 @@ def biomarker_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def lobular_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients with a lobular pathology report, their evidence, and how many reports they have in all."""
     data = Inputs(spark, data_dir)
-    evidence = histories.list_lobular_evidence(pathology_histologies(identify_reports(data.reports), data.vocabulary))
+    evidence = histories.list_evidence(lobular_evidence(identify_reports(data.reports), data.vocabulary))
     totals = histories.per_patient(identify_reports(data.archive), {"reports_passed": F.count("*")})
     return evidence.join(totals, "ipp").select("ipp", "evidence_count", "reports_passed", "evidence")

@@ -24,7 +24,8 @@ typed AS (
                 THEN try_strptime(document_date, ['%Y%m%d', '%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])::DATE
         END AS day,
         treatment_keywords[:1] = '[' AND json_valid(treatment_keywords) AS is_list,
-        if(is_list, if(is_list, treatment_keywords, '[]') ->> '$[*]', regexp_split_to_array(treatment_keywords, '[|;,]'))
+        if(is_list, treatment_keywords, '[]') ->> '$[*]' AS listed,
+        if(is_list, listed, regexp_split_to_array(treatment_keywords, '[|;,]'))
             .list_transform(lambda item: trim(item, {{white_space}}))
             .list_filter(lambda item: item <> '') AS items,
         CASE WHEN len(items) > 0 THEN array_to_string(items, ' | ') WHEN is_list THEN '' END AS keywords

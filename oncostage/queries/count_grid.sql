@@ -3,6 +3,7 @@ SELECT
     range::INTEGER AS annee,
     unnest(
         ['ALL', 'UNKNOWN']
-        || list_transform(string_split('0 I IA IB IC II IIA IIB IIC III IIIA IIIB IIIC IV', ' '), lambda s: 'Stage ' || s)
+        || string_split('0 I IA IB IC II IIA IIB IIC III IIIA IIIB IIIC IV', ' ')
+            .list_transform(lambda numeral: 'Stage ' || numeral)
     ) AS stage
 FROM range(2015, 2026)

@@ -11,7 +11,11 @@ pdfs AS (
 )
 SELECT
     stem,
-    CASE WHEN pdf_at IS NULL THEN 'missing_pdf' WHEN sidecar_at IS NULL THEN 'orphan_pdf' ELSE 'paired' END AS pair_state,
+    CASE
+        WHEN pdf_at IS NULL THEN 'missing_pdf'
+        WHEN sidecar_at IS NULL THEN 'orphan_pdf'
+        ELSE 'paired'
+    END AS pair_state,
     sidecar_at,
     pdf_at
 FROM sidecars

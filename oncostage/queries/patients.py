@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oncostage.operators import baselines, histories
 from oncostage.operators.cohorts import BREAST, MELANOMA
-from oncostage.operators.evidence import tag_treatments
+from oncostage.operators.evidence import TREATMENT_FLAGS, tag_treatments
 from oncostage.operators.reports import identify_reports
 from oncostage.operators.results import join_keywords
 from oncostage.operators.selection import Selection
@@ -15,6 +15,7 @@ from oncostage.plans import extraction
 from oncostage.plans.studies import compare_strategies
 from oncostage.queries.inputs import EXTRACTION, Inputs
 from oncostage.schemas import RESULT
+from oncostage.session import checkpoint
 
 _CHOICE = ("ipp", "metadata_file", "selection_reason", "t", "n", "m", "stage")
 
@@ -24,7 +25,7 @@ def _choose(data: Inputs, selection: Selection) -> DataFrame:
 
 
 def _choose_for_organ(data: Inputs, organ: str, selection: Selection) -> DataFrame:
-    patients = data.cohort_list.where(F.col("organ") == organ)
+    patients = checkpoint(data.cohort_list.where(F.col("organ") == organ))
     staged = extraction.stage_reports(data.reports, patients, data.vocabulary, members_only=True)
     return staged.histories().choose(selection)
 
@@ -52,8 +53,8 @@ def first_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each patient's reports mention surgery or another treatment first. Anaesthesia files don't count."""
     data = Inputs(spark, data_dir)
     texts = extraction.prepare_reports(identify_reports(data.reports), data.vocabulary)
-    flags = ("surgery_detected", "chemo_detected", "radiotherapy_detected")
-    signals = tag_treatments(texts, data.vocabulary).withColumns({flag: F.col(flag) & ~F.col("excluded") for flag in flags})
+    unless_excluded = {flag: F.col(flag) & ~F.col("excluded") for flag in TREATMENT_FLAGS}
+    signals = tag_treatments(texts, data.vocabulary).withColumns(unless_excluded)
     keys = histories.per_patient(signals, histories.first_treatment_keys())
     return keys.withColumn("treatment_order", histories.treatment_order())
 

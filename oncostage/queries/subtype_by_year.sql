@@ -14,6 +14,9 @@ WITH typed AS (
         END AS subtype
     FROM stored_patients
 )
-SELECT annee, lobular, subtype, count(*) AS patients, count(*) / sum(count(*)) OVER (PARTITION BY annee, lobular) AS share
+SELECT
+    annee, lobular, subtype,
+    count(*) AS patients,
+    count(*) / sum(count(*)) OVER (PARTITION BY annee, lobular) AS share
 FROM typed
 GROUP BY annee, lobular, subtype

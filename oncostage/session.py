@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oncostage.errors import InputError
 
@@ -52,3 +54,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame with the columns of `schema` and no rows."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

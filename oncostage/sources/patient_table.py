@@ -24,12 +24,6 @@ def read_checked(table: Table) -> DataFrame:
     return stored
 
 
-def create_if_absent(table: Table) -> None:
-    """Publish an empty patient table, unless there is a table already."""
-    if not table.exists():
-        table.replace(table.spark.range(0).to(PATIENT_TABLE))
-
-
 def upsert_patients(table: Table, updates: DataFrame) -> bool:
     """Insert new patients and overwrite the 46 columns of known ones, nulls included.
 

@@ -13,9 +13,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oncostage.errors import TargetError
-from oncostage.session import checkpoint
+from oncostage.session import checkpoint, empty_frame
 from oncostage.sources.filesystem import SharedPath
 
 _VERSION_DIGITS = 6
@@ -81,6 +82,11 @@ class Table(Output):
             return self.spark.read.parquet(*locations)
         raise TargetError(f"there is no table at {self.root}")
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Publish an empty table, unless there is a table already."""
+        if not self.exists():
+            self.replace(empty_frame(self.spark, schema))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, columns included."""
         with self.new_version() as folder:
@@ -104,7 +110,8 @@ class Table(Output):
             kept = sorted(set(map(unquote, stored.inputFiles())) - rewritten)
             rows = rows.select(*stored.columns)
             if rewritten:
-                rows = rows.unionByName(self.spark.read.schema(stored.schema).parquet(*rewritten).join(keys, key, "anti"))
+                neighbours = self.spark.read.schema(stored.schema).parquet(*rewritten).join(keys, key, "left_anti")
+                rows = rows.unionByName(neighbours)
             rows.write.parquet(str(folder))
             (folder / _KEPT_FILES).create("\n".join(kept))
         return True

@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oncostage.functions.stages import count_label
@@ -38,19 +37,21 @@ def append_staged_reports(
     return run.writer(staged, "append").format("parquet").start(target)
 
 
-def maintain_cohort(diagnoses: DataFrame, definition: CohortDefinition, target: Table, run: StreamRun) -> StreamingQuery:
+def maintain_cohort(
+    diagnoses: DataFrame, definition: CohortDefinition, target: Table, run: StreamRun
+) -> StreamingQuery:
     """Keep each patient's first diagnosis in `target`; a late entry for an earlier day replaces it."""
-    return run.for_each_batch(select_cohort(diagnoses, definition), "update", lambda rows: target.merge(rows, "ipp"))
+    return run.merge_into(select_cohort(diagnoses, definition), target, "ipp")
 
 
 def maintain_file_pairs(sidecars: DataFrame, pdfs: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
     """Keep one row per file stem in `target`, updated when the sibling of a waiting file lands."""
-    return run.for_each_batch(pair_states(sidecars, pdfs), "update", lambda rows: target.merge(rows, "stem"))
+    return run.merge_into(pair_states(sidecars, pdfs), target, "stem")
 
 
 def maintain_intake_counts(reports: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
     """Keep the daily intake counts in `target`, which has one row per day and is replaced whole."""
-    return run.for_each_batch(daily_intake(identify_reports(reports)), "complete", target.replace)
+    return run.each_batch(daily_intake(identify_reports(reports)), "complete", target.replace)
 
 
 def maintain_patient_table(
@@ -71,7 +72,7 @@ def maintain_patient_table(
     def upsert(latest: DataFrame) -> None:
         upsert_patients(target, results.as_patient_rows(checkpoint(latest), cohort, run_time or utc_now()))
 
-    return run.for_each_batch(results.keep_last_line(results.conform_result_rows(result_rows)), "update", upsert)
+    return run.each_batch(results.keep_last_line(results.conform_result_rows(result_rows)), "update", upsert)
 
 
 def maintain_lobular_counts(
@@ -100,7 +101,7 @@ def maintain_lobular_counts(
         changed = summarize_patients(affected.histories(), ExtractionOptions(list_sources=False))
         changed = changed.select("ipp", "passed_gate", "histology_type", "stage")
         outcomes.merge(changed, "ipp")
-        patients = outcomes.read() if outcomes.exists() else changed
-        publish_counts(lobular_cases(patients.where(F.col("passed_gate")), count_label("stage"), cohort), target, period)
+        gated = (outcomes.read() if outcomes.exists() else changed).where("passed_gate")
+        publish_counts(lobular_cases(gated, count_label("stage"), cohort), target, period)
 
-    return run.for_each_batch(staged, "append", recount)
+    return run.each_batch(staged, "append", recount)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from oncostage.sources.published import Table
+
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in `folder`, at most `files_per_batch` at a time."""
@@ -32,10 +34,15 @@ class StreamRun:
         location = f"{self.progress_folder}/checkpoint"
         return stream.writeStream.outputMode(output_mode).option("checkpointLocation", location).trigger(**trigger)
 
-    def for_each_batch(self, stream: DataFrame, output_mode: str, apply: Callable[[DataFrame], object]) -> StreamingQuery:
+    def each_batch(self, stream: DataFrame, output_mode: str, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start `stream` into `apply`, which must give the same outcome if a batch is replayed."""
 
         def run_batch(batch: DataFrame, _batch_id: int) -> None:
             apply(batch)
 
         return self.writer(stream, output_mode).foreachBatch(run_batch).start()
+
+    def merge_into(self, aggregate: DataFrame, target: Table, key: str) -> StreamingQuery:
+        """Start merging the changed rows of a streaming `aggregate`, grouped by `key`, into `target`."""
+        target.create_if_absent(aggregate.schema)
+        return self.each_batch(aggregate, "update", lambda rows: target.merge(rows, key))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.errors import InputError
-from oncostage.functions.collections import constant
+from oncostage.functions.collections import constant, hashed_lookup
 from oncostage.functions.matches import find_all
-from oncostage.functions.patterns import SPACES, Term, is_word_character, longest_term
+from oncostage.functions.patterns import SPACES, Term, is_word_character, longest_term, term_at_each_word
 
 # The vocabulary travels to every task inside the plan, so its size is bounded.
 MAX_TERMS = 50_000
@@ -38,7 +38,7 @@ class Vocabulary:
             if edges not in _EDGES or not 0 < len(text) <= MAX_TERM_LENGTH:
                 raise InputError(f"unusable term for {concept}: {spelling!r} with edges {edges!r}")
             self._terms.setdefault(concept, set()).add(Term(text, edges))
-        self._anchored = {term for terms in self._terms.values() for term in terms if term.edges != "none"}
+        self._scanned = {term for terms in self._terms.values() for term in terms if _starts_a_word(term)}
 
     @classmethod
     def from_table(cls, terms: DataFrame) -> Vocabulary:
@@ -67,13 +67,14 @@ class Vocabulary:
         The pass notes the longest term that starts at each word edge. Every other term that starts
         there is a prefix of that one, so a constant table gives all their concepts.
         """
-        hits = F.array_distinct(find_all(text, f"(?=({longest_term(self._anchored)}))", 1))
-        implied = constant(self._implied_concepts(), "map<string,array<string>>")
-        return F.flatten(F.transform(hits, lambda hit: implied[F.regexp_replace(hit, SPACES, " ")]))
+        implied = self._implied_concepts()
+        hits = F.array_distinct(find_all(F.concat(F.lit(" "), text), term_at_each_word(self._scanned), 1))
+        spellings = F.transform(hits, lambda hit: F.regexp_replace(hit, SPACES, " "))
+        return F.flatten(F.transform(spellings, lambda spelling: hashed_lookup(implied, spelling, "array<string>")))
 
     def candidates(self) -> Column:
         """Every concept that a tagged report may mention, once each."""
-        unscanned = [concept for concept in self.concepts if not self._terms[concept] <= self._anchored]
+        unscanned = [concept for concept in self.concepts if not self._terms[concept] <= self._scanned]
         return F.array_union("concepts", constant(unscanned, "array<string>"))
 
     def holds(self, *concepts: str) -> Column:
@@ -82,11 +83,11 @@ class Vocabulary:
 
     def _holds(self, concept: str) -> Column:
         terms = self._terms.get(concept, set())
-        if not terms <= self._anchored:
+        if not terms <= self._scanned:
             return self.found_in(F.col("folded"), concept)
         scanned = F.array_contains("concepts", concept)
         # The scan can't tell a whole word from another concept's stem with the same spelling.
-        if any(term.edges == "both" and Term(term.text, "start") in self._anchored for term in terms):
+        if any(term.edges == "both" and Term(term.text, "start") in self._scanned for term in terms):
             return scanned & self.found_in(F.col("folded"), concept)
         return scanned
 
@@ -98,10 +99,14 @@ class Vocabulary:
                 owners[term].add(concept)
         return {
             text: sorted({concept for term in _leading_terms(text) for concept in owners.get(term, ())})
-            for text in sorted({term.text for term in self._anchored}, key=lambda text: (len(text), text))
+            for text in sorted({term.text for term in self._scanned})
         }
 
 
+def _starts_a_word(term: Term) -> bool:
+    return term.edges != "none" and is_word_character(term.text[0])
+
+
 def _leading_terms(text: str) -> Iterable[Term]:
     """Every term that would match at the start of `text`."""
     for end in range(1, len(text) + 1):
