@@ -133,7 +133,8 @@ class Archive:
     def _registry_cohort(self, codes, start, end):
         """Each member's registry row, with their `day` of diagnosis and their `patient` if they have reports."""
         times = ("date_prelevement", "stage_date", "date_diagnostic_created_at")
-        rows = sorted(self.table("diagnoses"), key=lambda r: ([r[t] or datetime.max for t in times], r["diagnostic_id"]))
+        rows = self.table("diagnoses")
+        rows.sort(key=lambda row: ([row[time] or datetime.max for time in times], row["diagnostic_id"]))
         members = {}
         for row in rows:
             ipp, day = strip(row["ipp_ocr"]), row["date_prelevement"] and row["date_prelevement"].date()
@@ -364,7 +365,8 @@ class Archive:
     def landed_reports(self):
         pdfs = {row["pdf_file"]: row | {"pdf_present": True} for row in self.extract_pdf_text()}
         absent = {"pdf_present": False, "text": None, "extract_error": None}
-        return [row | pdfs.get(row["metadata_file"][:-8] + "pdf", absent) for row in self.decode_sidecars() if row["decoded"]]
+        decoded = [row for row in self.decode_sidecars() if row["decoded"]]
+        return [row | pdfs.get(row["metadata_file"].removesuffix("json.txt") + "pdf", absent) for row in decoded]
 
     def ingest_landing_folder(self):
         archive = {row["metadata_file"]: row | {"action": "kept"} for row in self.table("reports")}

@@ -4,7 +4,7 @@ import re
 from itertools import product
 
 from tests.brute_force import stages
-from tests.brute_force.mentions import WHITE, at_edge, everywhere, lowered, without_overlap
+from tests.brute_force.mentions import WHITE, at_edge, everywhere, without_overlap
 
 CATEGORIES = {
     "t": "is x 0 1mi 1a 1b 1c 1 2a 2b 2c 2 3a 3b 3c 3 4a 4b 4c 4d 4".split(),
@@ -14,6 +14,10 @@ CATEGORIES = {
 VALUES = [axis + category for axis, categories in CATEGORIES.items() for category in categories]
 
 
+def _ascii_lower(text):
+    return text.encode().lower().decode()
+
+
 def _touches(low, index):
     return 0 <= index < len(low) and low[index].isascii() and low[index].isalnum()
 
@@ -45,7 +49,7 @@ def _skip_separator(low, index):
 
 
 def lone_tokens(text):
-    low, found = lowered(text), []
+    low, found = _ascii_lower(text), []
     for start, axis in product(_starts(low), "tnm"):
         for prefix, value, end in _tokens_at(low, start, axis):
             if not _touches(low, end):
@@ -79,7 +83,7 @@ def _loose_at(low, start):
 
 
 def _scan(text, read_at):
-    low = lowered(text)
+    low = _ascii_lower(text)
     readings = ((start, next(read_at(low, start), None)) for start in _starts(low))
     for start, end, t, n, m in without_overlap((start, read[2][2], *read) for start, read in readings if read):
         raw = re.sub(f"[{WHITE}]+", " ", text[start:end]).strip(" ")
@@ -114,7 +118,7 @@ def _spaced_at(low, index, axis):
 
 
 def pathological(text):
-    low, full, lone = lowered(text), [], []
+    low, full, lone = _ascii_lower(text), [], []
     for start in (match.start() for match in everywhere("p", low) if not _touches(low, match.start() - 1)):
         readings = []
         for t, t_end in _spaced_at(low, start, "t"):

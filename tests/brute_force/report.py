@@ -43,7 +43,8 @@ class Report:
         self.excluded = self.labels("prescription_desc type_description format_com_desc").has("anaesthesia_label")
 
     def _name_date(self):
-        found = re.search(r"_([0-9]{8})_[0-9]+\.pdf\Z", self.pdf_file) or re.search(r"_([0-9]{8})\.pdf\Z", self.pdf_file)
+        name = self.pdf_file
+        found = re.search(r"_([0-9]{8})_[0-9]+\.pdf\Z", name) or re.search(r"_([0-9]{8})\.pdf\Z", name)
         key = found[1] if found else "00000000"
         return key if 2000 <= int(key[:4]) <= 2100 and 1 <= int(key[4:6]) <= 12 and 1 <= int(key[6:]) <= 31 else None
 
@@ -118,17 +119,18 @@ class Report:
 
         positive = any(not text.window(span, 120, 80).has("node_suspect") for span in stated("node_positive"))
         uncertain, imaging = bool(stated("node_suspect")), self.kind == "radiology" or text.has("imaging")
-        inferred = first((positive, "n1"), (uncertain, "nx"), (imaging, "n0"), (True, "nx"))
-        return {"nodes_positive": positive, "nodes_uncertain": uncertain, "has_imaging": imaging, "inferred_n": inferred}
+        n = first((positive, "n1"), (uncertain, "nx"), (imaging, "n0"), (True, "nx"))
+        return {"nodes_positive": positive, "nodes_uncertain": uncertain, "has_imaging": imaging, "inferred_n": n}
 
     @cached_property
     def melanoma(self):
         text = self.text
         if not text.has("melanoma"):
             return None
-        far = [text.window(s, 220, 220) for s in text.mentions("far_node") if not text.lead(s, 160).has("node_negation")]
-        far = [w for w in far if not w.has("hedge", "benign", "surveillance")]
-        far = [w for w in far if w.has("spread") or not text.has("sentinel")]
+        stated = [span for span in text.mentions("far_node") if not text.lead(span, 160).has("node_negation")]
+        far = [text.window(span, 220, 220) for span in stated]
+        far = [window for window in far if not window.has("hedge", "benign", "surveillance")]
+        far = [window for window in far if window.has("spread") or not text.has("sentinel")]
         positive = (text.has("satellite") and not text.has("sentinel")) or self.nodes["nodes_positive"]
         doubts = ["hedge", "benign"] + ["past"] * text.has("surveillance")
         levels = ((text.chain(["ldh", level], 40, "\n"), level) for level in ("ldh_high", "ldh_normal"))
@@ -212,7 +214,7 @@ class Report:
 
     def _between_edges(self, pattern):
         low = self.text.low
-        return [match for match in everywhere(pattern, low) if at_edge(low, match.start()) and at_edge(low, match.end())]
+        return [match for match in everywhere(pattern, low) if all(at_edge(low, end) for end in match.span())]
 
     @cached_property
     def stated(self):
@@ -226,7 +228,8 @@ class Report:
     @cached_property
     def in_situ(self):
         has = self.text.has
-        basis = first((has("ductal_in_situ"), "ductal_term"), (has("in_situ") and has("no_invasion"), "no_invasion_phrase"))
+        denies_invasion = has("in_situ") and has("no_invasion")
+        basis = first((has("ductal_in_situ"), "ductal_term"), (denies_invasion, "no_invasion_phrase"))
         applies = basis and self.kind == "pathology" and not has("invasion")
         return {"basis": basis, "t": "tis", "stage": "Stage I"} if applies else None
 
@@ -281,7 +284,8 @@ class Report:
 
     def _cascade(self):
         if self.metastasis["metastasis_detected"]:
-            yield "metastatic_clinical", {"m": self.melanoma["m_subtype"] if self.melanoma else "m1", "stage": "Stage IV"}
+            m = self.melanoma["m_subtype"] if self.melanoma else "m1"
+            yield "metastatic_clinical", {"m": m, "stage": "Stage IV"}
         yield "breast_pathological_ptnm", self.organs["is_breast"] and self.ptnm
         yield "explicit_stage", self.stated
         yield "pathologic", self.in_situ

@@ -1,6 +1,10 @@
 """Comparing a DataFrame with expected rows, in any order."""
 
+import inspect
 from collections import Counter
+from pathlib import Path
+
+import duckdb
 
 
 def _comparable(value):
@@ -30,3 +34,27 @@ def by_key(frame, key):
     keyed = {row[key]: row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
+
+
+def run_sql(sql, folder):
+    """The rows of a DuckDB statement over the tables in `folder`."""
+    with duckdb.connect() as connection:
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        return connection.sql(sql).to_arrow_table().to_pylist()
+
+
+def queries_in(*modules):
+    """The ready-made queries that `modules` define."""
+    return [
+        function
+        for module in modules
+        for function in vars(module).values()
+        if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    ]
+
+
+def nonzero_counts(counts):
+    """The filled cells of a count table, by year and label."""
+    cells = {(row.annee, row.stage): row.cancer_lobulaire_count for row in counts.collect()}
+    return {cell: count for cell, count in cells.items() if count != 0}

@@ -5,6 +5,8 @@ import pytest
 
 from oncostage.session import build_session
 from oncostage.sources.tables import read_vocabulary
+from tests.awkward import write_awkward_folder
+from tests.brute_force.archive import Archive
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,28 @@ def medium_dir(data_root):
 @pytest.fixture(scope="session")
 def vocabulary(spark, small_dir):
     return read_vocabulary(spark, f"{small_dir}/clinical_terms.parquet")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, small_dir):
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"), f"{small_dir}/clinical_terms.parquet")
+
+
+@pytest.fixture(scope="session")
+def awkward(awkward_dir):
+    return Archive(awkward_dir)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
