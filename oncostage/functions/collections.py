@@ -63,11 +63,13 @@ def running_sum(numbers: Column) -> Column:
     """The cumulative sums of an array, in log n passes over it."""
 
     def add_earlier(sums: Column, stride: Column) -> Column:
-        added = F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - stride), F.lit(0)))
-        return F.when(stride < F.size(sums), added).otherwise(sums)
+        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - stride), F.lit(0)))
 
-    strides = constant([2**power for power in range(31)], "array<int>")
-    return F.aggregate(strides, numbers, add_earlier)
+    def accumulate(values: Column) -> Column:
+        strides = constant([2**power for power in range(31)], "array<int>")
+        return F.aggregate(F.slice(strides, 1, F.length(F.bin(F.size(values)))), values, add_earlier)
+
+    return let(numbers, accumulate)
 
 
 def descending(text: Column | str) -> Column:

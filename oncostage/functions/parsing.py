@@ -8,14 +8,16 @@ from pyspark.sql.types import ArrayType, StructType
 
 from oncostage.functions.collections import let, lookup
 from oncostage.functions.dates import compact_date
-from oncostage.functions.text import trim, trim_to_null
+from oncostage.functions.patterns import OPTIONAL_SPACE, SPACE
+from oncostage.functions.text import empty_to_null, trim, trim_to_null
 from oncostage.schemas import TEXTS
 
 # Spellings of a missing value and of the two flags in result files.
-_MISSING = ("", "null", "nan", "nat")
+_MISSING = ("null", "nan", "nat")
 _TRUE = ("true", "1", "yes", "y", "oui")
 _FALSE = ("false", "0", "no", "n", "non")
 
+_FILLED_CELL = rf"(?is)\A{OPTIONAL_SPACE}(?!(?:{'|'.join(_MISSING)}){OPTIONAL_SPACE}\z)(.*)(?<!{SPACE})"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
@@ -66,8 +68,7 @@ def parse_json(text: Column, schema: StructType | ArrayType) -> Column:
 
 def text_cell(cell: Column | str) -> Column:
     """A trimmed cell, null if it spells a missing value."""
-    text = trim(cell)
-    return F.when(~text.rlike(rf"(?i)\A(?:{'|'.join(_MISSING)})\z"), text)
+    return empty_to_null(F.regexp_extract(cell, _FILLED_CELL, 1))
 
 
 def flag_cell(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oncostage.functions.collections import constant
+from oncostage.functions.collections import hashed_lookup
 from oncostage.functions.dates import DateBound, first_day
 from oncostage.learning.models import save_model, words
 from oncostage.operators.cohorts import is_coded_lobular
@@ -31,25 +31,9 @@ def patient_words(reports: DataFrame) -> DataFrame:
     return texts.select("ipp", F.explode_outer(F.array_distinct(words("folded"))).alias("word")).distinct()
 
 
-def score_patients(occurrences: DataFrame, model: PipelineModel | None) -> DataFrame:
+def score_patients(occurrences: DataFrame, model: PipelineModel) -> DataFrame:
     """A `lobular_score` from 0 to 1 for each patient of `patient_words`."""
-    if model is None:
-        return occurrences.select("ipp").distinct().withColumn("lobular_score", F.lit(SCORE_WITHOUT_MODEL))
-    scored = model.transform(_known_words(occurrences, model.stages[0].vocabulary))
-    return scored.select("ipp", vector_to_array(F.col("probability"))[1].alias("lobular_score"))
-
-
-def fit_lobular_model(occurrences: DataFrame, labels: DataFrame) -> PipelineModel | None:
-    """A sparse logistic regression from `patient_words` to each patient's boolean `label`; None without words."""
-    training = Salting.measure(occurrences, "ipp", "word").join(occurrences, labels, "left_semi")
-    frequencies = training.dropna(subset="word").groupBy("word").count().where(F.col("count") >= MIN_PATIENTS_PER_WORD)
-    known = [row.word for row in frequencies.orderBy(F.desc("count"), "word").take(MODEL_WORDS)]
-    if not known:
-        return None
-    vectorizer = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features", binary=True)
-    examples = _known_words(occurrences, known).join(labels, "ipp").withColumn("label", F.col("label").cast("double"))
-    regression = LogisticRegression(family="binomial", regParam=0.05, elasticNetParam=0.5, maxIter=15)
-    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(examples))])
+    return _score(_known_words(occurrences, model.stages[0].vocabulary), model).select("ipp", "lobular_score")
 
 
 def learn_lobular(cohort: DataFrame, reports: DataFrame, model_path: str, test_from: DateBound) -> DataFrame:
@@ -61,15 +45,37 @@ def learn_lobular(cohort: DataFrame, reports: DataFrame, model_path: str, test_f
     is_early = F.col("date_diag_tkc") < first_day(test_from)
     split = F.when(label.isNull(), "unlabelled").when(is_early, "train").otherwise("test")
     patients = checkpoint(cohort.select("ipp", label.alias("label"), split.alias("split")))
+    for_training = F.col("split") == "train"
+
     occurrences = checkpoint(patient_words(prefilter(identify_reports(reports), patients)))
-    model = fit_lobular_model(occurrences, patients.where(F.col("split") == "train").select("ipp", "label"))
-    if model:
-        save_model(cohort.sparkSession, model, model_path)
-    return patients.join(score_patients(occurrences, model), "ipp")
+    known = _commonest_words(occurrences, patients.where(for_training))
+    examples = checkpoint(patients.join(_known_words(occurrences, known), "ipp"))
+    if not known:
+        return examples.select(*patients.columns, F.lit(SCORE_WITHOUT_MODEL).alias("lobular_score"))
+    model = _fit(examples.where(for_training), known)
+    save_model(cohort.sparkSession, model, model_path)
+    return _score(examples, model).select(*patients.columns, "lobular_score")
+
+
+def _commonest_words(occurrences: DataFrame, patients: DataFrame) -> list[str]:
+    theirs = Salting.measure(occurrences, "ipp", "word").join(occurrences, patients, "left_semi")
+    frequencies = theirs.dropna(subset="word").groupBy("word").count().where(F.col("count") >= MIN_PATIENTS_PER_WORD)
+    return [row.word for row in frequencies.orderBy(F.desc("count"), "word").take(MODEL_WORDS)]
 
 
 def _known_words(occurrences: DataFrame, known: list[str]) -> DataFrame:
     """Each patient's `terms`. Unknown words are dropped first, so the list is never longer than `known`."""
-    terms = occurrences.sparkSession.range(1).select(F.explode(constant(known, "array<string>")).alias("term"))
-    matched = occurrences.join(F.broadcast(terms), F.col("word") == F.col("term"), "left")
-    return matched.groupBy("ipp").agg(F.collect_set("term").alias("terms"))
+    term = hashed_lookup({word: word for word in known}, F.col("word"), "string")
+    return occurrences.groupBy("ipp").agg(F.collect_set(term).alias("terms"))
+
+
+def _fit(examples: DataFrame, known: list[str]) -> PipelineModel:
+    """A logistic regression on which words a patient has, penalised so that it keeps few of them."""
+    vectorizer = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features", binary=True)
+    regression = LogisticRegression(family="binomial", regParam=0.05, elasticNetParam=0.5, maxIter=15)
+    numeric = vectorizer.transform(examples).withColumn("label", F.col("label").cast("double"))
+    return PipelineModel([vectorizer, regression.fit(numeric)])
+
+
+def _score(patients: DataFrame, model: PipelineModel) -> DataFrame:
+    return model.transform(patients).withColumn("lobular_score", vector_to_array(F.col("probability"))[1])

@@ -19,6 +19,10 @@ from oncostage.errors import TargetError
 from oncostage.session import checkpoint, empty_frame
 from oncostage.sources.filesystem import SharedPath
 
+# Up to this size, a merge sends its keys to the stored rows, which then need not be shuffled.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 64
+
 _VERSION_DIGITS = 6
 _PUBLISHED_MARK = "_PUBLISHED"
 _KEPT_FILES = "_KEPT_FILES"
@@ -95,16 +99,19 @@ class Table(Output):
     def merge(self, rows: DataFrame, key: str) -> bool:
         """Insert `rows`, replacing those with the same `key`. Without rows, write nothing and return False.
 
-        Only the files that hold a replaced key are rewritten; the new version lists the others as kept.
+        `key` must be unique and never null. Only the files that hold a replaced key are rewritten;
+        the new version lists the others as kept.
         """
         rows = checkpoint(rows)
-        if rows.isEmpty():
+        key_bytes = rows.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ROW)).first()[0]
+        if key_bytes is None:
             return False
         if not self.exists():
             self.replace(rows)
             return True
+        keys = F.broadcast(rows.select(key)) if key_bytes <= MAX_BROADCAST_BYTES else rows.select(key)
         with self.new_version() as folder:
-            stored, keys = self.read(), rows.select(key)
+            stored = self.read()
             replaced = stored.select(key, F.input_file_name().alias("file")).join(keys, key, "left_semi")
             rewritten = {unquote(row.file) for row in replaced.select("file").distinct().collect()}
             kept = sorted(set(map(unquote, stored.inputFiles())) - rewritten)
