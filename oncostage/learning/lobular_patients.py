@@ -72,7 +72,7 @@ def _known_words(occurrences: DataFrame, known: list[str]) -> DataFrame:
 def _fit(examples: DataFrame, known: list[str]) -> PipelineModel:
     """A logistic regression on which words a patient has, penalised so that it keeps few of them."""
     vectorizer = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features", binary=True)
-    regression = LogisticRegression(family="binomial", regParam=0.05, elasticNetParam=0.5, maxIter=15)
+    regression = LogisticRegression(family="binomial", regParam=0.06, elasticNetParam=1.0, maxIter=15)
     numeric = vectorizer.transform(examples).withColumn("label", F.col("label").cast("double"))
     return PipelineModel([vectorizer, regression.fit(numeric)])
 

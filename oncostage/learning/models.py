@@ -11,6 +11,9 @@ from oncostage.errors import InputError
 from oncostage.functions.matches import find_all
 from oncostage.sources.published import Output
 
+# Most hash slots stay empty, so the usual add-one smoothing would drown the rarer labels.
+SMOOTHING = 0.05
+
 
 def words(folded: Column | str) -> Column:
     """The runs of two or more letters in a lower-cased text, in order."""
@@ -27,7 +30,7 @@ def fit_label_classifier(examples: DataFrame, label: str, prediction: str, featu
         return None
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    bayes = NaiveBayes().fit(hashing.transform(indexer.transform(examples)))
+    bayes = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(indexer.transform(examples)))
     naming = IndexToString(inputCol="prediction", outputCol=prediction, labels=indexer.labelsArray[0])
     return PipelineModel([hashing, bayes, naming])
 

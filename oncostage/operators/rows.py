@@ -1,13 +1,13 @@
-"""Filtering and unnesting on columns that are costly to compute.
+"""Reshaping rows around columns that are costly to compute.
 
 Spark moves a filter below the projections that feed it by copying their expressions into it, which
-would run the text rules twice. It does not move a filter below a generator, so these helpers put
-one in the way.
+would run the text rules twice. It does not move a filter below a generator, so `keep_where` and
+`unnest` put one in the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def pack(frame: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Move finished `columns` into one struct, which later steps copy as a block and not field by field."""
+    return frame.withColumn(name, F.struct(*columns)).drop(*columns)
+
+
 def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
     """The rows that meet `condition`, computing the columns behind it once."""
     return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

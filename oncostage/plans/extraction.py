@@ -33,7 +33,7 @@ from oncostage.operators.reports import (
     of_known_patients,
     pdf_file,
 )
-from oncostage.operators.rows import keep_where
+from oncostage.operators.rows import keep_where, pack
 from oncostage.operators.selection import REPORT_FIELDS, Selection
 from oncostage.operators.skew import Salting, prefilter
 from oncostage.session import checkpoint
@@ -41,7 +41,7 @@ from oncostage.vocabulary import Vocabulary
 
 _COHORT_COLUMNS = ("ipp", "organ", "diagnosis_date", "day_offset")
 _STAGED_COLUMNS = (*_COHORT_COLUMNS, *HISTORY_ORDER, *REPORT_FIELDS, "match_count", "readable")
-_PROFILE_COLUMNS = ("tier", *schemas.BIOMARKERS.names)
+_PROFILE_COLUMNS = ("ipp", "document_kind", *HISTORY_ORDER, "tier", *schemas.BIOMARKERS.names)
 
 
 def utc_now() -> datetime:
@@ -154,9 +154,10 @@ def stage_reports(
         identified = prefilter(identified, cohort_list)
     salting = Salting.measure(identified)
 
-    texts = read_finds(read_evidence(prepare_reports(identified, vocabulary), vocabulary), vocabulary)
+    texts = prepare_reports(identified, vocabulary)
     if biomarkers:
-        texts = read_biomarkers(texts, vocabulary)
+        texts = pack(read_biomarkers(texts, vocabulary), "biomarkers", schemas.BIOMARKERS.names)
+    texts = read_finds(read_evidence(texts, vocabulary), vocabulary)
     staged = (
         attach_cohort(texts, cohort_list, salting, members_only=members_only)
         .transform(settle_evidence)
@@ -165,7 +166,7 @@ def stage_reports(
         .transform(apply_cascade)
     )
     if biomarkers:
-        return StagedReports(profiles.assign_tiers(staged).select(*_STAGED_COLUMNS, *_PROFILE_COLUMNS), salting)
+        return StagedReports(profiles.assign_tiers(staged).select(*_STAGED_COLUMNS, "tier", "biomarkers.*"), salting)
     return StagedReports(staged.select(*_STAGED_COLUMNS), salting)
 
 
@@ -219,7 +220,7 @@ def biomarker_histories(reports: DataFrame, cohort_list: DataFrame, vocabulary:
     salting = Salting.measure(identified)
     texts = read_biomarkers(evidence.tag_organs(prepare_reports(identified, vocabulary), vocabulary), vocabulary)
     tiered = profiles.assign_tiers(attach_cohort(texts, cohort_list, salting))
-    return StagedReports(tiered.select("ipp", "document_kind", *HISTORY_ORDER, *_PROFILE_COLUMNS), salting).histories()
+    return StagedReports(tiered.select(*_PROFILE_COLUMNS), salting).histories()
 
 
 def profile_patients(reports: DataFrame, cohort_list: DataFrame, vocabulary: Vocabulary) -> DataFrame:

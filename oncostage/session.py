@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Report text compresses well and is costly to scan, so small files are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    # Fusing steps over wide rows gives methods too long for the JIT compiler to do well.
+    "spark.sql.codegen.maxFields": "30",
+    # One job has more generated classes than the default cache holds, and a stream reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for each of the rules' expressions takes longer than building them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
