@@ -15,6 +15,7 @@ from oncostage.operators.cohorts import CohortDefinition, invasive_breast, selec
 from oncostage.operators.landing import ExportFilters
 from oncostage.operators.reports import identify_reports
 from oncostage.plans import cohorts, extraction, landing, lobular_counts, patient_table
+from oncostage.queries.catalogue import QUERIES
 from oncostage.sources.published import Table
 from oncostage.streaming import jobs as streams
 
@@ -207,6 +208,18 @@ def stream_intake(call: Invocation) -> None:
     streams.maintain_intake_counts(reports, call.target(), call.stream_run()).awaitTermination()
 
 
+@_command("name data target")
+def query(call: Invocation) -> None:
+    """Publish the result of a ready-made query over a data folder."""
+    call.target().replace(QUERIES[call.options.name](call.spark, call.options.data))
+
+
+@_command("target")
+def list_unused(call: Invocation) -> None:
+    """Print the version folders of an output that it no longer needs. Removing them is left to you."""
+    print(*call.target().unused_versions(), sep="\n")
+
+
 @_command("target")
 def locate(call: Invocation) -> int | None:
     """Print the folders and files that make up the current version of a published output."""

@@ -16,6 +16,7 @@ from oncostage.operators.cohorts import CohortDefinition, any_breast, resolve_co
 from oncostage.operators.reports import DATE_BASES
 from oncostage.plans.extraction import ExtractionOptions
 from oncostage.plans.lobular_counts import CountPeriod
+from oncostage.queries.catalogue import QUERIES
 from oncostage.sources import tables
 from oncostage.sources.cohort_json import read_cohort_records
 from oncostage.sources.landing import Landing, open_landing
@@ -36,6 +37,8 @@ OPTIONS = {
     "results": {"help": "the per-patient results: CSV, or for a stream a folder of Parquet result rows"},
     "sidecars": {"help": "the folder in which Parquet rows of sidecar files arrive"},
     "pdfs": {"help": "the folder in which Parquet rows of PDF files arrive"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "data": {"help": "a folder that holds each input table as <name>.parquet"},
     "model": {"help": "where the model is published"},
     "target": {"help": "where the output is published"},
     "quarantine": {"help": "where undecodable sidecars are kept"},

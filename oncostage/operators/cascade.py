@@ -83,10 +83,11 @@ def _metastatic_find() -> Column:
 
 def _skip() -> Column:
     """Why a report's text is not used, as `status` and `reason`; null if it is used."""
+    unreadable = F.concat(F.lit("The PDF is unreadable: "), "extract_error")
     return (
         F.when(F.col("excluded"), struct_of(status="filtered_out", reason="Anaesthesia file"))
         .when(~F.col("pdf_present"), struct_of(status="missing_pdf", reason="The sidecar has no PDF"))
-        .when(F.isnotnull("extract_error"), struct_of(status="pdf_extract_error", reason=F.col("extract_error")))
+        .when(F.isnotnull("extract_error"), struct_of(status="pdf_extract_error", reason=unreadable))
     )
 
 

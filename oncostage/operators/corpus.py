@@ -14,9 +14,8 @@ from oncostage.vocabulary import Vocabulary
 
 
 def normalize_texts(reports: DataFrame) -> DataFrame:
-    """Normalise `text`, which is empty unless the report is `readable`, and add its lower-cased twin `folded`."""
-    readable = is_readable()
-    normalized = reports.withColumns({"readable": readable, "text": normalize(F.when(readable, F.col("text")))})
+    """Normalise `text`, which is empty for an unreadable report, and add its lower-cased twin `folded`."""
+    normalized = reports.withColumn("text", normalize(F.when(is_readable(), F.col("text"))))
     return normalized.withColumn("folded", fold_case("text"))
 
 

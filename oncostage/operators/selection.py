@@ -68,8 +68,8 @@ class Selection:
     def choose(self, reports: DataFrame, salting: Salting, also: Mapping[str, Column] | None = None) -> DataFrame:
         """One row per patient for whom a rule finds a report: its fields and the `selection_reason`.
 
-        The aggregates in `also` are computed in the same pass. `reports` must have no null `ipp` and is
-        read twice, so it should come from a checkpoint or a table.
+        The aggregates in `also` are computed in the same pass. If there are `facts`, `reports` is read
+        twice, so it should come from a checkpoint or a table.
         """
         rank = first_case(
             (rule.applies, struct_of(rule=number, order=F.array(*rule.order)))

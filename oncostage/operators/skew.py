@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oncostage.functions.collections import constant
+from oncostage.functions.collections import hashed_lookup
 from oncostage.functions.text import or_empty
 from oncostage.operators.rows import named
 from oncostage.session import checkpoint
@@ -60,7 +60,7 @@ class Salting:
         """
         if not self.salts:
             return rows.join(table, self.key, how)
-        parts = F.coalesce(constant(self.salts, "map<string,int>")[or_empty(self.key)], F.lit(1))
+        parts = F.coalesce(hashed_lookup(self.salts, or_empty(self.key), "int"), F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), parts))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return salted.join(copied, [self.key, "_salt"], how).drop("_salt")
@@ -68,7 +68,7 @@ class Salting:
     def with_group_facts(self, rows: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
         """Add aggregates over each key's rows to those rows, as a window would but without its skew.
 
-        `rows` is read twice and must have no null key.
+        `rows` is read twice, and those with a null key are dropped.
         """
         return self.join(rows, rows.groupBy(self.key).agg(*named(facts)), "inner") if facts else rows
 

@@ -40,7 +40,7 @@ from oncostage.session import checkpoint
 from oncostage.vocabulary import Vocabulary
 
 _COHORT_COLUMNS = ("ipp", "organ", "diagnosis_date", "day_offset")
-_STAGED_COLUMNS = (*_COHORT_COLUMNS, *HISTORY_ORDER, *REPORT_FIELDS, "match_count", "readable")
+_STAGED_COLUMNS = (*_COHORT_COLUMNS, *HISTORY_ORDER, *REPORT_FIELDS, "match_count")
 _PROFILE_COLUMNS = ("ipp", "document_kind", *HISTORY_ORDER, "tier", *schemas.BIOMARKERS.names)
 
 
@@ -132,7 +132,7 @@ class StagedReports:
         return StagedReports(checkpoint(of_known_patients(self.rows)), self.salting)
 
     def choose(self, selection: Selection, also: Mapping[str, Column] | None = None) -> DataFrame:
-        """Apply `selection` to these `histories`."""
+        """Apply `selection`. One with facts reads the reports twice, so take their `histories` first."""
         return selection.choose(self.rows, self.salting, also)
 
 

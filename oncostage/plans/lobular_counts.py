@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from oncostage.sources.published import Table
 from oncostage.sources.results_csv import read_results_csv, write_results_csv
 from oncostage.vocabulary import Vocabulary
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CountPeriod:
@@ -40,10 +43,15 @@ class CountPeriod:
 
 def publish_counts(cases: DataFrame, target: Table, period: CountPeriod) -> DataFrame:
     """Replace `target`, with whatever columns it had, by the counts of `cases`, and return it as read back."""
-    target.replace(count_cases(cases, period.years).repartition(1).sortWithinPartitions("annee", "stage"))
+    target.replace(count_cases(cases, period.years).orderBy("annee", "stage"))
     return target.read()
 
 
+def _skip(target: Table, period: CountPeriod, why: str) -> DataFrame:
+    log.warning("%s is left as it is: %s", target.root, why)
+    return zero_counts(target.spark, period.years)
+
+
 def refresh_counts(
     diagnoses: DataFrame,
     reports: DataFrame,
@@ -58,7 +66,7 @@ def refresh_counts(
     Without any report, `target` is left alone and the result is all zeros.
     """
     if reports.isEmpty():
-        return zero_counts(reports.sparkSession, period.years)
+        return _skip(target, period, "there are no reports")
     cohort = checkpoint(period.cohort(diagnoses))
     gated = replace(options or ExtractionOptions(), require_lobular=True)
     results = checkpoint(stage_patients(reports, as_cohort_list(cohort), vocabulary, gated, members_only=True))
@@ -75,7 +83,7 @@ def load_counts(
     """
     rows = read_results_csv(target.spark, results_csv)
     if rows.where(names_a_patient()).isEmpty():
-        return zero_counts(target.spark, period.years)
+        return _skip(target, period, f"no row of {results_csv} names a patient")
     cases = lobular_cases(rows.withColumn("ipp", trim("ipp")), count_label("stage"), period.cohort(diagnoses))
     return publish_counts(cases, target, period)
 

@@ -37,7 +37,7 @@ class PatientRefresh:
     def run(self, target: Table, results_csv: str | None = None) -> DataFrame:
         """Refresh every patient, publish their results as CSV if asked, and return the table as read back."""
         read_checked(target)
-        self._upsert(checkpoint(self._cohort()), target, results_csv)
+        upsert_patients(target, self._recompute(checkpoint(self._cohort()), results_csv))
         return target.read()
 
     def run_incremental(self, target: Table, results_csv: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ class PatientRefresh:
         Returns their rows as read back, each with its `due_reason`.
         """
         due = checkpoint(results.due_patients(self._cohort(), identify_reports(self.reports), read_checked(target)))
-        self._upsert(due, target, results_csv)
+        upsert_patients(target, self._recompute(due, results_csv), keep_files=True)
         return due.select("ipp", "due_reason").join(target.read(), "ipp")
 
     def preview(self, stored: DataFrame) -> DataFrame:
@@ -61,14 +61,12 @@ class PatientRefresh:
     def _extract(self, cohort: DataFrame, options: ExtractionOptions) -> DataFrame:
         return stage_patients(self.reports, as_cohort_list(cohort), self.vocabulary, options, members_only=True)
 
-    def _upsert(self, cohort: DataFrame, target: Table, results_csv: str | None) -> None:
+    def _recompute(self, cohort: DataFrame, results_csv: str | None) -> DataFrame:
         extracted = self._extract(cohort, self.options)
         if results_csv:
             extracted = checkpoint(extracted)
             write_results_csv(extracted, results_csv)
-        upsert_patients(
-            target, results.as_patient_rows(results.conform_extracted(extracted), cohort, self.options.run_time)
-        )
+        return results.as_patient_rows(results.conform_extracted(extracted), cohort, self.options.run_time)
 
 
 def load_patients(

@@ -16,7 +16,8 @@ from oncostage.operators.baselines import STRATEGIES, baseline_strategy
 from oncostage.operators.biomarkers import is_lobular
 from oncostage.operators.cascade import signals_metastasis
 from oncostage.operators.cohorts import as_cohort_list, invasive_breast, is_coded_lobular, select_cohort
-from oncostage.operators.reports import PATHOLOGY, identify_reports, is_kind
+from oncostage.operators.histories import per_patient
+from oncostage.operators.reports import PATHOLOGY, classify_reports, identify_reports, is_kind, is_readable
 from oncostage.operators.rows import named
 from oncostage.operators.skew import prefilter
 from oncostage.operators.summaries import kaplan_meier
@@ -24,6 +25,7 @@ from oncostage.plans.extraction import (
     ExtractionOptions,
     StagedReports,
     lobular_patients,
+    stage_patients,
     stage_reports,
     summarize_patients,
 )
@@ -64,17 +66,19 @@ class CohortStudy:
 
     def funnel(self) -> DataFrame:
         """Per year, how many patients remain after each step from the registry to a staged lobular case."""
-        has_pathology = F.bool_or(F.col("readable") & is_kind(PATHOLOGY))
-        counted = F.col("passed_gate") & is_lobular()
+        classified = classify_reports(identify_reports(self.reports), self.vocabulary)
+        reported = per_patient(classified, {"has_pathology": F.bool_or(is_readable() & is_kind(PATHOLOGY))})
+        options = ExtractionOptions(require_lobular=True, list_sources=False)
+        gated = stage_patients(self.reports, as_cohort_list(self.cohort), self.vocabulary, options, members_only=True)
         steps = {
             "in_cohort": F.lit(True),
-            "with_reports": F.isnotnull("documents_seen"),
+            "with_reports": F.isnotnull("has_pathology"),
             "with_pathology": F.col("has_pathology"),
             "passed_gate": F.col("passed_gate"),
-            "counted": counted,
-            "staged": counted & (count_label("stage") != UNKNOWN),
+            "counted": is_lobular(),
+            "staged": is_lobular() & (count_label("stage") != UNKNOWN),
         }
-        return _count_by_year(self.cohort.join(self.results({"has_pathology": has_pathology}), "ipp", "left"), steps)
+        return _count_by_year(self.cohort.join(reported, "ipp", "left").join(gated, "ipp", "left"), steps)
 
     def stage_concordance(self) -> DataFrame:
         """Patients by the stage of their registry TNM code, an unknown M read as M0, and by their baseline stage."""

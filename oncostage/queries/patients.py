@@ -21,7 +21,8 @@ _CHOICE = ("ipp", "metadata_file", "selection_reason", "t", "n", "m", "stage")
 
 
 def _choose(data: Inputs, selection: Selection) -> DataFrame:
-    return data.staged().histories().choose(selection)
+    staged = data.staged()
+    return (staged.histories() if selection.facts else staged).choose(selection)
 
 
 def _choose_for_organ(data: Inputs, organ: str, selection: Selection) -> DataFrame:

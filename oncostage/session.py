@@ -14,23 +14,34 @@ from oncostage.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Report text compresses well and is costly to scan, so small files are worth splitting too.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Fusing steps over wide rows gives methods too long for the JIT compiler to do well.
-    "spark.sql.codegen.maxFields": "30",
+    # Streams checkpoint in every batch, so Spark must drop the checkpoints that nothing uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job has more generated classes than the default cache holds, and a stream reuses them all.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a call site for each of the rules' expressions takes longer than building them.
+    # Recording a call site for each of the rules' expressions takes as long as building them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that only affect speed. They yield to any value that the cluster or the caller gives.
+TUNING = {
+    # Report text compresses well and is costly to search, so small files are worth splitting too.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Fusing steps over wide rows gives methods too long for the JIT compiler to do well.
+    "spark.sql.codegen.maxFields": "30",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with this library's defaults, overridden by `settings`."""
-    return SparkSession.builder.appName("oncostage").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session that suits this library, with `settings` on top. Any other session gives the same results."""
+    builder = SparkSession.builder.appName("oncostage").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -18,9 +18,10 @@ def number_records(records: DataFrame, name: str) -> DataFrame:
     paths = sorted(records.inputFiles())
     files = pa.table({"_file": pa.array(paths, pa.string()), "_file_no": pa.array(range(len(paths)), pa.int64())})
     position = F.monotonically_increasing_id() % 2**_POSITION_BITS
+    file_no = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("not in the scan's listing: "), "_file")))
     return (
         records.withColumns({"_file": F.input_file_name(), "_position": position})
-        .join(records.sparkSession.createDataFrame(files), "_file")
-        .withColumn(name, F.shiftleft("_file_no", _POSITION_BITS) + F.col("_position") + 1)
+        .join(records.sparkSession.createDataFrame(files), "_file", "left")
+        .withColumn(name, F.shiftleft(file_no, _POSITION_BITS) + F.col("_position") + 1)
         .drop("_file", "_file_no", "_position")
     )

@@ -24,12 +24,13 @@ def read_checked(table: Table) -> DataFrame:
     return stored
 
 
-def upsert_patients(table: Table, updates: DataFrame) -> bool:
+def upsert_patients(table: Table, updates: DataFrame, *, keep_files: bool = False) -> bool:
     """Insert new patients and overwrite the 46 columns of known ones, nulls included.
 
     Other columns and other patients stay as they are. Without updates, write nothing and return False.
+    `keep_files` suits a few updates, as in `Table.merge`; a whole cohort touches every file anyway.
     """
     stored = read_checked(table)
     if kept_by_hand := [name for name in stored.columns if name not in PATIENT_TABLE.names]:
         updates = updates.join(stored.select("ipp", *kept_by_hand), "ipp", "left")
-    return table.merge(updates, "ipp")
+    return table.merge(updates, "ipp", keep_files=keep_files)

@@ -7,6 +7,7 @@ Nothing is ever overwritten or deleted. A target takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -19,6 +20,8 @@ from oncostage.errors import TargetError
 from oncostage.session import checkpoint, empty_frame
 from oncostage.sources.filesystem import SharedPath
 
+log = logging.getLogger(__name__)
+
 # Up to this size, a merge sends its keys to the stored rows, which then need not be shuffled.
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 64
@@ -48,19 +51,22 @@ class Output:
     @contextmanager
     def new_version(self) -> Iterator[SharedPath]:
         """Yield an unused folder to write, and publish it unless the block fails."""
+        if self.root.exists() and not self.root.is_folder():
+            raise TargetError(f"{self.root} is a file; choose a folder as the target, with that file as its seed")
         earlier = self.versions()
         name = f"v{int(earlier[-1][1:]) + 1 if earlier else 1:0{_VERSION_DIGITS}d}"
         yield self.root / name
         if set(self.versions()) - {name, *earlier}:
             raise TargetError(f"another run is writing {self.root}; this one was not published")
         (self.root / name / _PUBLISHED_MARK).create()
+        log.info("published %s/%s", self.root, name)
 
 
 class Table(Output):
     """A Parquet table published in versions.
 
     Before its first version it reads as the Parquet files that lie directly in `path` or, without any,
-    as those at `seed`. Neither are ever changed, so a seeded table is a copy that costs nothing.
+    as those at `seed`. Neither is ever changed, so a seeded table is a copy that costs nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, seed: str | None = None) -> None:
@@ -74,6 +80,8 @@ class Table(Output):
             return [str(folder), *(kept.read_text().splitlines() if kept.exists() else ())]
         if self.root.names("*.parquet"):
             return [str(self.root / "*.parquet")]
+        if self.root.names("*=*"):
+            raise TargetError(f"{self.root} is a partitioned folder; choose another target, with it as the seed")
         return [self._seed] if self._seed else []
 
     def exists(self) -> bool:
@@ -96,15 +104,16 @@ class Table(Output):
         with self.new_version() as folder:
             rows.write.parquet(str(folder))
 
-    def merge(self, rows: DataFrame, key: str) -> bool:
+    def merge(self, rows: DataFrame, key: str, *, keep_files: bool = True) -> bool:
         """Insert `rows`, replacing those with the same `key`. Without rows, write nothing and return False.
 
-        `key` must be unique and never null. Only the files that hold a replaced key are rewritten;
-        the new version lists the others as kept.
+        `key` must be unique and never null. With `keep_files`, only the files that hold a replaced key
+        are rewritten, and the new version lists the others as kept. Without, it is self-contained.
         """
         rows = checkpoint(rows)
         key_bytes = rows.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ROW)).first()[0]
         if key_bytes is None:
+            log.info("nothing to merge into %s", self.root)
             return False
         if not self.exists():
             self.replace(rows)
@@ -112,17 +121,39 @@ class Table(Output):
         keys = F.broadcast(rows.select(key)) if key_bytes <= MAX_BROADCAST_BYTES else rows.select(key)
         with self.new_version() as folder:
             stored = self.read()
-            replaced = stored.select(key, F.input_file_name().alias("file")).join(keys, key, "left_semi")
-            rewritten = {unquote(row.file) for row in replaced.select("file").distinct().collect()}
-            kept = sorted(set(map(unquote, stored.inputFiles())) - rewritten)
-            rows = rows.select(*stored.columns)
-            if rewritten:
-                neighbours = self.spark.read.schema(stored.schema).parquet(*rewritten).join(keys, key, "left_anti")
-                rows = rows.unionByName(neighbours)
-            rows.write.parquet(str(folder))
-            (folder / _KEPT_FILES).create("\n".join(kept))
+            rewritten, kept = _split_by_file(stored, keys, key) if keep_files else (stored, [])
+            merged = rewritten.join(keys, key, "left_anti").unionByName(rows, allowMissingColumns=True)
+            merged.select(*stored.columns).write.parquet(str(folder))
+            if kept:
+                (folder / _KEPT_FILES).create("\n".join(kept))
         return True
 
     def compact(self) -> None:
-        """Rewrite the table as one self-contained version, after which no older folder is needed."""
+        """Rewrite the table as one self-contained version, which leaves all earlier ones unused."""
         self.replace(self.read())
+
+    def unused_versions(self) -> list[str]:
+        """The folders of earlier versions that the current one takes no file from, and that can be removed."""
+        current = self.current()
+        if current is None:
+            return []
+        folders = [str(self.root / name) for name in self.versions()]
+        parents = {file.rpartition("/")[0] for file in self.locations()[1:]}
+        used = {str(SharedPath(self.spark, parent)) for parent in parents}
+        return [folder for folder in folders[: folders.index(str(current))] if folder not in used]
+
+
+def _split_by_file(stored: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+    """The rows of the files that hold one of `keys`, and the names of the other files."""
+    files = set(stored.inputFiles())
+    reader = stored.sparkSession.read
+    if any("=" in file for file in files) and reader.parquet(unquote(min(files))).columns != stored.columns:
+        # The files of a partitioned folder lack its partition columns, so none can be kept on its own.
+        return stored, []
+    holders = stored.select(key, F.input_file_name().alias("file")).join(keys, key, "left_semi")
+    # At most one name per file of the table, whose listing is in memory already.
+    touched = {row.file for row in holders.select("file").distinct().collect()}
+    if not touched <= files:
+        return stored, []
+    rewritten = reader.schema(stored.schema).parquet(*map(unquote, touched)) if touched else stored.where(F.lit(False))
+    return rewritten, sorted(map(unquote, files - touched))

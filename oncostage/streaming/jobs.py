@@ -70,7 +70,8 @@ def maintain_patient_table(
     cohort = checkpoint(select_cohort(diagnoses, definition))
 
     def upsert(latest: DataFrame) -> None:
-        upsert_patients(target, results.as_patient_rows(checkpoint(latest), cohort, run_time or utc_now()))
+        updates = results.as_patient_rows(checkpoint(latest), cohort, run_time or utc_now())
+        upsert_patients(target, updates, keep_files=True)
 
     return run.each_batch(results.keep_last_line(results.conform_result_rows(result_rows)), "update", upsert)
 

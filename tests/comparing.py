@@ -1,6 +1,5 @@
 """Comparing a DataFrame with expected rows, in any order."""
 
-import inspect
 from collections import Counter
 from pathlib import Path
 
@@ -44,16 +43,6 @@ def run_sql(sql, folder):
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
-def queries_in(*modules):
-    """The ready-made queries that `modules` define."""
-    return [
-        function
-        for module in modules
-        for function in vars(module).values()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    ]
-
-
 def nonzero_counts(counts):
     """The filled cells of a count table, by year and label."""
     cells = {(row.annee, row.stage): row.cancer_lobulaire_count for row in counts.collect()}

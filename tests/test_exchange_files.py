@@ -28,7 +28,7 @@ def csv_files(target):
 
 def test_results_csv_is_ordered_standard_csv_and_reads_back_exactly(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    cells = {f"00{number}": cell for number, cell in enumerate(HARD_CELLS)}
+    cells = {f"#0{number}" if number < 2 else f"00{number}": cell for number, cell in enumerate(HARD_CELLS)}
     common = {"date_key": "20210231", "treatment_keywords": ["a", "b"], "chemo_detected": False, "grade_sbr": 2}
     results = frame(spark, [common | {"ipp": ipp, "reason": cells[ipp]} for ipp in reversed(cells)], RESULTS)
     write_results_csv(results, str(tmp_path))

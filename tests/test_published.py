@@ -71,10 +71,35 @@ def test_merge_rewrites_only_the_files_with_a_replaced_key(spark, table):
     assert table.read().count() == 5
     assert contents(table) == {0: "first", 1: "first", 2: "second", 3: "third", 4: "third"}
     assert untouched < set(table.read().inputFiles())
+    assert table.unused_versions() == [str(table.root / "v000002")]
 
     before = contents(table)
     table.compact()
     assert (contents(table), table.locations()) == (before, [str(table.current())])
+    assert len(table.unused_versions()) == 3
+
+
+def test_merge_of_too_many_keys_to_broadcast(spark, table, monkeypatch):
+    monkeypatch.setattr("oncostage.sources.published.MAX_BROADCAST_BYTES", 0)
+    table.merge(numbers(spark, range(2), "old"), "id")
+    table.merge(numbers(spark, range(1, 3), "new"), "id", keep_files=False)
+    assert sorted(spark.read.parquet(str(table.current())).collect()) == [(0, "old"), (1, "new"), (2, "new")]
+
+
+def test_partitioned_seed_keeps_its_partition_column(spark, tmp_path):
+    seed = str(tmp_path / "seed")
+    numbers(spark, range(3), F.concat(F.lit("old"), "id")).write.partitionBy("value").parquet(seed)
+    table = Table(spark, str(tmp_path / "copy"), seed)
+    table.merge(numbers(spark, range(2, 3), "new"), "id")
+    assert contents(table) == {0: "old0", 1: "old1", 2: "new"}
+    with pytest.raises(TargetError, match="partitioned"):
+        Table(spark, seed).merge(numbers(spark, range(1), "new"), "id")
+
+
+def test_file_is_refused_as_a_target(spark, tmp_path):
+    (tmp_path / "file").touch()
+    with pytest.raises(TargetError, match="is a file"):
+        Table(spark, str(tmp_path / "file")).replace(numbers(spark, range(1), "new"))
 
 
 def test_merge_without_rows_writes_nothing(spark, table):

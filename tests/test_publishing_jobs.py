@@ -1,4 +1,4 @@
-"""What the count and patient jobs do to their targets."""
+"""What the count and patient jobs do to their targets. The patients and reports are made up."""
 
 from datetime import datetime
 

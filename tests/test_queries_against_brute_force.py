@@ -3,8 +3,9 @@
 import pytest
 
 from oncostage.queries import biomarkers, evidence, landing, patients, publishing, reports, staging, studies
+from oncostage.queries.catalogue import queries_in
 from tests.brute_force.archive import Archive
-from tests.comparing import assert_rows, queries_in
+from tests.comparing import assert_rows
 
 # These explain a result in the library's own words, which the brute force doesn't repeat.
 FREE_WORDING = ("tnm_raw", "reason")
