@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from oncostage.cli.commands import COMMANDS
@@ -35,6 +36,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("oncostage").setLevel(logging.INFO)
     try:
         return COMMANDS[parsed.command].run(Invocation(spark or build_session(), parsed)) or 0
-    except OncostageError as error:
+    except (OncostageError, AnalysisException) as error:
         print(f"oncostage {parsed.command}: {error}", file=sys.stderr)
         return FAILED

@@ -21,8 +21,9 @@ M_CATEGORY = "(?:x|0|1[abcd]?)"
 _PREFIX = "([cpyrai]{0,4})"
 SEPARATOR = f"{OPTIONAL_SPACE}[/,;:=-]?{OPTIONAL_SPACE}"
 
-TOKEN_START = "(?i)(?<![a-z0-9])"
-TOKEN_END = "(?![a-z0-9])"
+# Only an ASCII letter or digit keeps a token from standing free.
+TOKEN_START = r"(?<!\p{Alnum})(?i)"
+TOKEN_END = r"(?!\p{Alnum})"
 
 _VALUE = f"(t{T_CATEGORY}|n{N_CATEGORY}|m{M_CATEGORY})"
 _THEN_MRI = rf"[{SPACE},;:()\\/-]{{0,12}}irm{WORD_END}"

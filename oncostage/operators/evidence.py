@@ -6,6 +6,9 @@ The `tag_` steps need only the text, so they run where it is read. `settle_organ
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ TREATMENT_FLAGS = {
 # M1 subtypes of melanoma in the order they are tried: brain, lung, other viscera, distant skin or nodes.
 _M1_SUBTYPES = ("m1d", "m1b", "m1c", "m1a")
 
+_AROUND_METASTASIS = Surroundings(420)
+
 
 def tag_treatments(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the four treatment flags and the first distinct `treatment_keywords`. Negation is ignored."""
@@ -76,12 +81,19 @@ def tag_nodes(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def tag_metastasis(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `mention_affirmed`, and the two findings that can overrule it in a breast report."""
+
+    def is_affirmed(excerpt: Column) -> Column:
+        # Any veto will do here, so the commonest is tried first.
+        vetoes = _vetoes(vocabulary, excerpt)
+        commonest = vetoes.pop("negated_near")
+        return ~reduce(or_, vetoes.values(), commonest)
+
     folded = F.col("folded")
     regional_nodes = in_either_order(*map(vocabulary.pattern, ("node_metastasis", "breast_node_area")), gap=80)
     may_be_regional = vocabulary.holds("node_metastasis") & vocabulary.holds("breast")
     return texts.withColumns(
         {
-            "mention_affirmed": F.exists(_metastasis_vetoes(vocabulary), F.isnull),
+            "mention_affirmed": F.exists(_excerpts(vocabulary, "metastasis", _AROUND_METASTASIS), is_affirmed),
             "breast_nodes_only": may_be_regional & ~vocabulary.holds("distant_site") & folded.rlike(regional_nodes),
             "names_distant_site": vocabulary.holds("distant_site", "breast_distant"),
         }
@@ -90,7 +102,11 @@ def tag_metastasis(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def list_metastasis_mentions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per mention of metastasis, with the `veto` that discards it, if any."""
-    judged = texts.withColumn("mentions", F.transform(_metastasis_vetoes(vocabulary), lambda v: struct_of(veto=v)))
+
+    def judge(excerpt: Column) -> Column:
+        return struct_of(veto=first_case((applies, veto) for veto, applies in _vetoes(vocabulary, excerpt).items()))
+
+    judged = texts.withColumn("mentions", F.transform(_excerpts(vocabulary, "metastasis", _AROUND_METASTASIS), judge))
     located = with_start_positions("mentions", start_positions("folded", vocabulary.pattern("metastasis")))
     mentions = unnest(judged, "metadata_file", F.when(F.size("mentions") > 0, located))
     return mentions.select("metadata_file", "start_pos", "veto", F.isnull("veto").alias("affirmed"))
@@ -149,28 +165,21 @@ def _excerpts(vocabulary: Vocabulary, concept: str, around: Surroundings) -> Col
     return F.when(vocabulary.holds(concept), excerpts).otherwise(F.array())
 
 
-def _metastasis_vetoes(vocabulary: Vocabulary) -> Column:
-    """For each mention of metastasis, the first reason to discard it, or null.
+def _vetoes(vocabulary: Vocabulary, wide: Column) -> dict[str, Column]:
+    """The reasons to discard the mention of metastasis in the excerpt `wide`, in order of precedence.
 
     Sentence ends limit nothing, so an unrelated negation nearby discards a mention too.
     """
-    around = Surroundings(420)
     pattern, found_in = vocabulary.pattern, vocabulary.found_in
+    near = _AROUND_METASTASIS.window(wide, 180, 120)
     board_header = in_order(*map(pattern, ("board_diagnostic", "board_surgical", "board_metastatic")), gap=160)
-    negated_location = in_either_order(pattern("negation"), pattern("secondary_location"), gap=40)
-
-    def veto(wide: Column) -> Column:
-        near = around.window(wide, 180, 120)
-        nothing_distant = ~found_in(near, "distant_site") | vocabulary.holds("no_other_site")
-        menu_entries = F.regexp_count(wide, F.lit(pattern("service_menu")))
-        return (
-            F.when(wide.rlike(board_header), "board_header")
-            .when(menu_entries >= 2, "service_menu")
-            .when(found_in(around.lead(wide, 180), "negation"), "negated_before")
-            .when(found_in(near, "local_negation"), "negated_near")
-            .when(found_in(near, "form_label"), "form_label")
-            .when(near.rlike(negated_location), "location_negated")
-            .when(found_in(near, "regional_node") & nothing_distant, "regional_node")
-        )
-
-    return F.transform(_excerpts(vocabulary, "metastasis", around), veto)
+    nothing_distant = ~found_in(near, "distant_site") | vocabulary.holds("no_other_site")
+    return {
+        "board_header": wide.rlike(board_header),
+        "service_menu": F.regexp_count(wide, F.lit(pattern("service_menu"))) >= 2,
+        "negated_before": found_in(_AROUND_METASTASIS.lead(wide, 180), "negation"),
+        "negated_near": found_in(near, "local_negation"),
+        "form_label": found_in(near, "form_label"),
+        "location_negated": near.rlike(in_either_order(pattern("negation"), pattern("secondary_location"), gap=40)),
+        "regional_node": found_in(near, "regional_node") & nothing_distant,
+    }

@@ -43,7 +43,10 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str = "ipp", spread_by: str = "metadata_file") -> Salting:
-        """Find the hot keys of `rows` by counting that one column. A stream is left unsalted."""
+        """Find the hot keys of `rows` by counting that one column.
+
+        A stream can't be counted ahead; adaptive execution splits a hot key within each of its batches.
+        """
         if rows.isStreaming:
             return cls(key, spread_by)
         counts = rows.select(or_empty(key).alias("key")).rollup("key").count()

@@ -100,7 +100,7 @@ def rank_tnm_candidates(texts: DataFrame) -> DataFrame:
         return [context_rank, stage_rank(candidate["stage"]), candidate["m"] != "mx", F.length(candidate["raw"])]
 
     def best(candidates: Column) -> Column:
-        return first_best(candidates, merits).withField("candidate_count", F.size(candidates))
+        return let(first_best(candidates, merits), lambda top: top.withField("candidate_count", F.size(candidates)))
 
     def is_untreated(candidate: Column) -> Column:
         return ~(candidate["tnm_context"].startswith(POST_TREATMENT) | spells_post_treatment(candidate["raw"]))

@@ -34,7 +34,7 @@ def read_cohort_records(spark: SparkSession, path: str) -> DataFrame:
     `{"ipp_list": [...]}` or a bare list of records. Records without a `record_no` of their own are
     numbered in order of file and position.
     """
-    published = Output(spark, path).current()
+    published = Output(spark, path).as_input()
     reader = spark.read.schema(_DOCUMENT).options(mode="FAILFAST", multiLine=published is None)
     documents = reader.json(str(published / RECORDS) if published else path)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oncostage.errors import TargetError
+from oncostage.errors import InputError, TargetError
 from oncostage.session import checkpoint, empty_frame
 from oncostage.sources.filesystem import SharedPath
 
@@ -48,6 +48,13 @@ class Output:
         folders = (self.root / name for name in reversed(self.versions()))
         return next((folder for folder in folders if (folder / _PUBLISHED_MARK).exists()), None)
 
+    def as_input(self) -> SharedPath | None:
+        """Like `current`, for a path that may as well hold plain files. Unfinished runs alone are refused."""
+        folder = self.current()
+        if folder is None and self.versions() and not self.root.names("*.*"):
+            raise InputError(f"no run has finished writing {self.root}")
+        return folder
+
     @contextmanager
     def new_version(self) -> Iterator[SharedPath]:
         """Yield an unused folder to write, and publish it unless the block fails."""

@@ -37,7 +37,7 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by name and absent ones are null. Files read together must share one header.
     Cells may hold line breaks, so each file is read by one task: keep a large result in many files.
     """
-    source = str(Output(spark, path).current() or path)
+    source = str(Output(spark, path).as_input() or path)
     scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(source)
     cells = scan.select(*(or_empty(name).alias(name) for name in RESULTS_CSV.names if name in scan.columns))
     return number_records(cells, "line_no").to(RESULT_ROWS)

@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFram
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
         return table.select(*(table[field.name].cast(field.dataType) for field in schema))
     published = Table(spark, source)
-    return spark.read.schema(schema).parquet(*(published.locations() if published.current() else [source]))
+    return spark.read.schema(schema).parquet(*(published.locations() if published.as_input() else [source]))
 
 
 def read_diagnoses(spark: SparkSession, source: str) -> DataFrame:

@@ -51,6 +51,38 @@ THEMES = [
     "her2_positive her2_negative her2_low her2_ultralow her2_null triple_negative :score",
     "breast pdl1 :cps :cps",
 ]
+# A text for each limit of a rule. Its `~` becomes gaps of every length up to and just beyond that limit.
+LIMITS = [
+    ("pas d'x~métastase", 180),
+    ("non~métastase", 180),
+    ("métastase~non", 120),
+    ("hémopathies hémopathies~métastase", 420),
+    ("métastase~hémopathies hémopathies", 420),
+    ("rcp sein diagnostique~rcp sein post chirurgical~rcp sein métastatique", 160),
+    ("métastase pas d'x~localisation secondaire", 40),
+    ("métastase localisation secondaire~pas d'x", 40),
+    (f"métastase hépatique{'.' * 200}sein métastase ganglionnaire~axillaire", 80),
+    ("sans~envahissement ganglionnaire", 120),
+    ("sans~ganglion suspect", 120),
+    ("ganglion suspect~envahissement ganglionnaire", 120),
+    ("envahissement ganglionnaire~ganglion suspect", 80),
+    ("mélanome sans~hilaire", 160),
+    ("mélanome douteux~hilaire", 220),
+    ("mélanome hilaire~douteux", 220),
+    ("mélanome douteux~pet scan", 200),
+    ("mélanome pet scan~douteux", 100),
+    ("mélanome ldh~élevé", 40),
+    ("cancer~stade II", 80),
+    ("stade II~cancer", 80),
+    ("T2~N0 et M0", 120),
+    ("T2 et N0~M0", 80),
+    ("grade sbr~(1,2,3)", 80),
+    ("RE~10 %", 120),
+    ("RP~intensité forte", 140),
+    ("HER2~score 3+", 180),
+    ("HER2~FISH~amplifié", 160),
+    ("PD-L1~CPS 10", 120),
+]
 JOINTS = [" "] * 12 + ["", ", ", ". ", "\n", "\r\n", "\t ", "\xa0", "\u202f", "-", "_", "("]
 JOINTS += ["²", "\u0301", "𝐀", "🗹", "İ "]
 MRI_ENDINGS = [" IRM", " (irm)", "\\irm2", " " + "-" * 12 + "irm"]
@@ -234,6 +266,10 @@ def write_awkward_folder(folder, terms_path, seed=1, reports=6_000):
     """Write all input tables to `folder`, with the vocabulary at `terms_path`."""
     make = _Maker(seed, pq.read_table(terms_path).to_pylist(), patients=reports // 5)
     archive = [make.report(number) for number in range(reports)]
+    for text, limit in LIMITS:
+        for gap in range(limit - 28, limit + 2):
+            readable = {"text": text.replace("~", "🗹".ljust(gap, ".")), "pdf_present": True, "extract_error": None}
+            archive.append(make.report(-len(archive)) | readable)
     landed = archive[: reports // 40] + [make.report(reports + number) for number in range(reports // 8)]
     diagnoses = [make.diagnosis(number) for number in range(reports // 3)]
 

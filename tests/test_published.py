@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oncostage.errors import InputError, TargetError
 from oncostage.session import shared_folder
 from oncostage.sources.published import Table
+from oncostage.sources.tables import read_table
 
 
 def numbers(spark, keys, value):
@@ -56,6 +57,13 @@ def test_run_stopped_after_writing_is_not_published(spark, table):
     assert contents(table) == {0: "old"}
 
 
+def test_output_of_a_stopped_first_run_does_not_pass_for_an_empty_input(spark, table):
+    rows = numbers(spark, range(1), "new")
+    rows.write.parquet(str(table.root / "v000001"))
+    with pytest.raises(InputError, match="no run has finished"):
+        read_table(spark, str(table.root), rows.schema)
+
+
 def test_overtaken_writer_is_refused(spark, table):
     with pytest.raises(TargetError, match="another run"), table.new_version() as folder:
         numbers(spark, range(1), "slow").write.parquet(str(folder))
