@@ -296,11 +296,16 @@ class Report:
         yield "unknown", self.assembled
         yield "breslow_fallback", self.breslow
 
-    @cached_property
-    def staged(self):
+    @property
+    def unstaged(self):
         row = {"ipp": self.ipp, "date_key": self.date_key, "document_date": self.date, "document_kind": self.kind}
         row |= {"metadata_file": self.file, "tnm_context": "unknown", "match_count": 0, "treatment_keywords": ""}
-        row |= dict.fromkeys(("t", "n", "m", "stage")) | {f"{c}_detected": False for c in (*TREATMENTS, "metastasis")}
+        row |= dict.fromkeys(("t", "n", "m", "stage"))
+        return row | {f"{concept}_detected": False for concept in (*TREATMENTS, "metastasis")}
+
+    @cached_property
+    def staged(self):
+        row = self.unstaged
         if self.excluded:
             return row | {"status": "filtered_out", "tnm_context": "excluded"}
         if not self.readable:
