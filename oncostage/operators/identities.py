@@ -11,7 +11,7 @@ from oncostage.functions.collections import struct_of
 from oncostage.functions.text import trim_to_null
 from oncostage.operators.reports import name_id
 from oncostage.operators.skew import Salting
-from oncostage.session import checkpoint
+from oncostage.session import checkpoint, new_work_folder, spill
 
 
 def cluster_patient_ids(reports: DataFrame) -> DataFrame:
@@ -32,14 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor. A chain of n nodes thus takes about log n passes, each smaller than the last.
     """
     both_ways = F.array(F.struct("node", "other"), struct_of(node=F.col("other"), other=F.col("node")))
-    edges = checkpoint(links.select(F.inline(both_ways)).distinct())
+    folder = new_work_folder(links.sparkSession, "components")
+    edges = spill(links.select(F.inline(both_ways)).distinct(), f"{folder}/links")
     levels = []
     for seed in count():
         salting = Salting.measure(edges, "node", "other")
         merged = checkpoint(_merge_into_neighbours(edges, seed))
         levels.append((merged, salting))
         contracted = _relabel_and_flip(_relabel_and_flip(edges, merged, salting), merged, salting)
-        edges = checkpoint(contracted.where(F.col("node") != F.col("other")).distinct())
+        edges = spill(contracted.where(F.col("node") != F.col("other")).distinct(), f"{folder}/pass-{seed}")
         if edges.isEmpty():
             break
 

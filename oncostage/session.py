@@ -71,6 +71,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spill(frame: DataFrame, path: str) -> DataFrame:
+    """Like `checkpoint`, through a new Parquet table at `path`, which tells Spark the result's true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop of joins that estimate multiplies with
+    itself until planning takes longer than the work, so loops spill.
+    """
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the columns of `schema` and no rows."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

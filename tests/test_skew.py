@@ -72,11 +72,12 @@ def test_ordered_list_keeps_every_entry_of_a_hot_key(reports):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
-    chain = [f"chain{number}" for number in range(2_000)]
+    chain = [f"chain{number}" for number in range(100_000)]
     random.Random(1).shuffle(chain)
     links = [*zip(chain, chain[1:]), *(("star", f"star{n}") for n in range(3_000)), ("lone", "lone")] * 2
     schema = schemas.record(node=schemas.TEXT, other=schemas.TEXT)
     labelled = connected_components(frame(spark, [{"node": a, "other": b} for a, b in links], schema)).collect()
     sizes = Counter((row.node[:4], row.component) for row in labelled)
-    assert sorted((name, size) for (name, _), size in sizes.items()) == [("chai", 2_000), ("lone", 1), ("star", 3_001)]
+    named_sizes = sorted((name, size) for (name, _), size in sizes.items())
+    assert named_sizes == [("chai", 100_000), ("lone", 1), ("star", 3_001)]
     assert len({component for _, component in sizes}) == 3
