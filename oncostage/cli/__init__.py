@@ -21,6 +21,7 @@ FAILED = 1
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="oncostage", description="Cancer staging from a registry and its reports.")
+    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         subparser = subcommands.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status."""
     parsed = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("oncostage").setLevel(logging.INFO)
+    logging.getLogger("oncostage").setLevel(parsed.log_level)
     try:
         return COMMANDS[parsed.command].run(Invocation(spark or build_session(), parsed)) or 0
     except (OncostageError, AnalysisException) as error:

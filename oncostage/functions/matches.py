@@ -13,6 +13,9 @@ from oncostage.functions.patterns import BY_CODE_POINT
 # Neither a word character nor white space, so rules treat it like the end of the text.
 _PADDING = "\x01"
 
+# Normalised text never holds a tab.
+_MARK = "\t"
+
 
 def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
     """One group of each match, leftmost first and without overlap."""
@@ -25,21 +28,33 @@ def groups_of(match: Column, pattern: str, count: int) -> Column:
     return F.split(F.lower(F.regexp_replace(match, rf"\A(?:{pattern})", template)), r"\|")
 
 
-def starts_between(matches: Column | str, gaps: Column | str) -> Column:
-    """The start of each match in code points from 1, given the `gaps` around them; then the text's end."""
-    previous = F.array_prepend(matches, _PADDING)
-    return running_sum(F.zip_with(previous, gaps, lambda match, gap: F.length(match) + F.length(gap)))
+def cut_at_matches(normalized: Column | str, pattern: str) -> Column:
+    """A normalised text in pieces: a gap, a match, a gap and so on, ending with a gap.
+
+    Spark's `split` compiles its pattern for every row, so the matches are marked and the marks split on.
+    """
+    return F.split(F.regexp_replace(normalized, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+
+
+def matches_among(pieces: Column | str) -> Column:
+    """The matches among the pieces from `cut_at_matches`."""
+    return F.filter(pieces, lambda _, index: index % 2 == 1)
+
+
+def starts_among(pieces: Column | str) -> Column:
+    """The start of each match among the pieces, in code points from 1; then the position after the text."""
+    gap_ends = F.filter(running_sum(F.transform(pieces, F.length)), lambda _, index: index % 2 == 0)
+    return F.transform(gap_ends, lambda end: end + 1)
 
 
-def start_positions(text: Column | str, pattern: str) -> Column:
-    """`starts_between` the matches of `pattern` in `text`."""
-    return starts_between(find_all(text, pattern), F.split(text, pattern))
+def start_positions(normalized: Column | str, pattern: str) -> Column:
+    """`starts_among` the matches of `pattern` in a normalised text."""
+    return starts_among(cut_at_matches(normalized, pattern))
 
 
 def with_start_positions(records: Column | str, starts: Column) -> Column:
     """Add `start_pos` to an array of structs that has one entry per match."""
-    own_starts = F.slice(starts, 1, F.size(records))
-    return F.zip_with(records, own_starts, lambda record, start: record.withField("start_pos", start))
+    return F.array_compact(F.zip_with(records, starts, lambda record, start: record.withField("start_pos", start)))
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from oncostage.functions.collections import let, lookup
 from oncostage.functions.dates import compact_date
+from oncostage.functions.matches import find_all
 from oncostage.functions.patterns import OPTIONAL_SPACE, SPACE
 from oncostage.functions.text import empty_to_null, trim, trim_to_null
 from oncostage.schemas import TEXTS
@@ -99,5 +100,5 @@ def list_cell(text: Column) -> Column:
     def tidy(items: Column) -> Column:
         return F.array_compact(F.transform(items, trim_to_null))
 
-    pieces = let(tidy(F.split(text, "[|;,]")), lambda items: F.when(F.size(items) > 0, items))
+    pieces = let(tidy(find_all(text, "[^|;,]+")), lambda items: F.when(F.size(items) > 0, items))
     return F.when(is_json(text, "["), tidy(parse_json(text, TEXTS))).otherwise(pieces)

@@ -58,10 +58,10 @@ def contains_any(text: Column, *fragments: str) -> Column:
 
 def normalize(text: Column | str) -> Column:
     """Report text without PDF artefacts or repeated spaces; case, accents and line breaks stay."""
-    text = or_empty(text)
+    text = cleaned = or_empty(text)
     for artefact, plain in _PLAIN_FORMS.items():
-        text = F.replace(text, F.lit(artefact), F.lit(plain))
-    return F.regexp_replace(text, "  +", " ")
+        cleaned = F.replace(cleaned, F.lit(artefact), F.lit(plain))
+    return F.when(contains_any(text, *_PLAIN_FORMS, "  "), F.regexp_replace(cleaned, "  +", " ")).otherwise(text)
 
 
 def fold_case(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.functions.collections import first_case, struct_of
-from oncostage.functions.matches import find_all, starts_between, with_start_positions
+from oncostage.functions.matches import cut_at_matches, matches_among, starts_among, with_start_positions
 from oncostage.functions.text import fold_case, normalize
 from oncostage.operators.reports import is_readable
 from oncostage.operators.rows import unnest
@@ -35,14 +35,10 @@ def tag_concepts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def list_mentions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per mention in the tagged `texts`: its `concept`, `start_pos` and wording as `mention`."""
     concept = F.col("concept")
-    searches = [(concept == name, f"(?iu){vocabulary.pattern(name)}") for name in vocabulary.concepts]
-    nothing = F.lit(None).cast("array<string>")
-    found = texts.select("metadata_file", "text", F.explode(vocabulary.candidates()).alias("concept")).select(
-        "metadata_file",
-        "concept",
-        first_case([(wanted, find_all("text", pattern)) for wanted, pattern in searches], nothing).alias("matches"),
-        first_case([(wanted, F.split("text", pattern)) for wanted, pattern in searches], nothing).alias("gaps"),
-    )
-    mentions = F.transform("matches", lambda mention: struct_of(concept=concept, mention=mention))
-    located = unnest(found, "metadata_file", with_start_positions(mentions, starts_between("matches", "gaps")))
+    patterns = {name: f"(?iu){vocabulary.pattern(name)}" for name in vocabulary.concepts}
+    cuts = [(concept == name, cut_at_matches("text", pattern)) for name, pattern in patterns.items()]
+    per_concept = texts.select("metadata_file", "text", F.explode(vocabulary.candidates()).alias("concept"))
+    cut = per_concept.withColumn("pieces", first_case(cuts, F.array("text")))
+    mentions = F.transform(matches_among("pieces"), lambda mention: struct_of(concept=concept, mention=mention))
+    located = unnest(cut, "metadata_file", with_start_positions(mentions, starts_among("pieces")))
     return located.select("metadata_file", "concept", "start_pos", "mention")

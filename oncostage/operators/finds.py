@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.functions.collections import first_best, first_case, let, lookup, struct_of
-from oncostage.functions.matches import Surroundings, find_all, groups_of
+from oncostage.functions.matches import Surroundings, find_all, groups_of, start_positions
 from oncostage.functions.patterns import OPTIONAL_SPACE, SPACES, WORD_END, WORD_START
 from oncostage.functions.stages import ROMAN, T_CATEGORIES, StageTable, breast_stage, general_stage, melanoma_stage
 from oncostage.functions.text import contains_any, squeeze
@@ -94,7 +94,7 @@ def find_stated_stage(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             m=_unknown(),
             stage=F.concat(F.lit("Stage "), F.coalesce(lookup({"0": "I", **ROMAN}, label), label)),
             raw=squeeze(phrase),
-            start_pos=F.length(F.split(folded, _STAGE_PHRASE, 2)[0]) + 1,
+            start_pos=start_positions(folded, _STAGE_PHRASE)[0],
         )
 
     accepted = let(F.get(Surroundings(80).excerpts(folded, _STAGE_PHRASE), 0), is_about_cancer)

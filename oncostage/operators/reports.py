@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oncostage.errors import InputError
 from oncostage.functions.dates import UNDATED, DateBound, compact_date, date_key_text, first_day
 from oncostage.functions.text import contains_any, first_filled, fold_case, or_empty, trim, trim_to_null
-from oncostage.operators.skew import Salting, prefilter, running_totals
+from oncostage.operators.skew import Salting, running_totals
 from oncostage.vocabulary import Vocabulary
 
 HISTORY_ORDER = ("date_key", "metadata_file")
@@ -160,11 +160,6 @@ def label_disposition(vocabulary: Vocabulary) -> Column:
     )
 
 
-def reports_of_cohort(reports: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The identified reports of the cohort's patients, with all their columns."""
-    return Salting.measure(reports).join(prefilter(reports, cohort), cohort.select("ipp"), "left_semi")
-
-
 def attach_cohort(
     reports: DataFrame, cohort_list: DataFrame, salting: Salting | None = None, *, members_only: bool = False
 ) -> DataFrame:

@@ -76,16 +76,22 @@ class Salting:
         return self.join(rows, rows.groupBy(self.key).agg(*named(facts)), "inner") if facts else rows
 
 
-def prefilter(reports: DataFrame, patients: DataFrame) -> DataFrame:
-    """Keep every report of `patients` and drop most others, so that costly work is spared them.
+def prefilter(reports: DataFrame, patients: DataFrame, *, exact: bool = False) -> DataFrame:
+    """Keep every report of `patients` and drop most others, or with `exact` all others.
 
     Up to `MAX_FILTER_KEYS` patients become a Bloom filter of bounded size, which is broadcast so that
-    no report moves. It lets a few other reports through, so an exact join must follow. More patients
-    would saturate it, and are joined by a salted shuffle. `patients` is read twice.
+    no report moves. More would saturate it, and are joined by a salted shuffle, as is what it lets
+    through under `exact`. `patients` is read more than once.
     """
     ids = patients.select("ipp")
-    if ids.count() > MAX_FILTER_KEYS:
-        return Salting.measure(reports).join(reports, ids.distinct(), "left_semi")
+    fits_filter = ids.count() <= MAX_FILTER_KEYS
+    if fits_filter:
+        reports = _bloom_filter(reports, ids)
+    return reports if fits_filter and not exact else Salting.measure(reports).join(reports, ids.distinct(), "left_semi")
+
+
+def _bloom_filter(reports: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each id sets three bits of one word, and a report passes if those of its id are all set."""
     word = F.pmod(F.xxhash64("ipp"), F.lit(FILTER_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, ipp))" for seed in range(3)))
     words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

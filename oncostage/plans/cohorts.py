@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from oncostage.operators.cohorts import CohortDefinition, select_cohort
-from oncostage.operators.reports import identify_reports, reports_of_cohort
+from oncostage.operators.reports import identify_reports
+from oncostage.operators.skew import prefilter
 from oncostage.session import checkpoint
 from oncostage.sources.cohort_json import write_cohort
 from oncostage.sources.published import Table
@@ -24,7 +25,7 @@ def build_working_set(
     An empty cohort leaves `target` as it is and gives no rows.
     """
     cohort = checkpoint(select_cohort(diagnoses, definition).select("ipp"))
-    selected = reports_of_cohort(identify_reports(reports), cohort).select(*reports.columns, "ipp")
+    selected = prefilter(identify_reports(reports), cohort, exact=True).select(*reports.columns, "ipp")
     if cohort.isEmpty():
         return selected
     target.replace(selected)

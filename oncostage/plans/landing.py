@@ -40,7 +40,9 @@ def extract_to_csv(
     if not landing.has_sidecars():
         raise InputError(f"there is no sidecar (*{files.SIDECAR_ENDING}) in {landing.folder}")
     records = empty_frame(spark, schemas.COHORT_RECORDS) if cohort_records is None else cohort_records
-    reports = landing.reports(_set_aside_undecodable(landing, Table(spark, f"{output}/undecodable")))
+    usable, undecodable = _sort_sidecars(landing)
+    Table(spark, f"{output}/undecodable").replace(undecodable)
+    reports = landing.reports(usable)
     if options and options.require_lobular:
         # The gate reads the reports too, and no PDF should be decoded twice.
         reports = checkpoint(reports)
@@ -55,18 +57,19 @@ def ingest(landing: Landing, archive: Table, quarantine: Table) -> DataFrame:
     the archive already has is never decoded again. Undecodable sidecars go to `quarantine`.
     """
     archived = archive.read() if archive.exists() else empty_frame(landing.spark, schemas.REPORTS)
-    taken = checkpoint(files.newer_than_archived(_set_aside_undecodable(landing, quarantine), archived))
+    usable, undecodable = _sort_sidecars(landing)
+    quarantine.merge(undecodable, "file_path")
+    taken = checkpoint(files.newer_than_archived(usable, archived))
     if archive.merge(landing.reports(taken), "metadata_file"):
         archived = archive.read()
     return archived.join(taken.select("metadata_file", "action"), "metadata_file", "left").fillna({"action": "kept"})
 
 
-def _set_aside_undecodable(landing: Landing, quarantine: Table) -> DataFrame:
-    """Keep the path and bytes of undecodable sidecars in `quarantine`, and return the usable ones."""
+def _sort_sidecars(landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """The usable sidecars, and the path and bytes of the undecodable ones, from one pass over them."""
     decoded = F.col("decoded")
     sidecars = checkpoint(landing.sidecars().withColumn("content", F.when(~decoded, F.col("content"))))
-    quarantine.merge(sidecars.where(~decoded).select(*schemas.SIDECAR_FILES.names), "file_path")
-    return files.usable_sidecars(sidecars)
+    return files.usable_sidecars(sidecars), sidecars.where(~decoded).select(*schemas.SIDECAR_FILES.names)
 
 
 @dataclass(frozen=True)

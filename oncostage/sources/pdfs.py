@@ -1,7 +1,8 @@
-"""Decoding PDF files on the executors. Apart from file copies, no other step runs Python there."""
+"""Decoding PDF files on the executors. Only this, and opening and copying files, runs Python there."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,16 +39,20 @@ def decode_pdfs(
     """
 
     def read_one(item: object) -> tuple[list[str] | None, str | None]:
+        if pd.isna(item):
+            return None, None
         try:
-            return None if item is None else _storable(decoder.text_layer(load(item))), None
+            return [_storable(page) for page in decoder.text_layer(load(item))], None
         except Exception as error:
-            return None, _storable([f"{type(error).__name__}: {error}"])[0]
+            return None, _storable(f"{type(error).__name__}: {error}")
 
     def recognize_one(item: object) -> list[str] | None:
         try:
-            return None if item is None else _storable(decoder.ocr(load(item)))
-        except Exception:
+            pages = None if pd.isna(item) else decoder.ocr(load(item))
+        except Exception as error:
+            logging.getLogger(__name__).warning("OCR failed, so a scan keeps its text layer: %r", error)
             return None
+        return pages and [_storable(page) for page in pages]
 
     @F.pandas_udf(_TEXT_LAYER)
     def read(items: pd.Series) -> pd.DataFrame:
@@ -66,6 +71,6 @@ def decode_pdfs(
     )
 
 
-def _storable(pages: list[str] | None) -> list[str] | None:
-    """`pages` without the lone surrogates that broken fonts yield and that UTF-8 can't hold."""
-    return None if pages is None else [(page or "").encode(errors="replace").decode() for page in pages]
+def _storable(text: str | None) -> str:
+    """`text` without the lone surrogates that broken fonts yield and that UTF-8 can't hold."""
+    return (text or "").encode(errors="replace").decode()

@@ -16,7 +16,7 @@ from oncostage.operators.reports import identify_reports
 from oncostage.queries import reports, studies
 from oncostage.queries.inputs import Inputs
 from oncostage.session import checkpoint
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, by_key
 from tests.rows import diagnosis, frame, report
 
 
@@ -71,6 +71,29 @@ def test_lobular_patients_rank_higher_and_the_saved_model_repeats_them(spark, me
     assert_rows(again.join(cohort, "ipp", "left_semi"), rows)
 
 
+def test_every_readable_report_gets_its_split_and_equal_texts_one_kind(spark, awkward):
+    def split(entry):
+        return "unlabelled" if entry.kind == "other" else "train" if entry.row["received_at"].year < 2024 else "test"
+
+    rows = by_key(studies.learn_report_kind(spark, awkward.folder), "metadata_file")
+    assert {file: (row["label_kind"], row["split"]) for file, row in rows.items()} == {
+        entry.file: (entry.kind, split(entry)) for entry in awkward.readable
+    }
+    predictions = {(entry.text.text, rows[entry.file]["predicted_kind"]) for entry in awkward.readable}
+    assert len(predictions) == len(dict(predictions)) and all(kind for _, kind in predictions)
+
+
+def test_every_cohort_patient_with_a_readable_report_gets_their_label_and_split(spark, awkward):
+    expected = []
+    for member in awkward.invasive:
+        digits = "".join(filter(str.isdigit, member["code_morphologique"] or ""))
+        label = digits.startswith(("8520", "8522")) if digits else None
+        split = "unlabelled" if label is None else "train" if member["day"].year < 2023 else "test"
+        if member["patient"] and any(entry.readable for entry in member["patient"].history):
+            expected.append({"ipp": member["ipp"], "label": label, "split": split})
+    assert_rows(studies.learn_lobular_patients(spark, awkward.folder), expected, ignore=["lobular_score"])
+
+
 def test_models_cope_with_one_label_or_none(spark, vocabulary, tmp_path):
     archive = frame(spark, [report(str(n), "20210320", "rcp", "avis du comité" if n else None) for n in range(8)])
     registry = [diagnosis(n, str(n), code_morphologique="8500/3") for n in range(8)]

@@ -55,6 +55,7 @@ def test_crowded_filter_lets_others_through_but_loses_none(reports, patients, mo
     monkeypatch.setattr("oncostage.operators.skew.FILTER_WORDS", 16)
     kept, wanted = prefilter(reports, patients), reports.join(patients, "ipp", "left_semi")
     assert set(wanted.collect()) < set(kept.collect()) < set(reports.collect())
+    assert_rows(prefilter(reports, patients, exact=True), wanted.collect())
 
 
 @pytest.mark.parametrize("group", [["ipp"], []])
