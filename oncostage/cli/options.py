@@ -46,7 +46,7 @@ OPTIONS = {
     "create": {**_SWITCH, "help": "start from an empty patient table if the target doesn't exist"},
     "replace": {**_SWITCH, "help": "supersede an earlier export"},
     "incremental": {**_SWITCH, "help": "recompute only new patients and those whose inputs changed"},
-    "codes": {"nargs": "+", "type": str.upper, "help": "three-character ICD-10 categories, such as C50 D05"},
+    "codes": {"nargs": "+", "help": "ICD-10 code prefixes, such as C50 D05"},
     "start": {"help": "the first day of diagnosis: a date, a year or 'today'"},
     "end": {"help": "the last day of diagnosis: a date, a year or 'today'"},
     "as-of": {"help": "the counts run to this day's year (default: today)"},

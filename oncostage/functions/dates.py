@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +29,9 @@ def date_key_text(date_key: Column) -> Column:
 
 
 def wall_clock(moment: date | datetime) -> Column:
-    """`moment` as a timestamp without zone, whatever the session's time zone."""
+    """`moment` as a timestamp without zone, whatever the session's. One that has a zone is given in UTC."""
+    if isinstance(moment, datetime) and moment.tzinfo:
+        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

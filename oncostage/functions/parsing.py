@@ -49,7 +49,7 @@ def decode_text(content: Column, encoding: Column) -> Column:
     )
 
 
-def is_json(text: Column, opening: str) -> Column:
+def is_json(text: Column, opening: str = "") -> Column:
     """Whether `text` is exactly one well-formed JSON value that starts with `opening`.
 
     Spark's parser ignores what follows the first value. So the text is parsed as the first item of

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +27,17 @@ _COPIED_COLUMNS = ("diagnostic_id", "libelle_cim", "code_morphologique", "tnm_co
 
 @dataclass(frozen=True)
 class CohortDefinition:
-    """The ICD-10 categories and the sampling days, both ends included, that admit a registry row."""
+    """The ICD-10 code prefixes and the sampling days, both ends included, that admit a registry row."""
 
-    categories: tuple[str, ...]
+    prefixes: tuple[str, ...]
     start: DateBound
     end: DateBound | None = None
     organ: str = BREAST
 
     def has_code(self) -> Column:
-        """Whether a registry row's code lies in one of the categories."""
-        return F.substring(F.upper(trim("code_cim")), 1, 3).isin(*self.categories)
+        """Whether a registry row's code starts with one of the prefixes, whatever its case."""
+        code = F.upper(trim("code_cim"))
+        return reduce(or_, (code.startswith(prefix.upper()) for prefix in self.prefixes))
 
     def has_started(self) -> Column:
         """Whether a registry row was sampled on or after the first day."""

@@ -25,12 +25,17 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that only affect speed. They yield to any value that the cluster or the caller gives.
+# Settings that only affect speed and memory. They yield to any value that the cluster or the caller gives.
 TUNING = {
     # Report text compresses well and is costly to search, so small files are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
     # Fusing steps over wide rows gives methods too long for the JIT compiler to do well.
     "spark.sql.codegen.maxFields": "30",
+    # A stream's state grows with the patients or files that it has seen, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

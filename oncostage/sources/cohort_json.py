@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from oncostage.functions.matches import find_all
+from oncostage.functions.parsing import decode_text, is_json
 from oncostage.schemas import COHORT_RECORDS, TEXTS
 from oncostage.sources.numbering import number_records
 from oncostage.sources.published import Output
@@ -31,15 +33,25 @@ def read_cohort_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a cohort list as rows of `schemas.COHORT_RECORDS`. A malformed file stops the run.
 
     `path` is a cohort published by `write_cohort`, or JSON files that each hold `{"ipp_records": [...]}`,
-    `{"ipp_list": [...]}` or a bare list of records. Records without a `record_no` of their own are
-    numbered in order of file and position.
+    `{"ipp_list": [...]}`, a bare list of records or one record per line. Records without a `record_no`
+    of their own are numbered in order of file and position.
     """
-    published = Output(spark, path).as_input()
-    reader = spark.read.schema(_DOCUMENT).options(mode="FAILFAST", multiLine=published is None)
-    documents = reader.json(str(published / RECORDS) if published else path)
+    if published := Output(spark, path).as_input():
+        documents = spark.read.schema(_DOCUMENT).json(str(published / RECORDS), mode="FAILFAST")
+    else:
+        documents = _read_documents(spark, path)
 
     own_record = F.struct(*COHORT_RECORDS.names)
     id_records = F.transform(IDS, lambda ipp: own_record.withField("ipp", ipp))
     records = documents.select(F.inline(F.coalesce(RECORDS, id_records, F.array(own_record))))
     numbered = number_records(records, "position")
     return numbered.withColumn("record_no", F.coalesce("record_no", "position")).select(*COHORT_RECORDS.names)
+
+
+def _read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The top-level objects of JSON files. Spark's multi-line reader would stop after a file's first value."""
+    whole, value = decode_text(F.col("value").cast("binary"), F.lit("utf-8")), F.col("json")
+    values = F.when(is_json(whole), F.array(whole)).otherwise(find_all(whole, r"\S[^\n]*"))
+    complaint = F.raise_error(F.lit(f"malformed JSON in the cohort list {path}"))
+    parsed = F.when(is_json(value), F.from_json(value, ArrayType(_DOCUMENT), {"mode": "FAILFAST"})).otherwise(complaint)
+    return spark.read.text(path, wholetext=True).select(F.explode(values).alias("json")).select(F.inline(parsed))

@@ -133,11 +133,11 @@ class LandingFolder(Landing):
 
 
 def open_landing(spark: SparkSession, path: str, decoder: PdfDecoder = PdfDecoder()) -> Landing:
-    """The landing in a folder or a published export: its two file tables if it has them, else its files."""
+    """The landing in a folder or a published export: its file tables if it has any, else its files."""
     folder = Output(spark, path).as_input() or SharedPath(spark, path)
     if not folder.is_folder():
         raise InputError(f"the folder {path} does not exist")
-    if (folder / SIDECAR_TABLE).exists():
+    if (folder / SIDECAR_TABLE).exists() or (folder / PDF_TABLE).exists():
         return LandingTables(spark, folder)
     return LandingFolder(spark, folder, decoder)
 

@@ -1,7 +1,7 @@
 """Streams that keep a table current.
 
 None has a watermark: a registry entry or a report can come years late and must still count. Their
-state therefore grows with the number of patients or files, and belongs in the RocksDB state store.
+state therefore grows with the number of patients or files, and `build_session` keeps it in RocksDB.
 Every sink is either exactly-once or keyed, so a replayed batch changes nothing.
 """
 
@@ -88,6 +88,7 @@ def maintain_lobular_counts(
 
     Each text is searched once, on arrival. Two narrow tables beside the stream's progress remember the
     staged reports and each patient's outcome, and a batch recomputes only the patients that it names.
+    A file name must not come again under another patient.
     """
     cohort = checkpoint(period.cohort(diagnoses))
     staged = stage_reports(reports, as_cohort_list(cohort), vocabulary, members_only=True, biomarkers=True).rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
@@ -34,7 +35,7 @@ class Vocabulary:
         """Take `(concept, term, edges)` entries, `edges` being `both`, `start` or `none`."""
         self._terms: dict[str, set[Term]] = {}
         for concept, spelling, edges in entries:
-            text = " ".join(spelling.lower().split())
+            text = " ".join((spelling or "").lower().split())
             if edges not in _EDGES or not 0 < len(text) <= MAX_TERM_LENGTH:
                 raise InputError(f"unusable term for {concept}: {spelling!r} with edges {edges!r}")
             self._terms.setdefault(concept, set()).add(Term(text, edges))
@@ -55,7 +56,7 @@ class Vocabulary:
 
     def pattern(self, *concepts: str) -> str:
         """A pattern, without capturing groups, for a mention of one of `concepts`."""
-        return longest_term(term for concept in concepts for term in self._terms.get(concept, ()))
+        return longest_term(term for concept in concepts for term in self._terms_of(concept))
 
     def found_in(self, text: Column, *concepts: str) -> Column:
         """Whether a short text, such as a label or an excerpt, mentions one of `concepts`."""
@@ -81,8 +82,13 @@ class Vocabulary:
         """Whether a report mentions one of `concepts`, given the columns of `tag_concepts`."""
         return reduce(or_, map(self._holds, concepts))
 
+    def _terms_of(self, concept: str) -> set[Term]:
+        if concept not in self._terms:
+            warnings.warn(f"the vocabulary has no term for {concept!r}, so no text will mention it", stacklevel=1)
+        return self._terms.get(concept, set())
+
     def _holds(self, concept: str) -> Column:
-        terms = self._terms.get(concept, set())
+        terms = self._terms_of(concept)
         if not terms <= self._scanned:
             return self.found_in(F.col("folded"), concept)
         scanned = F.array_contains("concepts", concept)

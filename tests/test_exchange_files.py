@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from oncostage import schemas
 from oncostage.operators.cohorts import invasive_breast, resolve_cohort_list
@@ -77,13 +78,15 @@ def test_cohort_list_in_all_its_forms_with_the_last_record_winning(spark, tmp_pa
     ]
     for number, document in enumerate(documents):
         (tmp_path / f"{number}.json").write_text(json.dumps(document, indent=1))
-    listed = resolve_cohort_list(read_cohort_records(spark, str(tmp_path)))
-    assert dict(listed.select("ipp", "organ").collect()) == {"1": "PROSTATE", "2": None, "3": "PEAU", "4": None}
+    (tmp_path / "lines.json").write_text('{"ipp": "5"}\r\n\r\n{"ipp": "5", "organe": "sein"}\r\n', "utf-8-sig")
+    organs = resolve_cohort_list(read_cohort_records(spark, str(tmp_path))).select("ipp", "organ")
+    assert dict(organs.collect()) == {"1": "PROSTATE", "2": None, "3": "PEAU", "4": None, "5": "SEIN"}
 
 
-def test_malformed_cohort_list_stops_the_run(spark, tmp_path):
-    (tmp_path / "cut.json").write_text('{"ipp_records": [{"ipp": "1"}')
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+@pytest.mark.parametrize("text", ['{"ipp_records": [{"ipp": "1"}', '{"ipp": "1"} {"ipp": "2"}'])
+def test_malformed_cohort_list_stops_the_run(spark, tmp_path, text):
+    (tmp_path / "bad.json").write_text(text)
+    with pytest.raises(PySparkException, match="malformed JSON"):
         read_cohort_records(spark, str(tmp_path)).collect()
 
 

@@ -10,7 +10,7 @@ from oncostage import schemas
 from oncostage.errors import InputError
 from oncostage.functions import parsing, stages
 from oncostage.functions.collections import descending, running_sum
-from oncostage.functions.dates import first_day, last_day
+from oncostage.functions.dates import first_day, last_day, wall_clock
 from oncostage.functions.matches import Surroundings, start_positions
 from oncostage.functions.text import WHITE_SPACE, fold_case, normalize
 from tests.brute_force import stages as plain
@@ -105,6 +105,12 @@ def test_positions_and_windows_count_code_points(spark):
     assert unpadded == [["", "ab🗹"], ["🗹🗹", "🗹🗹🗹ab-"], ["b-", "ab-ab"]]
 
 
+def test_run_time_is_kept_in_utc_whatever_the_session_zone(spark, settings):
+    settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    moments = map(datetime.fromisoformat, ("2021-03-14T02:30", "2021-03-14T03:30+01:00"))
+    assert spark.range(1).select(*map(wall_clock, moments)).first() == (datetime(2021, 3, 14, 2, 30),) * 2
+
+
 def test_date_bounds():
     assert (first_day(2020), last_day(" 2020 ")) == (date(2020, 1, 1), date(2020, 12, 31))
     assert first_day("2021-03-04") == last_day(datetime(2021, 3, 4, 5)) == date(2021, 3, 4)

@@ -30,7 +30,7 @@ def test_random_vocabulary_full_of_prefixes_and_overlaps(spark, alphabet, edges)
     texts = {row["metadata_file"]: Text(brute, normalized(row["text"])) for row in rows}
     tagged = tag_concepts(readable_texts(frame(spark, rows)), vocabulary)
 
-    concepts = [*vocabulary.concepts, "unlisted"]
+    concepts = vocabulary.concepts
     held = [{"metadata_file": file} | {c: text.has(c) for c in concepts} for file, text in texts.items()]
     assert_rows(tagged.select("metadata_file", *(vocabulary.holds(c).alias(c) for c in concepts)), held)
     mentions = [
@@ -42,10 +42,13 @@ def test_random_vocabulary_full_of_prefixes_and_overlaps(spark, alphabet, edges)
     assert_rows(list_mentions(tagged, vocabulary), mentions)
 
 
-def test_empty_vocabulary_finds_nothing(spark):
+def test_empty_vocabulary_finds_nothing_and_says_so(spark):
     vocabulary = Vocabulary([])
     tagged = tag_concepts(readable_texts(frame(spark, [report("1", "20210101", "other", "sein")])), vocabulary)
     assert list_mentions(tagged, vocabulary).collect() == []
+    with pytest.warns(UserWarning, match="no term for 'breast'"):
+        answers = tagged.select(vocabulary.holds("breast"), vocabulary.found_in(tagged.folded, "breast"))
+    assert answers.first() == (False, False)
 
 
 @pytest.mark.parametrize("entry", [("breast", " ", "both"), ("breast", "sein", "end")])
