@@ -16,13 +16,14 @@ from oncostage.functions.text import or_empty, trim
 # A function from T, N and M to a stage.
 StageTable = Callable[[Column, Column, Column], Column]
 
+# The fourteen stages, from lowest to highest.
 NUMERALS = ("0", "I", "IA", "IB", "IC", "II", "IIA", "IIB", "IIC", "III", "IIIA", "IIIB", "IIIC", "IV")
 STAGES = Scale([f"Stage {numeral}" for numeral in NUMERALS])
 STAGE_IV = "Stage IV"
 UNKNOWN = "UNKNOWN"
 ROMAN = {"1": "I", "2": "II", "3": "III", "4": "IV"}
 
-# A bare T category outranks its subcategories.
+# The T categories from lowest to highest. A bare one outranks its subcategories.
 T_CATEGORIES = Scale("tis t0 t1mi t1a t1b t1c t1 t2a t2b t2c t2 t3a t3b t3c t3 t4a t4b t4c t4d t4 tx".split())
 
 

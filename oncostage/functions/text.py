@@ -21,6 +21,11 @@ WHITE_SPACE = (
 _PLAIN_FORMS = {"\xa0": " ", "\xad": "", "\ufb01": "fi", "\ufb02": "fl", "\r": "\n", "\t": " "}
 
 
+def null_text() -> Column:
+    """A null of type string, for places where Spark can't infer the type."""
+    return F.lit(None).cast("string")
+
+
 def trim(text: Column | str) -> Column:
     """`text` without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

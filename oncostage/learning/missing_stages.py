@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.functions.stages import STAGES, UNKNOWN, count_label, stage_rank
+from oncostage.functions.text import null_text
 from oncostage.learning.models import fit_label_classifier
 from oncostage.operators.biomarkers import is_lobular
 from oncostage.operators.cascade import is_staged_before_treatment
@@ -45,8 +46,7 @@ def predict_stages(examples: DataFrame, patients: DataFrame) -> DataFrame:
     """
     model = fit_label_classifier(examples, "stage", "imputed_stage", FEATURES)
     if model is None:
-        nothing = F.lit(None)
-        return patients.withColumns({"imputed_stage": nothing.cast("string"), "probability": nothing.cast("double")})
+        return patients.withColumns({"imputed_stage": null_text(), "probability": F.lit(None).cast("double")})
     probability = F.array_max(vector_to_array(F.col("probability"))).alias("probability")
     return model.transform(patients).select(*patients.columns, "imputed_stage", probability)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.functions.dates import DateBound, first_day, wall_clock
+from oncostage.functions.text import null_text
 from oncostage.learning.models import fit_label_classifier, save_model, words
 from oncostage.operators.corpus import readable_texts
 from oncostage.operators.reports import OTHER, classify_reports, is_kind
@@ -18,7 +19,7 @@ FEATURES = 2**16
 def predict_kinds(reports: DataFrame, model: PipelineModel | None) -> DataFrame:
     """The readable reports with a `predicted_kind`, which is null only without a model."""
     texts = _with_terms(reports)
-    return model.transform(texts) if model else texts.withColumn("predicted_kind", F.lit(None).cast("string"))
+    return model.transform(texts) if model else texts.withColumn("predicted_kind", null_text())
 
 
 def learn_kinds(reports: DataFrame, vocabulary: Vocabulary, model_path: str, test_from: DateBound) -> DataFrame:

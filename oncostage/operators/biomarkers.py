@@ -14,6 +14,7 @@ POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
 MIXED = "MIXED_NST_LOBULAR"
 
+# The values of the ordinal biomarkers, each from lowest to highest.
 STATUSES = Scale([NEGATIVE, POSITIVE])
 INTENSITIES = Scale(["0", "+", "++", "+++"])
 HER2_SCORES = Scale(["0", "1+", "2+", "3+"])

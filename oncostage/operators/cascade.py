@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oncostage.functions.collections import first_case, struct_of
 from oncostage.functions.stages import STAGE_IV
+from oncostage.functions.text import null_text
 from oncostage.functions.tnm import POST_TREATMENT
 from oncostage.operators.evidence import TREATMENT_FLAGS
 
@@ -18,6 +19,7 @@ BREAST_PTNM = "breast_pathological_ptnm"
 STATED = "explicit_stage"
 BRESLOW = "breslow_fallback"
 
+# Every `status` that a report can get, from least to most useful.
 STATUSES = (
     "filtered_out",
     "missing_pdf",
@@ -75,10 +77,9 @@ def _steps() -> list[_Step]:
 
 
 def _metastatic_find() -> Column:
-    unknown = F.lit(None).cast("string")
     m = F.coalesce("melanoma.m_subtype", F.lit("m1"))
     raw = F.concat_ws(", ", F.lit("distant metastasis"), F.nullif("melanoma.ldh_status", F.lit("ldh_unknown")))
-    return F.when(F.col("metastasis_detected"), struct_of(t=unknown, n=unknown, m=m, stage=STAGE_IV, raw=raw))
+    return F.when(F.col("metastasis_detected"), struct_of(t=null_text(), n=null_text(), m=m, stage=STAGE_IV, raw=raw))
 
 
 def _skip() -> Column:

@@ -2,6 +2,7 @@
 
 The `tag_` steps need only the text, so they run where it is read. `settle_organ` and
 `settle_metastasis` need the patient's organ but no text, so they run after the cohort join.
+All distances are in characters.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from oncostage.vocabulary import Vocabulary
 
 MAX_KEYWORDS = 20
 
+# Flag -> the concept that sets it.
 TREATMENT_FLAGS = {
     "treatment_detected": "treatment",
     "surgery_detected": "surgery",
@@ -65,7 +67,7 @@ def tag_nodes(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return ~vocabulary.found_in(around.lead(excerpt, 120), "node_negation")
 
     def is_certain(excerpt: Column) -> Column:
-        return is_stated(excerpt) & ~vocabulary.found_in(around.window(excerpt, 120, 80), "node_suspect")
+        return is_stated(excerpt) & ~vocabulary.found_in(around.window(excerpt, before=120, after=80), "node_suspect")
 
     flagged = texts.withColumns(
         {
@@ -122,12 +124,12 @@ def tag_melanoma_spread(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     doubts = ("hedge", "benign", "surveillance")
 
     def is_distant_node(excerpt: Column) -> Column:
-        window = around.window(excerpt, 220, 220)
+        window = around.window(excerpt, before=220, after=220)
         only_mapped = holds("sentinel") & ~found_in(window, "spread")
         return ~(found_in(around.lead(excerpt, 160), "node_negation") | found_in(window, *doubts) | only_mapped)
 
     def is_confirmed(excerpt: Column) -> Column:
-        window = around.window(excerpt, 200, 100)
+        window = around.window(excerpt, before=200, after=100)
         return ~(found_in(window, "hedge", "benign") | (holds("surveillance") & found_in(window, "past")))
 
     def ldh_is(level: str) -> Column:
@@ -171,7 +173,7 @@ def _vetoes(vocabulary: Vocabulary, wide: Column) -> dict[str, Column]:
     Sentence ends limit nothing, so an unrelated negation nearby discards a mention too.
     """
     pattern, found_in = vocabulary.pattern, vocabulary.found_in
-    near = _AROUND_METASTASIS.window(wide, 180, 120)
+    near = _AROUND_METASTASIS.window(wide, before=180, after=120)
     board_header = in_order(*map(pattern, ("board_diagnostic", "board_surgical", "board_metastatic")), gap=160)
     nothing_distant = ~found_in(near, "distant_site") | vocabulary.holds("no_other_site")
     return {

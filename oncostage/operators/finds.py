@@ -1,7 +1,7 @@
 """The ways to stage a report other than by a plain TNM expression.
 
-Each step adds one *find*: a struct with `t`, `n`, `m`, `stage` and the `raw` wording behind them,
-null where the rule finds nothing. The cascade then takes the first find that applies.
+Each step takes normalised texts and adds one *find*: a struct with `t`, `n`, `m`, `stage` and the `raw`
+wording behind them, null where the rule finds nothing. The cascade then takes the first that applies.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from oncostage.functions.collections import first_best, first_case, let, lookup,
 from oncostage.functions.matches import Surroundings, find_all, groups_of, start_positions
 from oncostage.functions.patterns import OPTIONAL_SPACE, SPACES, WORD_END, WORD_START
 from oncostage.functions.stages import ROMAN, T_CATEGORIES, StageTable, breast_stage, general_stage, melanoma_stage
-from oncostage.functions.text import contains_any, squeeze
+from oncostage.functions.text import contains_any, null_text, squeeze
 from oncostage.functions.tnm import N_CATEGORY, SEPARATOR, T_CATEGORY, TOKEN_END, TOKEN_START, is_post_treatment
 from oncostage.operators.reports import PATHOLOGY, is_kind
 from oncostage.vocabulary import Vocabulary
@@ -25,16 +25,18 @@ def _spaced(*items: str) -> str:
     return OPTIONAL_SPACE.join(items)
 
 
-# Pathologists space out their tokens: "p T 1c p N 0".
+# A pathological TNM, whose tokens may be spaced out: "p T 1c p N 0".
 _PT = TOKEN_START + _spaced("p", "t", f"({T_CATEGORY})")
 _PN = _spaced("p?", "n", f"({N_CATEGORY})")
 _PM = _spaced("p?", "m", "(x|0|1[abc]?)")
 _FULL_PTNM = f"{_PT}{SEPARATOR}{_PN}{SEPARATOR}(?:{_PM})?"
 _LONE_PT = _PT + TOKEN_END
 
+# A stated stage: "stade IIB", "stage AJCC 2".
 _STAGE_LABEL = "(?:[0-4]|iv|i{1,3}[abc]?)"
 _STAGE_PHRASE = WORD_START + _spaced("sta[dg]e", "(?:ajcc)?", _STAGE_LABEL) + WORD_END
 
+# A melanoma's thickness: "Breslow 2,5 mm", "2,5 mm d'épaisseur selon Breslow".
 _THICKNESS = "[0-9]++(?:[.,][0-9]++)?"
 _BRESLOW_FIRST = _spaced("breslow", "(?:de|:|=)?", _THICKNESS, "mm")
 _BRESLOW_LAST = SPACES.join((_spaced(_THICKNESS, "mm"), "d'[eé]paisseur", "selon", "breslow"))
@@ -42,6 +44,8 @@ _BRESLOW_READING = f"{WORD_START}(?:{_BRESLOW_FIRST}|{_BRESLOW_LAST}){WORD_END}"
 
 # The greatest Breslow thickness in mm of each T category below T4.
 _BRESLOW_LIMITS = {"t1": 1.0, "t2": 2.0, "t3": 4.0}
+
+# The thicknesses in mm that are T1b even without ulceration.
 _ALWAYS_T1B = (0.8, 1.0)
 
 
@@ -51,10 +55,6 @@ def _staged(evidence: Column, categories: Callable[[Column], Column], table: Sta
     return F.get(F.transform(finds, lambda find: find.withField("stage", table(find["t"], find["n"], find["m"]))), 0)
 
 
-def _unknown() -> Column:
-    return F.lit(None).cast("string")
-
-
 def find_breast_ptnm(texts: DataFrame) -> DataFrame:
     """Add `breast_ptnm`: the most complete pT-N-M, else the highest lone pT, `inferred` to be N0 M0."""
 
@@ -89,9 +89,9 @@ def find_stated_stage(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def stated(phrase: Column) -> Column:
         label = F.upper(F.regexp_substr(phrase, F.lit(rf"{_STAGE_LABEL}\z")))
         return struct_of(
-            t=_unknown(),
-            n=_unknown(),
-            m=_unknown(),
+            t=null_text(),
+            n=null_text(),
+            m=null_text(),
             stage=F.concat(F.lit("Stage "), F.coalesce(lookup({"0": "I", **ROMAN}, label), label)),
             raw=squeeze(phrase),
             start_pos=start_positions(folded, _STAGE_PHRASE)[0],
@@ -108,7 +108,7 @@ def find_in_situ(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     basis = F.when(holds("ductal_in_situ"), "ductal_term").when(
         holds("in_situ") & holds("no_invasion"), "no_invasion_phrase"
     )
-    find = struct_of(t="tis", n=_unknown(), m=_unknown(), stage="Stage I", raw="carcinoma in situ", basis=basis)
+    find = struct_of(t="tis", n=null_text(), m=null_text(), stage="Stage I", raw="carcinoma in situ", basis=basis)
     return texts.withColumn("in_situ", F.when(is_kind(PATHOLOGY) & ~holds("invasion") & basis.isNotNull(), find))
 
 

@@ -2,7 +2,7 @@
 
     scan -> text rules -> cohort join -> cascade -> checkpoint -> patient facts -> one aggregate
 
-The text is read once and dropped before the first shuffle: every rule that needs it runs in the task
+The text is searched once and dropped before the cohort join: every rule that needs it runs in the task
 that reads it, and whatever depends on the patient's organ is settled after the join.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from oncostage import schemas
 from oncostage.errors import InputError
 from oncostage.functions.dates import wall_clock
+from oncostage.functions.text import null_text
 from oncostage.operators import corpus, evidence, finds, profiles, tnm
 from oncostage.operators.baselines import STRATEGIES
 from oncostage.operators.biomarkers import read_biomarkers, read_histology
@@ -188,7 +189,7 @@ def summarize_patients(
     if options.list_sources:
         patients = profiles.with_source_lists(patients, profiles.profile_sources(histories.rows, histories.salting))
     else:
-        patients = patients.withColumn("breast_anapath_sources", F.lit(None).cast("string"))
+        patients = patients.withColumn("breast_anapath_sources", null_text())
     stamps = {"source_pdf": pdf_file(), "last_update": wall_clock(options.run_time), "stage_confidence": F.lit("high")}
     return patients.withColumns(stamps).select("ipp", *schemas.RESULT.names, "date_key", "passed_gate", *(also or {}))
 

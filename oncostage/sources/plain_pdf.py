@@ -14,14 +14,18 @@ _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)ends
 _UNSUPPORTED = re.compile(
     rb"/(Encrypt|ObjStm|Form|Type0|Type3|ToUnicode|Differences|MacRomanEncoding|(?:ASCII\w+|LZW|RunLength)Decode)\b"
 )
-# Literal strings, hexadecimal strings, wide gaps inside a line, and the operators that start a line.
+# Literal strings, hexadecimal strings, wide gaps inside a line, the operators that start a line, and
+# dictionaries, whose strings are not shown.
 _TEXT_ITEM = re.compile(
     rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)"
     rb"|<(?P<hex>[0-9A-Fa-f\s]+)>"
     rb"|(?P<gap>-(?:[2-9]\d\d|\d{4,})(?:\.\d*)?(?=\s*[(<]))"
-    rb"|(?P<line>T\*|\bT[dDm]\b)",
+    rb"|(?P<line>T\*|\bT[dDm]\b)"
+    rb"|(?P<hidden><<.*?>>)",
     re.DOTALL,
 )
+_ON_NEXT_LINE = re.compile(rb"\s*['\"]")
+_LAYOUT = {"gap": b" ", "line": b"\n", "hidden": b""}
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 
@@ -63,11 +67,10 @@ def _shown_text(instructions: bytes) -> str:
         return bytes([int(match[1], 8) % 256]) if match[1] else _ESCAPED.get(match[2], match[2])
 
     def shown(item: re.Match[bytes]) -> bytes:
-        if item.lastgroup == "literal":
-            return _ESCAPE.sub(unescape, item["literal"])
-        if item.lastgroup == "hex":
-            return bytes.fromhex(item["hex"].decode())
-        return b" " if item.lastgroup == "gap" else b"\n"
+        if item.lastgroup in _LAYOUT:
+            return _LAYOUT[item.lastgroup]
+        string = bytes.fromhex(item["hex"].decode()) if item["hex"] else _ESCAPE.sub(unescape, item["literal"])
+        return b"\n" + string if _ON_NEXT_LINE.match(instructions, item.end()) else string
 
     text = b"".join(map(shown, _TEXT_ITEM.finditer(instructions))).decode("cp1252", errors="replace")
     return text.removeprefix("\n")

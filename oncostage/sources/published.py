@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 64
 
+MAX_LENDING_VERSIONS = 100
+
 _VERSION_DIGITS = 6
 _PUBLISHED_MARK = "_PUBLISHED"
 _KEPT_FILES = "_KEPT_FILES"
@@ -139,16 +141,23 @@ class Table(Output):
         """Rewrite the table as one self-contained version, which leaves all earlier ones unused."""
         self.replace(self.read())
 
+    def compact_if_scattered(self) -> None:
+        """Compact a table whose files come from many versions, as a stream's small batches leave it."""
+        if len(self._lending_folders()) > MAX_LENDING_VERSIONS:
+            self.compact()
+
     def unused_versions(self) -> list[str]:
         """The folders of earlier versions that the current one takes no file from, and that can be removed."""
         current = self.current()
         if current is None:
             return []
         folders = [str(self.root / name) for name in self.versions()]
-        parents = {file.rpartition("/")[0] for file in self.locations()[1:]}
-        used = {str(SharedPath(self.spark, parent)) for parent in parents}
+        used = {str(SharedPath(self.spark, folder)) for folder in self._lending_folders()}
         return [folder for folder in folders[: folders.index(str(current))] if folder not in used]
 
+    def _lending_folders(self) -> set[str]:
+        return {file.rpartition("/")[0] for file in self.locations()[1:]}
+
 
 def _split_by_file(stored: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
     """The rows of the files that hold one of `keys`, and the names of the other files."""

@@ -73,7 +73,7 @@ def maintain_patient_table(
         updates = results.as_patient_rows(checkpoint(latest), cohort, run_time or utc_now())
         upsert_patients(target, updates, keep_files=True)
 
-    return run.each_batch(results.keep_last_line(results.conform_result_rows(result_rows)), "update", upsert)
+    return run.each_batch(results.keep_last_line(results.conform_result_rows(result_rows)), "update", upsert, target)
 
 
 def maintain_lobular_counts(
@@ -106,4 +106,4 @@ def maintain_lobular_counts(
         gated = (outcomes.read() if outcomes.exists() else changed).where("passed_gate")
         publish_counts(lobular_cases(gated, count_label("stage"), cohort), target, period)
 
-    return run.each_batch(staged, "append", recount)
+    return run.each_batch(staged, "append", recount, seen, outcomes)

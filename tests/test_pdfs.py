@@ -34,8 +34,9 @@ def test_page_with_a_lone_surrogate_does_not_stop_the_run(spark):
 
 
 def test_plain_reader_follows_pages_lines_escapes_and_kerning():
-    drawn = rb"BT 9 9 Td (grade \(3,2,1\) (l\351g\350re)) Tj T* [(p) -20 (T2) -300 (N0)] TJ ET"
-    assert read_plain_pdf(pdf(drawn, "œuvre")) == ["grade (3,2,1) (légère)\npT2 N0", "œuvre"]
+    drawn = rb"BT 9 9 Td (grade \(3,2,1\) (l\351g\350re)) Tj T* [(p) -20 (T2) -300 (N0)] TJ"
+    drawn += b" /Span << /Lang (fr) >> BDC (M0) ' EMC ET"
+    assert read_plain_pdf(pdf(drawn, "œuvre")) == ["grade (3,2,1) (légère)\npT2 N0\nM0", "œuvre"]
 
 
 def test_plain_reader_refuses_fonts_that_it_would_misread():
