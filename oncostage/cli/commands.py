@@ -131,9 +131,9 @@ def gather_reports(call: Invocation) -> None:
 
 @_command("reports terms target", "cohort")
 def stage_reports(call: Invocation) -> None:
-    """Publish every report's explained stage and biomarkers."""
-    staged = extraction.stage_reports(call.reports(), call.cohort_list(), call.vocabulary(), biomarkers=True)
-    call.target().replace(staged.rows)
+    """Publish every report's explained stage, its biomarkers and all its TNM expressions."""
+    inputs = call.reports(), call.cohort_list(), call.vocabulary()
+    call.target().replace(extraction.stage_reports(*inputs, biomarkers=True, details=True).rows)
 
 
 @_command("reports terms model test-from target")

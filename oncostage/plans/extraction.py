@@ -144,31 +144,36 @@ def stage_reports(
     *,
     members_only: bool = False,
     biomarkers: bool = False,
+    details: bool = False,
 ) -> StagedReports:
     """Give each report of a table or a stream one explained stage, and on request its biomarkers.
 
     `cohort_list` has one `ipp`, `organ` and `diagnosis_date` per patient. Reports of other patients are
     staged too, unless `members_only` is set; most of them are then dropped before their text is searched.
+    `details` adds what helps to check a stage by hand: `pdf_file`, `visit`, `text_length` and `all_tnm_matches`.
     """
     identified = identify_reports(reports)
     if members_only:
         identified = prefilter(identified, cohort_list)
     salting = Salting.measure(identified)
 
-    texts = prepare_reports(identified, vocabulary)
+    texts, columns = prepare_reports(identified, vocabulary), list(_STAGED_COLUMNS)
     if biomarkers:
         texts = pack(read_biomarkers(texts, vocabulary), "biomarkers", schemas.BIOMARKERS.names)
+        columns += ["tier", "biomarkers.*"]
     texts = read_finds(read_evidence(texts, vocabulary), vocabulary)
+    if details:
+        texts = texts.withColumns({"text_length": F.length("text"), "all_tnm_matches": F.col("tnm_candidates.raw")})
+        columns += ["pdf_file", "visit", "text_length", "all_tnm_matches"]
     staged = (
         attach_cohort(texts, cohort_list, salting, members_only=members_only)
         .transform(settle_evidence)
         .transform(tnm.settle_best_tnm)
         .transform(tnm.complete_best_tnm)
         .transform(apply_cascade)
+        .transform(profiles.assign_tiers)
     )
-    if biomarkers:
-        return StagedReports(profiles.assign_tiers(staged).select(*_STAGED_COLUMNS, "tier", "biomarkers.*"), salting)
-    return StagedReports(staged.select(*_STAGED_COLUMNS), salting)
+    return StagedReports(staged.select(*columns), salting)
 
 
 def summarize_patients(

@@ -2,7 +2,8 @@
 
 None has a watermark: a registry entry or a report can come years late and must still count. Their
 state therefore grows with the number of patients or files, and `build_session` keeps it in RocksDB.
-Every sink is either exactly-once or keyed, so a replayed batch changes nothing.
+Every sink is either exactly-once or keyed, so a replayed batch changes nothing. Static inputs, such as
+the cohort that reports are matched with, are read once, when the stream starts.
 """
 
 from __future__ import annotations
