@@ -33,7 +33,7 @@ MAX_FILTER_KEYS = 25_000_000
 class Salting:
     """How to spread the rows of hot keys over several tasks in a many-to-one join.
 
-    `salts` maps each hot value of `key` to its number of parts, the empty string standing for null.
+    `salts` maps each hot value of `key`, as text, to its number of parts; the empty string stands for null.
     A row's part is a hash of its `spread_by` column, so a retried task sends it to the same place.
     """
 
@@ -49,7 +49,7 @@ class Salting:
         """
         if rows.isStreaming:
             return cls(key, spread_by)
-        counts = rows.select(or_empty(key).alias("key")).rollup("key").count()
+        counts = rows.select(_as_text(key).alias("key")).rollup("key").count()
         sizes = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
         parts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fair_share = max(sizes.pop(None, 0) / parts, MIN_ROWS_PER_SALT)
@@ -63,7 +63,7 @@ class Salting:
         """
         if not self.salts:
             return rows.join(table, self.key, how)
-        parts = F.coalesce(hashed_lookup(self.salts, or_empty(self.key), "int"), F.lit(1))
+        parts = F.coalesce(hashed_lookup(self.salts, _as_text(self.key), "int"), F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), parts))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return salted.join(copied, [self.key, "_salt"], how).drop("_salt")
@@ -76,6 +76,10 @@ class Salting:
         return self.join(rows, rows.groupBy(self.key).agg(*named(facts)), "inner") if facts else rows
 
 
+def _as_text(key: str) -> Column:
+    return or_empty(F.col(key).cast("string"))
+
+
 def prefilter(reports: DataFrame, patients: DataFrame, *, exact: bool = False) -> DataFrame:
     """Keep every report of `patients` and drop most others, or with `exact` all others.
 
