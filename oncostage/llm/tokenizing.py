@@ -31,8 +31,9 @@ _WORDWISE_SPLIT = {
     "invert": True,
 }
 
-# A word of Latin letters, perhaps with a comma or a full stop after it.
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ɏ]+[,.]?$"
+# A word of Latin letters, perhaps with a comma or a full stop after it. İ is left out, as its lower case
+# ends in a mark, which would join the punctuation.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[,.]?$"
 
 _REMEMBERED_WORDS = 1_000_000
 _ID_LISTS = pa.list_(pa.uint32())
