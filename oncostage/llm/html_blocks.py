@@ -37,6 +37,7 @@ _FURNITURE_WORDS = frozenset(
 
 # Class names that describe an element's content or layout, such as `has-sidebar` and `tag-social`.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -118,7 +119,8 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            super().close()
         while self._open:
             self._end_innermost()
 

@@ -50,7 +50,7 @@ def main_text(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Sequenc
     def is_menu(run: Run) -> bool:
         block = blocks[run.block]
         is_own = in_core[run.block] and (block.tag == "p" or block.tag in HEADINGS)
-        return not is_own and run.linked > MAX_LINK_SHARE * len(run.text)
+        return not is_own and _is_mostly_links(run)
 
     template, furniture = _inherited(blocks, is_template), _inherited(blocks, is_furniture)
     remaining = [run for run in runs if not template[run.block]]
@@ -69,11 +69,15 @@ def _core(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Sequence[in
     prose = {}
     for run in runs:
         weight = (len(run.text) - run.linked) * (Recurrence.SITE_WIDE - recurrences[run.block])
-        if weight and not furniture[run.block]:
+        if weight and not furniture[run.block] and not _is_mostly_links(run):
             prose[holders[run.block]] = prose.get(holders[run.block], 0) + weight
     return max(prose, key=lambda number: (marked[number], prose[number]), default=0)
 
 
+def _is_mostly_links(run: Run) -> bool:
+    return run.linked > MAX_LINK_SHARE * len(run.text)
+
+
 def _inherited(blocks: Sequence[Block], holds: Callable[[int], bool]) -> list[bool]:
     """For each block, whether `holds` is true of it or of a block around it."""
     flags = [holds(0)]
