@@ -42,7 +42,10 @@ _WINDOWS_PER_PASS = 128
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of the model and the length of its training. `window` and `stride` count words."""
+    """The shape of the model and the length of its training. `window` and `stride` count words.
+
+    A share `word_dropout` of the words in each step is shown by its characters alone, as a new word would be.
+    """
 
     window: int = 96
     stride: int = 72
@@ -53,6 +56,7 @@ class Settings:
     batch: int = 64
     learning_rate: float = 0.01
     embedding_rate: float = 2.0
+    word_dropout: float = 0.3
     seed: int = 0
 
 
@@ -186,14 +190,19 @@ class _WorstWindows:
         sizes = self._gram_sizes[used]
         grams = self._gram_slots[expand(self._gram_offsets[used], sizes)]
         spelled = np.add.reduceat(embeddings[grams], offsets_of(sizes)[:-1]) / sizes[:, None]
-        features = np.column_stack([embeddings[self._word_slots[used]], spelled, self._evidence[used]])
+        is_shown = random.random(len(used)) >= settings.word_dropout
+        whole = embeddings[self._word_slots[used]] * is_shown[:, None]
+        evidence = self._evidence[used]
+        evidence[:, 0] *= is_shown
 
-        run = _run(self._model.weights, features.astype(np.float32), np.where(words >= 0, local, -1), training=True)
+        features = np.column_stack([whole, spelled, evidence]).astype(np.float32)
+        run = _run(self._model.weights, features, np.where(words >= 0, local, -1), training=True)
         d_weights, d_steps = run.gradients((sigmoid(run.logits) - self._toxic[drawn]) / len(drawn))
-        for column in range(settings.embedding):
-            for feature, slots, shares in ((column, self._word_slots[used], 1), (settings.embedding + column, grams, sizes)):
-                change = settings.embedding_rate * np.bincount(local.ravel(), d_steps[:, feature].ravel()) / shares
-                np.subtract.at(embeddings[:, column], slots, np.repeat(change.astype(np.float32), shares))
+        changes = [np.bincount(local.ravel(), d_steps[:, column].ravel()) for column in range(2 * settings.embedding)]
+        d_whole, d_spelled = np.split(settings.embedding_rate * np.array(changes), 2)
+        slots = np.concatenate([self._word_slots[used], grams])
+        for column, change in enumerate(np.hstack([d_whole * is_shown, np.repeat(d_spelled / sizes, sizes, axis=1)])):
+            np.subtract.at(embeddings[:, column], slots, change.astype(np.float32))
         return d_weights
 
 
