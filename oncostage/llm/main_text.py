@@ -1,7 +1,14 @@
-"""Choosing a page's main text, given which of its subtrees recur on its host."""
+"""Choosing a page's main text, given which of its subtrees recur on its host.
+
+Recurring subtrees are template, with one reservation: a site may well carry one story, or one stock
+sentence, on many pages, so the article's own paragraphs go only if they are site-wide. Counting can't
+reveal reader comments, or the frame of a host with few pages, so what the markup itself sets apart
+from the article goes too.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from enum import IntEnum
 
@@ -10,6 +17,9 @@ from oncostage.llm.html_blocks import HEADINGS, PROSE, Block, Run
 # Outside the article's own paragraphs, text with a greater share in links is a menu.
 MAX_LINK_SHARE = 0.5
 
+# Of the blocks with at least this share of the most prose, the one nearest to the headline is the article.
+MIN_CORE_SHARE = 1 / 3
+
 
 class Recurrence(IntEnum):
     """How widely a subtree recurs among the pages of its host."""
@@ -20,36 +30,26 @@ class Recurrence(IntEnum):
 
 
 def main_text(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Sequence[int]) -> tuple[str, int]:
-    """The article's runs joined by line feeds, and the number of characters deleted as template.
-
-    The core of the article is the block with the most prose of its own. Outside it, every recurring
-    subtree is template. Inside it only site-wide ones are, because a site may well carry one story, or
-    one stock sentence, on many pages. Counting can't reveal reader comments, or the frame of a host with
-    few pages, so what the markup itself sets apart from the article goes too.
-    """
-    core = _core(blocks, runs, recurrences)
-    spine, outermost = {core}, core
-    while outermost:
-        spine.add(outermost := blocks[outermost].parent)
-    marked = [number for number in spine if blocks[number].is_content]
+    """The article's runs joined by line feeds, and the number of characters deleted as template."""
+    core, headline = _find_article(blocks, runs, recurrences)
+    around_core, around_headline = _lineage(blocks, core), _lineage(blocks, headline)
+    spine = around_core | around_headline
+    marked = [number for number in around_core if blocks[number].is_content]
     articles = [number for number in marked if blocks[number].tag == "article"]
-    frame = max(articles) if articles else min(marked, default=0)
-
+    frame = max(articles) if articles else min(marked, default=max(around_core & around_headline))
     in_frame = _inherited(blocks, lambda number: number == frame)
-    in_core = in_frame if frame else _inherited(blocks, lambda number: number == core)
+    in_article = in_frame if marked else _inherited(blocks, lambda number: number in (core, headline or core))
 
     def is_template(number: int) -> bool:
-        from_level = Recurrence.SITE_WIDE if in_core[number] else Recurrence.RECURRING
-        return recurrences[number] >= (Recurrence.SITE_WIDE if number in spine else from_level)
+        is_insert = blocks[number].tag == "div" and not recurrences[core]
+        is_own = number in spine or in_article[number] and not is_insert
+        return recurrences[number] >= (Recurrence.SITE_WIDE if is_own else Recurrence.RECURRING)
 
     def is_furniture(number: int) -> bool:
-        block = blocks[number]
-        is_page_header = block.tag == "header" and not (frame and in_frame[number])
-        return number not in spine and (block.is_furniture or block.tag == "form" or is_page_header)
+        return number not in spine and (blocks[number].is_furniture or blocks[number].tag in ("form", "header"))
 
     def is_menu(run: Run) -> bool:
-        block = blocks[run.block]
-        is_own = in_core[run.block] and (block.tag == "p" or block.tag in HEADINGS)
+        is_own = in_article[run.block] and blocks[run.block].tag in ("p", *HEADINGS)
         return not is_own and _is_mostly_links(run)
 
     template, furniture = _inherited(blocks, is_template), _inherited(blocks, is_furniture)
@@ -58,26 +58,47 @@ def main_text(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Sequenc
     return "\n".join(kept), sum(len(run.text) for run in runs if template[run.block])
 
 
-def _core(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Sequence[int]) -> int:
-    """Prose that the page marks as content outranks all other. Recurring prose counts half, site-wide not at all."""
-    furniture = _inherited(blocks, lambda number: blocks[number].is_furniture)
+def _find_article(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Sequence[int]) -> tuple[int, int]:
+    """The block that directly holds the article's paragraphs, and its headline; 0 for one that isn't there.
+
+    Prose that the page marks as content outranks all other. Recurring prose counts half, site-wide not at all.
+    """
     marked = _inherited(blocks, lambda number: blocks[number].is_content)
-    holders = []
+
+    def is_apart(number: int) -> bool:
+        return blocks[number].is_furniture or blocks[number].tag == "header" and not marked[number]
+
+    apart = _inherited(blocks, is_apart)
+    eligible = [run for run in runs if not apart[run.block] and recurrences[run.block] < Recurrence.SITE_WIDE]
+    eligible = [run for run in eligible if not _is_mostly_links(run)]
+    eligible = [run for run in eligible if marked[run.block]] or eligible
+    headline = next((run.block for run in eligible if blocks[run.block].tag == "h1"), 0)
+
+    around_headline, holders, meets_headline_in = _lineage(blocks, headline), [], []
     for number, block in enumerate(blocks):
         holders.append(holders[block.parent] if block.tag in PROSE else number)
-
-    prose = {}
-    for run in runs:
-        weight = (len(run.text) - run.linked) * (Recurrence.SITE_WIDE - recurrences[run.block])
-        if weight and not furniture[run.block] and not _is_mostly_links(run):
-            prose[holders[run.block]] = prose.get(holders[run.block], 0) + weight
-    return max(prose, key=lambda number: (marked[number], prose[number]), default=0)
+        meets_headline_in.append(number if number in around_headline else meets_headline_in[block.parent])
+    prose = Counter()
+    for run in eligible:
+        weight = 0 if blocks[run.block].tag == "h1" else Recurrence.SITE_WIDE - recurrences[run.block]
+        prose[holders[run.block]] += weight * len(run.text)
+    enough = MIN_CORE_SHARE * max(prose.values(), default=0)
+    rivals = [number for number, amount in prose.items() if amount >= enough]
+    return max(rivals, key=lambda number: (meets_headline_in[number], prose[number]), default=0), headline
 
 
 def _is_mostly_links(run: Run) -> bool:
     return run.linked > MAX_LINK_SHARE * len(run.text)
 
 
+def _lineage(blocks: Sequence[Block], number: int) -> set[int]:
+    """A block and all those around it."""
+    lineage = {number}
+    while number:
+        lineage.add(number := blocks[number].parent)
+    return lineage
+
+
 def _inherited(blocks: Sequence[Block], holds: Callable[[int], bool]) -> list[bool]:
     """For each block, whether `holds` is true of it or of a block around it."""
     flags = [holds(0)]
