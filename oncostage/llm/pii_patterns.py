@@ -12,6 +12,7 @@ _HEXTET = "[0-9A-Fa-f]{1,4}+"
 
 # The prefixes that well-known services give their access tokens.
 _TOKEN_PREFIX = "AKIA|AIza|gh[pousr]_|glpat-|hf_|sk-|sk_live_|xox[abps]-"
+_QUOTED_HEX = r"""(?<=["'])[0-9A-Fa-f]{32,}+(?=["'])"""
 _AFTER_SECRET_NAME = r"""(?<=(?i:key|passwd|password|secret|token)["']?\s?[:=]\s?["']?|Bearer )"""
 
 
@@ -50,7 +51,8 @@ IPV4 = Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)")
 IPV6 = Kind("ipv6", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\w?\w?\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}")
 SECRET = Kind(
     "secret",
-    rf"(?:{_TOKEN_PREFIX})[\w-]{{16,}}+|(?=[A-Za-z_+/-]{{0,40}}+\d){_AFTER_SECRET_NAME}[\w+/-]{{8,}}+",
+    rf"(?:{_TOKEN_PREFIX})[\w-]{{16,}}+"
+    rf"|(?=[A-Za-z_+/-]{{0,40}}+\d)(?:{_AFTER_SECRET_NAME}[\w+/-]{{8,}}+|{_QUOTED_HEX})",
     head=_TOKEN_PREFIX.lower(),
 )
 GIVEN_NAME = Kind("given_name")
