@@ -20,6 +20,7 @@ _FALSE = ("false", "0", "no", "n", "non")
 
 _FILLED_CELL = rf"(?is)\A{OPTIONAL_SPACE}(?!(?:{'|'.join(_MISSING)}){OPTIONAL_SPACE}\z)(.*)(?<!{SPACE})"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER_PARTS = r"([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
 _ISO_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -79,11 +80,16 @@ def flag_cell(text: Column) -> Column:
 
 def integer_cell(text: Column) -> Column:
     """A decimal number, truncated towards zero, if that fits 32 bits."""
-    number = F.regexp_substr(text, F.lit(_NUMBER))
-    # The double settles extreme exponents cheaply; the decimal keeps 2.999... from becoming 3.
-    size = F.abs(number.try_cast("double"))
-    exact = number.try_cast("decimal(36,26)")
-    return F.when(size < 0.5, 0).when(size < 1e10, (exact - exact % 1).try_cast("int"))
+
+    def truncated(number: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, part) for part in range(1, 5))
+        point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+        digits = F.rpad(F.concat(whole, fraction), point, "0")
+        # The double only settles extreme exponents. The digits are cut as text, so that nothing is rounded.
+        size = F.abs(number.try_cast("double"))
+        return F.when(size < 0.5, 0).when(size < 1e10, F.concat(sign, F.lit("0"), digits).try_cast("int"))
+
+    return let(F.regexp_substr(text, F.lit(_NUMBER)), truncated)
 
 
 def date_cell(text: Column) -> Column:

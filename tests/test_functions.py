@@ -36,6 +36,11 @@ CASES = {
     parsing.integer_cell: {
         "2.9": 2,
         "-2.99999999999999999999": -2,
+        "2." + "9" * 27: 2,
+        "2147483647." + "9" * 27: 2**31 - 1,
+        "-." + "9" * 40: 0,
+        "0" * 40 + "129" + "9" * 40 + "E-41": 12,
+        "+.0012e+04": 12,
         "1e2": 100,
         "5.": 5,
         "-2147483648.9": -(2**31),
