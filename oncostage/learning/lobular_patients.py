@@ -4,36 +4,35 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oncostage.functions.collections import hashed_lookup
 from oncostage.functions.dates import DateBound, first_day
 from oncostage.learning.models import save_model, words
 from oncostage.operators.cohorts import is_coded_lobular
 from oncostage.operators.corpus import readable_texts
 from oncostage.operators.reports import identify_reports, of_known_patients
-from oncostage.operators.skew import Salting, prefilter
+from oncostage.operators.skew import prefilter
 from oncostage.session import checkpoint
 
-# The model's size: it uses the words that the most training patients have, if a few have them.
-MODEL_WORDS = 5_000
-MIN_PATIENTS_PER_WORD = 5
+# Every word is hashed to one of `WORD_CODES`, which bounds a patient's list, and each code to a feature.
+WORD_CODES = 2**20
+FEATURES = 2**17
 
 SCORE_WITHOUT_MODEL = 0.5
 
 
 def patient_words(reports: DataFrame) -> DataFrame:
-    """One row per patient and distinct `word` of their identified reports; a null word for an empty text."""
+    """Each distinct `word` of each identified report, with its `ipp`; a null word for an empty text."""
     texts = readable_texts(of_known_patients(reports))
-    return texts.select("ipp", F.explode_outer(F.array_distinct(words("folded"))).alias("word")).distinct()
+    return texts.select("ipp", F.explode_outer(F.array_distinct(words("folded"))).alias("word"))
 
 
 def score_patients(occurrences: DataFrame, model: PipelineModel) -> DataFrame:
     """A `lobular_score` from 0 to 1 for each patient of `patient_words`."""
-    return _score(_known_words(occurrences, model.stages[0].vocabulary), model).select("ipp", "lobular_score")
+    return _score(_word_codes(occurrences), model).select("ipp", "lobular_score")
 
 
 def learn_lobular(cohort: DataFrame, reports: DataFrame, model_path: str, test_from: DateBound) -> DataFrame:
@@ -47,34 +46,27 @@ def learn_lobular(cohort: DataFrame, reports: DataFrame, model_path: str, test_f
     patients = checkpoint(cohort.select("ipp", label.alias("label"), split.alias("split")))
     for_training = F.col("split") == "train"
 
-    occurrences = checkpoint(patient_words(prefilter(identify_reports(reports), patients)))
-    known = _commonest_words(occurrences, patients.where(for_training))
-    examples = checkpoint(patients.join(_known_words(occurrences, known), "ipp"))
-    if not known:
+    occurrences = patient_words(prefilter(identify_reports(reports), patients))
+    examples = checkpoint(patients.join(_word_codes(occurrences), "ipp"))
+    if examples.where(for_training).isEmpty():
         return examples.select(*patients.columns, F.lit(SCORE_WITHOUT_MODEL).alias("lobular_score"))
-    model = _fit(examples.where(for_training), known)
+    model = _fit(examples.where(for_training))
     save_model(cohort.sparkSession, model, model_path)
     return _score(examples, model).select(*patients.columns, "lobular_score")
 
 
-def _commonest_words(occurrences: DataFrame, patients: DataFrame) -> list[str]:
-    theirs = Salting.measure(occurrences, "ipp", "word").join(occurrences, patients, "left_semi")
-    frequencies = theirs.dropna(subset="word").groupBy("word").count().where(F.col("count") >= MIN_PATIENTS_PER_WORD)
-    return [row.word for row in frequencies.orderBy(F.desc("count"), "word").take(MODEL_WORDS)]
+def _word_codes(occurrences: DataFrame) -> DataFrame:
+    """Each patient's distinct word codes as `terms`. They are made distinct apart from the patient's list."""
+    code = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(WORD_CODES))).alias("code")
+    return occurrences.select("ipp", code).distinct().groupBy("ipp").agg(F.collect_list("code").alias("terms"))
 
 
-def _known_words(occurrences: DataFrame, known: list[str]) -> DataFrame:
-    """Each patient's `terms`. Unknown words are dropped first, so the list is never longer than `known`."""
-    term = hashed_lookup({word: word for word in known}, F.col("word"), "string")
-    return occurrences.groupBy("ipp").agg(F.collect_set(term).alias("terms"))
-
-
-def _fit(examples: DataFrame, known: list[str]) -> PipelineModel:
+def _fit(examples: DataFrame) -> PipelineModel:
     """A logistic regression on which words a patient has, penalised so that it keeps few of them."""
-    vectorizer = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features", binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(family="binomial", regParam=0.06, elasticNetParam=1.0, maxIter=15)
-    numeric = vectorizer.transform(examples).withColumn("label", F.col("label").cast("double"))
-    return PipelineModel([vectorizer, regression.fit(numeric)])
+    numeric = hashing.transform(examples).withColumn("label", F.col("label").cast("double"))
+    return PipelineModel([hashing, regression.fit(numeric)])
 
 
 def _score(patients: DataFrame, model: PipelineModel) -> DataFrame:

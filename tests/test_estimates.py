@@ -2,8 +2,9 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import islice, product
 from statistics import mean
+from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
@@ -71,6 +72,31 @@ def test_lobular_patients_rank_higher_and_the_saved_model_repeats_them(spark, me
     assert_rows(again.join(cohort, "ipp", "left_semi"), rows)
 
 
+def test_telling_word_is_learnt_beside_thousands_of_commoner_ones(spark, tmp_path):
+    # Made-up patients whose reports differ by one word.
+    common = " ".join(map("".join, islice(product(ascii_lowercase, repeat=3), 5_100)))
+    forms = {0: ("lobulaire", "8520/3"), 1: ("canalaire", "8500/3"), 2: ("canalaire", "8500/3")}
+    days = ["2021-03-01"] * 200 + ["2024-03-01"] * 80
+    registry = [diagnosis(n, str(n), day, code_morphologique=forms[n % 3][1]) for n, day in enumerate(days)]
+    archive = frame(spark, [report(str(n), "20210320", "rcp", f"{common} {forms[n % 3][0]}") for n in range(len(days))])
+    cohort = select_cohort(frame(spark, registry, schemas.DIAGNOSES), invasive_breast())
+    rows = lobular_patients.learn_lobular(cohort, archive, str(tmp_path), 2023).collect()
+    held_out = [row for row in rows if row.split == "test"]
+    lobular, other = ([row.lobular_score for row in held_out if row.label is label] for label in (True, False))
+    assert min(lobular) > max(other)
+    words = lobular_patients.patient_words(identify_reports(archive))
+    assert_rows(lobular_patients.score_patients(words, load_model(spark, str(tmp_path))), rows)
+
+
+def test_model_is_saved_even_if_no_word_recurs(spark, tmp_path):
+    archive = frame(spark, [report("1", "20210320", "rcp", "lobulaire"), report("2", "20210320", "rcp", "canalaire")])
+    registry = [diagnosis(1, "1", code_morphologique="8520/3"), diagnosis(2, "2", code_morphologique="8500/3")]
+    cohort = select_cohort(frame(spark, registry, schemas.DIAGNOSES), invasive_breast())
+    scores = by_key(lobular_patients.learn_lobular(cohort, archive, str(tmp_path), 2023), "ipp")
+    assert scores["1"]["lobular_score"] > scores["2"]["lobular_score"]
+    assert load_model(spark, str(tmp_path))
+
+
 def test_every_readable_report_gets_its_split_and_equal_texts_one_kind(spark, awkward):
     def split(entry):
         return "unlabelled" if entry.kind == "other" else "train" if entry.row["received_at"].year < 2024 else "test"
