@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from oncostage.functions.matches import find_all
-from oncostage.functions.parsing import decode_text, is_json
-from oncostage.schemas import COHORT_RECORDS, TEXTS
-from oncostage.sources.numbering import number_records
+from oncostage.functions.parsing import decode_text
+from oncostage.functions.text import or_empty, trim
+from oncostage.operators.rows import named
+from oncostage.schemas import COHORT_RECORDS, TEXT, TEXTS, record
+from oncostage.sources.numbering import number_records, split_of_record
 from oncostage.sources.published import Output
 
 RECORDS = "ipp_records"
@@ -17,6 +21,10 @@ IDS = "ipp_list"
 
 # A top-level object is a record of its own, or holds a list of records or of bare ids.
 _DOCUMENT = StructType([*COHORT_RECORDS, StructField(RECORDS, ArrayType(COHORT_RECORDS)), StructField(IDS, TEXTS)])
+_SEALED = record(documents=ArrayType(_DOCUMENT), seal=TEXT, malformed=TEXT)
+
+# A value that runs over several lines has one that is neither blank nor enclosed in brackets.
+_WHOLE_LINE = r"(?s)\A\uFEFF?\s*+(?:[\[{].*[\]}]\s*)?\z"
 
 
 def write_cohort(cohort: DataFrame, path: str) -> DataFrame:
@@ -34,24 +42,40 @@ def read_cohort_records(spark: SparkSession, path: str) -> DataFrame:
 
     `path` is a cohort published by `write_cohort`, or JSON files that each hold `{"ipp_records": [...]}`,
     `{"ipp_list": [...]}`, a bare list of records or one record per line. Records without a `record_no`
-    of their own are numbered in order of file and position.
+    of their own are numbered in order of file and position. A file with a whole value on every line is
+    read by many tasks, and any other by one.
     """
-    if published := Output(spark, path).as_input():
-        documents = spark.read.schema(_DOCUMENT).json(str(published / RECORDS), mode="FAILFAST")
-    else:
-        documents = _read_documents(spark, path)
+    published = Output(spark, path).as_input()
+    lines = spark.read.text(str(published / RECORDS) if published else path)
+    is_fragment = ~F.col("value").rlike(_WHOLE_LINE)
+    line_kinds = lines.select(*named(split_of_record()), is_fragment.alias("is_fragment")).distinct().collect()
+    splits = {(file, offset) for file, offset, _ in line_kinds}
+    multi_line = sorted({file for file, _, has_fragment in line_kinds if has_fragment})
 
-    own_record = F.struct(*COHORT_RECORDS.names)
-    id_records = F.transform(IDS, lambda ipp: own_record.withField("ipp", ipp))
-    records = documents.select(F.inline(F.coalesce(RECORDS, id_records, F.array(own_record))))
-    numbered = number_records(records, "position")
+    is_line_file = ~F.input_file_name().isin(multi_line)
+    scans = [lines.select(F.when(is_line_file, F.col("value")).alias("value"))]
+    if multi_line:
+        scans.append(spark.read.text(list(map(unquote, multi_line)), wholetext=True))
+    parts = (number_records(_records(scan, path), "position", splits) for scan in scans)
+    numbered = reduce(DataFrame.union, parts)
     return numbered.withColumn("record_no", F.coalesce("record_no", "position")).select(*COHORT_RECORDS.names)
 
 
-def _read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The top-level objects of JSON files. Spark's multi-line reader would stop after a file's first value."""
-    whole, value = decode_text(F.col("value").cast("binary"), F.lit("utf-8")), F.col("json")
-    values = F.when(is_json(whole), F.array(whole)).otherwise(find_all(whole, r"\S[^\n]*"))
+def _records(values: DataFrame, path: str) -> DataFrame:
+    """The records in each JSON `value`, from one parse of it.
+
+    Spark's parser ignores what follows a value, so the value is put before a seal that must be reached.
+    """
+    text, parsed = F.col("text"), F.col("parsed")
+    listed = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    sealed = F.concat(F.lit('{"documents":'), listed, F.lit(',"seal":"'), F.md5(text), F.lit('"}'))
+    is_whole = parsed["malformed"].isNull() & (parsed["seal"] == F.md5(text))
     complaint = F.raise_error(F.lit(f"malformed JSON in the cohort list {path}"))
-    parsed = F.when(is_json(value), F.from_json(value, ArrayType(_DOCUMENT), {"mode": "FAILFAST"})).otherwise(complaint)
-    return spark.read.text(path, wholetext=True).select(F.explode(values).alias("json")).select(F.inline(parsed))
+    own_record = F.struct(*COHORT_RECORDS.names)
+    id_records = F.transform(IDS, lambda ipp: own_record.withField("ipp", ipp))
+    return (
+        values.select(trim(decode_text(or_empty("value").cast("binary"), F.lit("utf-8"))).alias("text"))
+        .withColumn("parsed", F.from_json(sealed, _SEALED, {"columnNameOfCorruptRecord": "malformed"}))
+        .select(F.inline(F.when(is_whole, parsed["documents"]).otherwise(complaint)))
+        .select(F.inline(F.coalesce(RECORDS, id_records, F.array(own_record))))
+    )

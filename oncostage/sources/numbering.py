@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The low bits of `monotonically_increasing_id`, which count the rows of one task.
 _POSITION_BITS = 33
 
+_SPLITS = pa.schema({"_file": pa.string(), "_offset": pa.int64(), "_split_no": pa.int64()})
+
+
+def split_of_record() -> dict[str, Column]:
+    """Where a record that comes straight from a scan was read: its file, and the offset of its part of that file."""
+    return {"_file": F.input_file_name(), "_offset": F.input_file_block_start()}
+
 
-def number_records(records: DataFrame, name: str) -> DataFrame:
+def number_records(records: DataFrame, name: str, splits: Collection[tuple[str, int]] | None = None) -> DataFrame:
     """Add `name`, which rises with the path of a record's file and then with its position there.
 
-    `records` must come straight from a scan. Positions are exact for files that are read whole.
+    `records` must come straight from a scan. Unless it reads its files whole, `splits` must have every
+    value of `split_of_record`; they are as many as Spark's own list of the scan's parts.
     """
-    paths = sorted(records.inputFiles())
-    files = pa.table({"_file": pa.array(paths, pa.string()), "_file_no": pa.array(range(len(paths)), pa.int64())})
+    splits = sorted(splits or ((path, 0) for path in records.inputFiles()))
+    rows = [{"_file": path, "_offset": offset, "_split_no": number} for number, (path, offset) in enumerate(splits)]
+    numbers = records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SPLITS))
     position = F.monotonically_increasing_id() % 2**_POSITION_BITS
-    file_no = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("not in the scan's listing: "), "_file")))
+    split_no = F.coalesce("_split_no", F.raise_error(F.concat(F.lit("not in the scan's listing: "), "_file")))
     return (
-        records.withColumns({"_file": F.input_file_name(), "_position": position})
-        .join(records.sparkSession.createDataFrame(files), "_file", "left")
-        .withColumn(name, F.shiftleft(file_no, _POSITION_BITS) + F.col("_position") + 1)
-        .drop("_file", "_file_no", "_position")
+        records.withColumns({**split_of_record(), "_position": position})
+        .join(numbers, ["_file", "_offset"], "left")
+        .withColumn(name, F.shiftleft(split_no, _POSITION_BITS) + F.col("_position") + 1)
+        .drop(*_SPLITS.names, "_position")
     )

@@ -31,13 +31,16 @@ def write_results_csv(results: DataFrame, path: str) -> None:
     write_cells(as_csv_cells(results).orderBy("ipp"), path)
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The result columns that a CSV file, a folder of them or a published output has, as text."""
+    source = str(Output(spark, path).as_input() or path)
+    scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(source)
+    return scan.select(*(or_empty(name).alias(name) for name in RESULTS_CSV.names if name in scan.columns))
+
+
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, a folder of them or a published output as text, with a rising `line_no`.
+    """`read_cells` with a rising `line_no` and with nulls for absent columns. Files must share one header.
 
-    Columns are found by name and absent ones are null. Files read together must share one header.
-    Cells may hold line breaks, so each file is read by one task: keep a large result in many files.
+    Cells may hold line breaks, so one task splits each file into rows. They are then dealt out to all.
     """
-    source = str(Output(spark, path).as_input() or path)
-    scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(source)
-    cells = scan.select(*(or_empty(name).alias(name) for name in RESULTS_CSV.names if name in scan.columns))
-    return number_records(cells, "line_no").to(RESULT_ROWS)
+    return number_records(read_cells(spark, path), "line_no").repartition("line_no").to(RESULT_ROWS)

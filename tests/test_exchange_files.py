@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from oncostage import schemas
 from oncostage.operators.cohorts import invasive_breast, resolve_cohort_list
+from oncostage.operators.results import keep_last_line
 from oncostage.plans.cohorts import export_cohort
 from oncostage.sources.cohort_json import read_cohort_records
 from oncostage.sources.results_csv import read_results_csv, write_results_csv
@@ -57,6 +59,18 @@ def test_foreign_csv_files_are_read_by_column_name_in_file_order(spark, tmp_path
     assert rows == [("1", "I", None), ("2", "I\nI", None), *[("3", "III", None)] * 50, ("", "IV", None)]
 
 
+def test_one_large_file_of_either_kind_is_shared_by_many_tasks_and_its_last_record_wins(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = [(str(number % 7), str(number)) for number in range(3_000)]
+    (tmp_path / "a.csv").write_text("\n".join(["ipp,t", *map(",".join, lines)]))
+    (tmp_path / "a é.json").write_text("\n".join(json.dumps({"ipp": ipp, "organe": value}) for ipp, value in lines))
+    rows = read_results_csv(spark, str(tmp_path / "a.csv"))
+    records = read_cohort_records(spark, str(tmp_path / "a é.json"))
+    assert all(read.select(F.spark_partition_id()).distinct().count() > 4 for read in (rows, records))
+    assert dict(keep_last_line(rows).select("ipp", "t").collect()) == dict(lines)
+    assert dict(resolve_cohort_list(records).select("ipp", "organ").collect()) == dict(lines)
+
+
 def test_csv_file_without_a_single_byte_has_no_rows(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     assert read_results_csv(spark, str(tmp_path / "empty.csv")).collect() == []
@@ -83,7 +97,7 @@ def test_cohort_list_in_all_its_forms_with_the_last_record_winning(spark, tmp_pa
     assert dict(organs.collect()) == {"1": "PROSTATE", "2": None, "3": "PEAU", "4": None, "5": "SEIN"}
 
 
-@pytest.mark.parametrize("text", ['{"ipp_records": [{"ipp": "1"}', '{"ipp": "1"} {"ipp": "2"}'])
+@pytest.mark.parametrize("text", ['{"ipp_records": [{"ipp": "1"}', '{"ipp": "1"} {"ipp": "2"}', '{"ipp_records": 1}'])
 def test_malformed_cohort_list_stops_the_run(spark, tmp_path, text):
     (tmp_path / "bad.json").write_text(text)
     with pytest.raises(PySparkException, match="malformed JSON"):
