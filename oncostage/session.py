@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -52,7 +54,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -60,6 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="oncostage-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -86,6 +89,11 @@ def spill(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """`frame`, spilled to a new work folder. Unlike a checkpoint, it can be read again by single columns."""
+    return spill(frame, new_work_folder(frame.sparkSession, purpose))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the columns of `schema` and no rows."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

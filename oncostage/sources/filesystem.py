@@ -24,7 +24,7 @@ class SharedPath:
 
     def uri(self) -> str:
         """The path as an escaped address, for libraries other than Spark."""
-        return self._path.toUri().toASCIIString()
+        return self._path.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         """Whether a file or a folder is there."""
