@@ -6,6 +6,7 @@ Breast and melanoma patients have rules of their own, and everyone falls back to
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -240,6 +241,7 @@ def _best_valid(reason: str, *order: Column) -> Selection:
     return Selection([Rule(reason, is_staged_before_treatment(), order)]).or_else(_last_resort(reason, reason))
 
 
+@cache
 def baseline_strategy() -> Selection:
     """The rules of the patient's organ, then the general ones."""
     return melanoma_rules().or_else(breast_rules()).or_else(general_rules())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oncostage.functions.collections import Scale, first_best, first_case, lookup
 from oncostage.functions.matches import find_all
 from oncostage.functions.patterns import ANY, OPTIONAL_SPACE, SAME_LINE, SPACES, WORD_END, WORD_START, in_order
+from oncostage.operators.rows import built_once
 from oncostage.vocabulary import Vocabulary
 
 POSITIVE = "POSITIVE"
@@ -39,6 +40,8 @@ _HISTOLOGIES = (
     "other_specified",
 )
 
+HISTOLOGY_CONCEPTS = (*_HISTOLOGIES, "in_situ_only", "carcinoma_in_situ", "invasive")
+
 # Staining intensities in words, accents removed.
 _INTENSITY_WORDS = {"faible": "+", "modere": "++", "fort": "+++", "intense": "+++"}
 
@@ -172,6 +175,7 @@ def read_pdl1(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+@built_once
 def read_biomarkers(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add all eighteen biomarker columns."""
     for step in (read_histology, read_grade, read_hormone_receptors, read_her2_assays, classify_her2, read_pdl1):

@@ -32,6 +32,12 @@ def tag_concepts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.withColumn("concepts", vocabulary.scan("folded"))
 
 
+def empty_texts_where(texts: DataFrame, condition: Column) -> DataFrame:
+    """Empty the tagged texts that meet `condition`, which spares them all later rules."""
+    nothing = {"text": "", "folded": "", "concepts": F.array()}
+    return texts.withColumns({name: F.when(condition, empty).otherwise(F.col(name)) for name, empty in nothing.items()})
+
+
 def list_mentions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per mention in the tagged `texts`: its `concept`, `start_pos` and wording as `mention`."""
     concept = F.col("concept")

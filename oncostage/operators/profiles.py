@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from oncostage.operators.biomarkers import (
 )
 from oncostage.operators.histories import first_report
 from oncostage.operators.reports import CONSULTATION, PATHOLOGY, RADIOLOGY, RCP, citation, in_biomarker_window, is_kind
+from oncostage.operators.rows import built_once
 from oncostage.operators.skew import Salting, ordered_list
 from oncostage.schemas import BIOMARKERS
 
@@ -76,6 +78,7 @@ def assign_tiers(reports: DataFrame) -> DataFrame:
     return reports.withColumn("tier", F.when(F.col("mentions_breast") & in_biomarker_window(), tier))
 
 
+@cache
 def tiered_biomarkers() -> dict[str, Column]:
     """Aggregates: each biomarker from pathology reports if they have it, else from the second tier."""
     tiers = [F.col("tier") == tier for tier in (PATHOLOGY_TIER, GAP_FILLING_TIER)]
@@ -85,6 +88,19 @@ def tiered_biomarkers() -> dict[str, Column]:
     }
 
 
+def mark_offers(reports: DataFrame) -> DataFrame:
+    """Add `offered_fields`, which has a bit for each biomarker that a report gives a value."""
+    bits = (f"shiftleft(int({field} IS NOT NULL), {bit})" for bit, field in enumerate(BIOMARKERS.names))
+    return reports.withColumn("offered_fields", F.expr(" | ".join(bits)))
+
+
+def pathology_fields() -> dict[str, Column]:
+    """Aggregate: the `offered_fields` of all reports in the pathology tier."""
+    offered = F.when(F.col("tier") == PATHOLOGY_TIER, F.col("offered_fields")).otherwise(0)
+    return {"pathology_fields": F.bit_or(offered)}
+
+
+@built_once
 def reconcile_profiles(profiles: DataFrame) -> DataFrame:
     """Make each status agree with the measurements, which may come from other reports than it does."""
     receptors = {
@@ -106,19 +122,16 @@ def reconcile_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def profile_sources(reports: DataFrame, salting: Salting) -> DataFrame:
+def profile_sources(reports: DataFrame, patients: DataFrame, salting: Salting) -> DataFrame:
     """One row per report that offered a value for a field open to its `tier`, whether or not it won.
 
-    Every field is open to pathology; the second tier gets those that pathology left empty.
+    Every field is open to pathology; the second tier gets those outside the patient's `pathology_fields`.
     """
-    filled = sum(F.shiftleft(F.isnotnull(field).cast("int"), bit) for bit, field in enumerate(BIOMARKERS.names))
-    offers = reports.select(
-        "ipp", "tier", "date_key", "metadata_file", citation().alias("source"), filled.alias("fields")
-    ).where(F.isnotnull("tier") & (F.col("fields") != 0))
-    from_pathology = F.col("tier") == PATHOLOGY_TIER
-    taken = F.bit_or(F.when(from_pathology, F.col("fields")).otherwise(0))
-    fills_gap = F.col("fields").bitwiseAND(F.bitwise_not("taken")) != 0
-    return salting.with_group_facts(offers, {"taken": taken}).where(from_pathology | fills_gap).drop("fields", "taken")
+    offered = F.col("offered_fields")
+    offers = reports.where(F.isnotnull("tier") & (offered != 0))
+    is_open = (F.col("tier") == PATHOLOGY_TIER) | (offered.bitwiseAND(F.bitwise_not("pathology_fields")) != 0)
+    sources = salting.join(offers, patients.select("ipp", "pathology_fields"), "inner").where(is_open)
+    return sources.select("ipp", "tier", "date_key", "metadata_file", citation().alias("source"))
 
 
 def with_source_lists(patients: DataFrame, sources: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oncostage.errors import InputError
 from oncostage.functions.dates import UNDATED, DateBound, compact_date, date_key_text, first_day
 from oncostage.functions.text import contains_any, first_filled, fold_case, or_empty, trim, trim_to_null
+from oncostage.operators.rows import built_once
 from oncostage.operators.skew import Salting, running_totals
 from oncostage.vocabulary import Vocabulary
 
@@ -66,6 +67,7 @@ def citation() -> Column:
     return F.concat_ws(":", pdf_file(), date_key_text(F.col("date_key")), "document_kind")
 
 
+@built_once
 def identify_reports(reports: DataFrame) -> DataFrame:
     """Add `ipp`, `pdf_file`, `date_key`, `document_date` and `visit`.
 
@@ -105,6 +107,7 @@ def _labels(*fields: str) -> Column:
     return fold_case(F.concat_ws(" ", *map(or_empty, fields)))
 
 
+@built_once
 def classify_reports(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `document_kind`, from names and labels, and `excluded`, which marks anaesthesia files."""
     fields = ("metadata_file", "file_name", "pdf_document_name", "type_description", "format_com_desc")

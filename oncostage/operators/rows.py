@@ -7,7 +7,9 @@ would run the text rules twice. It does not move a filter below a generator, so
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from functools import lru_cache, reduce, wraps
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +34,33 @@ def unnest(frame: DataFrame, key: str, records: Column | str) -> DataFrame:
     """`key` and the fields of each non-null struct in the array `records`."""
     exploded = frame.select(key, F.explode_outer(records).alias("record"))
     return exploded.where(F.col("record").isNotNull()).select(key, "record.*")
+
+
+def built_once(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a `step` that only adds and drops columns reuse its expressions whenever its other arguments recur.
+
+    Building the rules takes thousands of calls to the JVM, which every query of a session and every
+    batch of a stream would repeat.
+    """
+
+    @lru_cache(maxsize=4)
+    def edits(*arguments: Hashable, **options: Hashable) -> list[methodcaller]:
+        return step(_ColumnEdits(), *arguments, **options)
+
+    @wraps(step)
+    def apply(frame: DataFrame, *arguments: Hashable, **options: Hashable) -> DataFrame:
+        return reduce(lambda edited, edit: edit(edited), edits(*arguments, **options), frame)
+
+    return apply
+
+
+class _ColumnEdits(list):
+    """Takes a DataFrame's place to note what a step does to its columns."""
+
+    def transform(self, step: Callable[..., _ColumnEdits], *arguments: object) -> _ColumnEdits:
+        return step(self, *arguments)
+
+    def __getattr__(self, method: str) -> Callable[..., _ColumnEdits]:
+        if method not in ("withColumn", "withColumns", "drop"):
+            raise AttributeError(f"a step that is built once can't use {method}")
+        return lambda *arguments: _ColumnEdits([*self, methodcaller(method, *arguments)])

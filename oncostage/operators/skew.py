@@ -23,10 +23,12 @@ MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 4
 
-# The Bloom filter of `prefilter` never has more 64-bit words than this, and is used for no more keys
-# than leave it about one false hit in ten.
-FILTER_WORDS = 2**21
-MAX_FILTER_KEYS = 25_000_000
+# The id that unidentified patients share.
+CATCH_ALL_ID = "999999999"
+
+# The Bloom filter of `prefilter` stores only the 64-bit words in use, so it grows with the cohort, up to
+# this many. It then lets about one other patient in ten through at 200 million members.
+FILTER_WORDS = 2**24
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,13 @@ class Salting:
     def measure(cls, rows: DataFrame, key: str = "ipp", spread_by: str = "metadata_file") -> Salting:
         """Find the hot keys of `rows` by counting that one column.
 
-        A stream can't be counted ahead; adaptive execution splits a hot key within each of its batches.
+        A stream can't be counted ahead, so its catch-all id and its nulls are taken to be hot.
         """
+        parts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if rows.isStreaming:
-            return cls(key, spread_by)
+            return cls(key, spread_by, dict.fromkeys((CATCH_ALL_ID, ""), parts))
         counts = rows.select(_as_text(key).alias("key")).rollup("key").count()
         sizes = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
-        parts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fair_share = max(sizes.pop(None, 0) / parts, MIN_ROWS_PER_SALT)
         salts = {value: math.ceil(size / fair_share) for value, size in sizes.items() if size > fair_share}
         return cls(key, spread_by, salts)
@@ -83,15 +85,12 @@ def _as_text(key: str) -> Column:
 def prefilter(reports: DataFrame, patients: DataFrame, *, exact: bool = False) -> DataFrame:
     """Keep every report of `patients` and drop most others, or with `exact` all others.
 
-    Up to `MAX_FILTER_KEYS` patients become a Bloom filter of bounded size, which is broadcast so that
-    no report moves. More would saturate it, and are joined by a salted shuffle, as is what it lets
-    through under `exact`. `patients` is read more than once.
+    The patients become a Bloom filter of bounded size, which is broadcast so that no report moves,
+    however large the cohort. Only `exact` shuffles, and only what the filter lets through.
     """
     ids = patients.select("ipp")
-    fits_filter = ids.count() <= MAX_FILTER_KEYS
-    if fits_filter:
-        reports = _bloom_filter(reports, ids)
-    return reports if fits_filter and not exact else Salting.measure(reports).join(reports, ids.distinct(), "left_semi")
+    passed = _bloom_filter(reports, ids)
+    return Salting.measure(passed).join(passed, ids.distinct(), "left_semi") if exact else passed
 
 
 def _bloom_filter(reports: DataFrame, ids: DataFrame) -> DataFrame:

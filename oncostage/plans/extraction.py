@@ -1,6 +1,6 @@
 """From raw reports to one stage per report and one result per patient.
 
-    scan -> text rules -> cohort join -> cascade -> checkpoint -> patient facts -> one aggregate
+    scan -> text rules -> cohort join -> cascade -> stored history -> patient facts -> one aggregate
 
 The text is searched once and dropped before the cohort join: every rule that needs it runs in the task
 that reads it, and whatever depends on the patient's organ is settled after the join.
@@ -21,7 +21,7 @@ from oncostage.functions.dates import wall_clock
 from oncostage.functions.text import null_text
 from oncostage.operators import corpus, evidence, finds, profiles, tnm
 from oncostage.operators.baselines import STRATEGIES
-from oncostage.operators.biomarkers import read_biomarkers, read_histology
+from oncostage.operators.biomarkers import HISTOLOGY_CONCEPTS, read_biomarkers, read_histology
 from oncostage.operators.cascade import apply_cascade
 from oncostage.operators.histories import is_lobular_evidence, per_patient, report_counts
 from oncostage.operators.reports import (
@@ -34,15 +34,16 @@ from oncostage.operators.reports import (
     of_known_patients,
     pdf_file,
 )
-from oncostage.operators.rows import keep_where, pack
+from oncostage.operators.rows import built_once, keep_where, pack
 from oncostage.operators.selection import REPORT_FIELDS, Selection
 from oncostage.operators.skew import Salting, prefilter
-from oncostage.session import checkpoint
+from oncostage.session import checkpoint, stored
 from oncostage.vocabulary import Vocabulary
 
 _COHORT_COLUMNS = ("ipp", "organ", "diagnosis_date", "day_offset")
 _STAGED_COLUMNS = (*_COHORT_COLUMNS, *HISTORY_ORDER, *REPORT_FIELDS, "match_count")
-_PROFILE_COLUMNS = ("ipp", "document_kind", *HISTORY_ORDER, "tier", *schemas.BIOMARKERS.names)
+_BIOMARKER_COLUMNS = (*schemas.BIOMARKERS.names, "offered_fields")
+_PROFILE_COLUMNS = ("ipp", "document_kind", *HISTORY_ORDER, "tier", *_BIOMARKER_COLUMNS)
 
 
 def utc_now() -> datetime:
@@ -69,15 +70,21 @@ class ExtractionOptions:
             raise InputError(f"strategy must be one of {', '.join(STRATEGIES)}, not {self.strategy!r}")
 
 
+@built_once
 def prepare_reports(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Identified reports with their kind, normalised text and concepts: the input of every text rule."""
     return corpus.tag_concepts(corpus.normalize_texts(classify_reports(reports, vocabulary)), vocabulary)
 
 
-def read_evidence(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the evidence of organ, treatment, nodes and metastasis to prepared reports."""
+@built_once
+def read_evidence(texts: DataFrame, vocabulary: Vocabulary, *, skip_excluded: bool = False) -> DataFrame:
+    """Add the evidence of organ, treatment, nodes and metastasis to prepared reports.
+
+    With `skip_excluded`, the texts that the cascade won't use are emptied once their organ is known.
+    """
+    texts = evidence.tag_organs(texts, vocabulary)
+    texts = corpus.empty_texts_where(texts, F.col("excluded")) if skip_excluded else texts
     for step in (
-        evidence.tag_organs,
         evidence.tag_treatments,
         evidence.tag_nodes,
         evidence.tag_metastasis,
@@ -87,6 +94,7 @@ def read_evidence(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts
 
 
+@built_once
 def read_finds(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add every find that the cascade can choose from. Needs `read_evidence`."""
     return (
@@ -109,11 +117,24 @@ def settle_evidence(reports: DataFrame) -> DataFrame:
     return evidence.settle_metastasis(evidence.settle_organ(reports))
 
 
+@built_once
+def settle_stage(reports: DataFrame) -> DataFrame:
+    """Run the cascade on reports that have their finds and their cohort columns, and give them their tier."""
+    return (
+        reports.transform(settle_evidence)
+        .transform(tnm.settle_best_tnm)
+        .transform(tnm.complete_best_tnm)
+        .transform(apply_cascade)
+        .transform(profiles.assign_tiers)
+    )
+
+
 def lobular_evidence(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The identified reports that let a patient through the lobular gate. Only pathology texts are searched."""
     pathology = keep_where(classify_reports(of_known_patients(reports), vocabulary), is_kind(PATHOLOGY))
-    texts = corpus.tag_concepts(corpus.readable_texts(pathology), vocabulary)
-    return keep_where(read_histology(texts, vocabulary), is_lobular_evidence())
+    histologies = vocabulary.restricted_to(*HISTOLOGY_CONCEPTS)
+    texts = corpus.tag_concepts(corpus.readable_texts(pathology), histologies)
+    return keep_where(read_histology(texts, histologies), is_lobular_evidence())
 
 
 def lobular_patients(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -129,8 +150,13 @@ class StagedReports:
     salting: Salting
 
     def histories(self) -> StagedReports:
-        """The reports of known patients, checkpointed so that selection can read them more than once."""
-        return StagedReports(checkpoint(of_known_patients(self.rows)), self.salting)
+        """The reports of known patients, stored so that selection can read them more than once."""
+        return StagedReports(stored(of_known_patients(self.rows), "histories"), self.salting)
+
+    def with_source_lists(self, patients: DataFrame) -> DataFrame:
+        """Fill `breast_anapath_sources` for `patients`, who have their `pathology_fields` and are read twice."""
+        sources = profiles.profile_sources(self.rows, patients, self.salting)
+        return profiles.with_source_lists(patients.drop("breast_anapath_sources", "pathology_fields"), sources)
 
     def choose(self, selection: Selection, also: Mapping[str, Column] | None = None) -> DataFrame:
         """Apply `selection`. One with facts reads the reports twice, so take their `histories` first."""
@@ -159,65 +185,87 @@ def stage_reports(
 
     texts, columns = prepare_reports(identified, vocabulary), list(_STAGED_COLUMNS)
     if biomarkers:
-        texts = pack(read_biomarkers(texts, vocabulary), "biomarkers", schemas.BIOMARKERS.names)
+        texts = pack(profiles.mark_offers(read_biomarkers(texts, vocabulary)), "biomarkers", _BIOMARKER_COLUMNS)
         columns += ["tier", "biomarkers.*"]
-    texts = read_finds(read_evidence(texts, vocabulary), vocabulary)
+    texts = read_finds(read_evidence(texts, vocabulary, skip_excluded=not details), vocabulary)
     if details:
         texts = texts.withColumns({"text_length": F.length("text"), "all_tnm_matches": F.col("tnm_candidates.raw")})
         columns += ["pdf_file", "visit", "text_length", "all_tnm_matches"]
-    staged = (
-        attach_cohort(texts, cohort_list, salting, members_only=members_only)
-        .transform(settle_evidence)
-        .transform(tnm.settle_best_tnm)
-        .transform(tnm.complete_best_tnm)
-        .transform(apply_cascade)
-        .transform(profiles.assign_tiers)
-    )
+    staged = settle_stage(attach_cohort(texts, cohort_list, salting, members_only=members_only))
     return StagedReports(staged.select(*columns), salting)
 
 
 def summarize_patients(
     histories: StagedReports, options: ExtractionOptions, also: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """One result per patient of `histories`, which must have biomarkers.
+    """One result per patient of `histories`, which must have biomarkers, with the list of sources still null.
 
-    The columns are `ipp`, those of `schemas.RESULT`, the chosen report's `date_key`, `passed_gate` and
-    the aggregates in `also`. Flags and keywords are those of the chosen report alone.
+    The columns are `ipp`, those of `schemas.RESULT`, the chosen report's `date_key`, `passed_gate`,
+    `pathology_fields` and the aggregates in `also`. Flags and keywords are those of the chosen report alone.
     """
-    aggregates = {
-        **{name: count.cast("int") for name, count in report_counts().items()},
-        **profiles.tiered_biomarkers(),
-        "passed_gate": F.bool_or(is_lobular_evidence()),
-        **(also or {}),
+    extras = {"passed_gate": F.bool_or(is_lobular_evidence()), **profiles.pathology_fields(), **(also or {})}
+    counts = {name: count.cast("int") for name, count in report_counts().items()}
+    chosen = histories.choose(STRATEGIES[options.strategy](), counts | profiles.tiered_biomarkers() | extras)
+    stamps = {
+        "source_pdf": pdf_file(),
+        "last_update": wall_clock(options.run_time),
+        "stage_confidence": F.lit("high"),
+        "breast_anapath_sources": null_text(),
     }
-    patients = profiles.reconcile_profiles(histories.choose(STRATEGIES[options.strategy](), aggregates))
-    if options.list_sources:
-        patients = profiles.with_source_lists(patients, profiles.profile_sources(histories.rows, histories.salting))
-    else:
-        patients = patients.withColumn("breast_anapath_sources", null_text())
-    stamps = {"source_pdf": pdf_file(), "last_update": wall_clock(options.run_time), "stage_confidence": F.lit("high")}
-    return patients.withColumns(stamps).select("ipp", *schemas.RESULT.names, "date_key", "passed_gate", *(also or {}))
+    patients = profiles.reconcile_profiles(chosen).withColumns(stamps)
+    return patients.select("ipp", *schemas.RESULT.names, "date_key", *extras)
 
 
-def stage_patients(
+@dataclass(frozen=True)
+class PatientResults:
+    """The stored `rows` of `summarize_patients`, all of bounded size, and the `histories` that they come from."""
+
+    rows: DataFrame
+    histories: StagedReports
+    options: ExtractionOptions
+
+    def complete(self) -> DataFrame:
+        """The rows with their lists of sources, if the options ask for them. Take this only to write it."""
+        return self.histories.with_source_lists(self.rows) if self.options.list_sources else self.rows
+
+
+def extract_results(
     reports: DataFrame,
     cohort_list: DataFrame,
     vocabulary: Vocabulary,
-    options: ExtractionOptions | None = None,
+    options: ExtractionOptions,
     *,
     members_only: bool = False,
-) -> DataFrame:
+) -> PatientResults:
     """One explained stage, report counts and a breast biomarker profile for each patient with reports.
 
     The lobular gate, if required, is a cheap first pass that spares the other patients the staging rules.
     """
-    options = options or ExtractionOptions()
     if options.require_lobular:
-        gated = lobular_patients(identify_reports(reports), vocabulary)
-        cohort_list = checkpoint(gated.join(cohort_list, "ipp", "inner" if members_only else "left"))
+        cohort_list = checkpoint(gate_cohort(reports, cohort_list, vocabulary, members_only=members_only))
         members_only = True
-    staged = stage_reports(reports, cohort_list, vocabulary, members_only=members_only, biomarkers=True)
-    return summarize_patients(staged.histories(), options)
+    histories = stage_reports(reports, cohort_list, vocabulary, members_only=members_only, biomarkers=True).histories()
+    return PatientResults(stored(summarize_patients(histories, options), "results"), histories, options)
+
+
+def gate_cohort(reports: DataFrame, cohort_list: DataFrame, vocabulary: Vocabulary, *, members_only: bool) -> DataFrame:
+    """The cohort list of the patients who pass the lobular gate. With `members_only`, no other's text is searched."""
+    identified = identify_reports(reports)
+    searched = prefilter(identified, cohort_list) if members_only else identified
+    return lobular_patients(searched, vocabulary).join(cohort_list, "ipp", "inner" if members_only else "left")
+
+
+def stage_patients(
+    reports: DataFrame,
+    cohort_list: DataFrame,
+    vocabulary: Vocabulary,
+    options: ExtractionOptions | None = None,
+    *,
+    members_only: bool = False,
+) -> DataFrame:
+    """The complete rows of `extract_results`."""
+    options = options or ExtractionOptions()
+    return extract_results(reports, cohort_list, vocabulary, options, members_only=members_only).complete()
 
 
 def biomarker_histories(reports: DataFrame, cohort_list: DataFrame, vocabulary: Vocabulary) -> StagedReports:
@@ -225,12 +273,12 @@ def biomarker_histories(reports: DataFrame, cohort_list: DataFrame, vocabulary:
     identified = of_known_patients(identify_reports(reports))
     salting = Salting.measure(identified)
     texts = read_biomarkers(evidence.tag_organs(prepare_reports(identified, vocabulary), vocabulary), vocabulary)
-    tiered = profiles.assign_tiers(attach_cohort(texts, cohort_list, salting))
+    tiered = profiles.assign_tiers(attach_cohort(profiles.mark_offers(texts), cohort_list, salting))
     return StagedReports(tiered.select(*_PROFILE_COLUMNS), salting).histories()
 
 
 def profile_patients(reports: DataFrame, cohort_list: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each patient's biomarker profile at diagnosis, with the list of its sources."""
     histories = biomarker_histories(reports, cohort_list, vocabulary)
-    merged = profiles.reconcile_profiles(per_patient(histories.rows, profiles.tiered_biomarkers()))
-    return profiles.with_source_lists(merged, profiles.profile_sources(histories.rows, histories.salting))
+    merged = per_patient(histories.rows, profiles.tiered_biomarkers() | profiles.pathology_fields())
+    return histories.with_source_lists(profiles.reconcile_profiles(merged))

@@ -15,7 +15,7 @@ from oncostage.functions.text import trim, trim_to_null
 from oncostage.operators.cohorts import as_cohort_list, invasive_breast, select_cohort
 from oncostage.operators.counts import count_cases, lobular_cases, zero_counts
 from oncostage.operators.results import names_a_patient
-from oncostage.plans.extraction import ExtractionOptions, stage_patients
+from oncostage.plans.extraction import ExtractionOptions, extract_results
 from oncostage.session import checkpoint
 from oncostage.sources.published import Table
 from oncostage.sources.results_csv import read_results_csv, write_results_csv
@@ -48,7 +48,7 @@ def publish_counts(cases: DataFrame, target: Table, period: CountPeriod) -> Data
 
 
 def _skip(target: Table, period: CountPeriod, why: str) -> DataFrame:
-    log.warning("%s is left as it is: %s", target.root, why)
+    log.warning("%s is left as it is: %s", target, why)
     return zero_counts(target.spark, period.years)
 
 
@@ -69,9 +69,9 @@ def refresh_counts(
         return _skip(target, period, "there are no reports")
     cohort = checkpoint(period.cohort(diagnoses))
     gated = replace(options or ExtractionOptions(), require_lobular=True)
-    results = checkpoint(stage_patients(reports, as_cohort_list(cohort), vocabulary, gated, members_only=True))
-    write_results_csv(results, results_csv)
-    return publish_counts(lobular_cases(results, count_label("stage"), cohort), target, period)
+    results = extract_results(reports, as_cohort_list(cohort), vocabulary, gated, members_only=True)
+    write_results_csv(results.complete(), results_csv)
+    return publish_counts(lobular_cases(results.rows, count_label("stage"), cohort), target, period)
 
 
 def load_counts(
@@ -88,7 +88,11 @@ def load_counts(
     return publish_counts(cases, target, period)
 
 
+def stored_cases(patients: DataFrame, diagnoses: DataFrame, period: CountPeriod) -> DataFrame:
+    """The cases in the patient table. Stages are taken as stored, so an unusual one counts in ALL only."""
+    return lobular_cases(patients, F.coalesce(trim_to_null("stage"), F.lit(UNKNOWN)), period.cohort(diagnoses))
+
+
 def recount(patients: DataFrame, diagnoses: DataFrame, target: Table, period: CountPeriod = CountPeriod()) -> DataFrame:
-    """Count from the patient table. Stages are taken as stored, so an unusual one counts in ALL only."""
-    label = F.coalesce(trim_to_null("stage"), F.lit(UNKNOWN))
-    return publish_counts(lobular_cases(patients, label, period.cohort(diagnoses)), target, period)
+    """Count from the patient table, without reading a report."""
+    return publish_counts(stored_cases(patients, diagnoses, period), target, period)

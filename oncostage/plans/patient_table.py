@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from oncostage import schemas
+from oncostage.functions.dates import DateBound
 from oncostage.operators import results
 from oncostage.operators.cohorts import CohortDefinition, any_breast, as_cohort_list, select_cohort
 from oncostage.operators.reports import identify_reports
-from oncostage.plans.extraction import ExtractionOptions, stage_patients, utc_now
+from oncostage.operators.review import list_dissent
+from oncostage.plans.extraction import ExtractionOptions, PatientResults, extract_results, utc_now
+from oncostage.plans.lobular_counts import CountPeriod, recount
 from oncostage.session import checkpoint
 from oncostage.sources.patient_table import read_checked, upsert_patients
 from oncostage.sources.published import Table
@@ -37,7 +40,7 @@ class PatientRefresh:
     def run(self, target: Table, results_csv: str | None = None) -> DataFrame:
         """Refresh every patient, publish their results as CSV if asked, and return the table as read back."""
         read_checked(target)
-        upsert_patients(target, self._recompute(checkpoint(self._cohort()), results_csv))
+        self._refresh(checkpoint(self._cohort()), target, results_csv)
         return target.read()
 
     def run_incremental(self, target: Table, results_csv: str | None = None) -> DataFrame:
@@ -46,27 +49,32 @@ class PatientRefresh:
         Returns their rows as read back, each with its `due_reason`.
         """
         due = checkpoint(results.due_patients(self._cohort(), identify_reports(self.reports), read_checked(target)))
-        upsert_patients(target, self._recompute(due, results_csv), keep_files=True)
+        self._refresh(due, target, results_csv, keep_files=True)
         return due.select("ipp", "due_reason").join(target.read(), "ipp")
 
     def preview(self, stored: DataFrame) -> DataFrame:
         """What `run` would change in the `REVIEWED_FIELDS` of `stored`. Nothing is published."""
-        cohort = checkpoint(self._cohort())
-        extracted = self._extract(cohort, replace(self.options, list_sources=False))
+        extracted = self._extract(checkpoint(self._cohort())).rows
         return results.list_changes(results.conform_extracted(extracted), stored, REVIEWED_FIELDS)
 
+    def worklist(self) -> DataFrame:
+        """The `REVIEWED_FIELDS` that `run` would store although a report near diagnosis says otherwise."""
+        extracted = self._extract(checkpoint(self._cohort()))
+        return list_dissent(extracted.histories.rows, extracted.rows, REVIEWED_FIELDS, extracted.histories.salting)
+
     def _cohort(self) -> DataFrame:
         return select_cohort(self.diagnoses, self.definition).select(*schemas.PATIENT_DIAGNOSIS.names)
 
-    def _extract(self, cohort: DataFrame, options: ExtractionOptions) -> DataFrame:
-        return stage_patients(self.reports, as_cohort_list(cohort), self.vocabulary, options, members_only=True)
+    def _extract(self, cohort: DataFrame) -> PatientResults:
+        return extract_results(self.reports, as_cohort_list(cohort), self.vocabulary, self.options, members_only=True)
 
-    def _recompute(self, cohort: DataFrame, results_csv: str | None) -> DataFrame:
-        extracted = self._extract(cohort, self.options)
+    def _refresh(self, cohort: DataFrame, target: Table, results_csv: str | None, *, keep_files: bool = False) -> None:
+        extracted = self._extract(cohort)
+        complete = extracted.complete()
         if results_csv:
-            extracted = checkpoint(extracted)
-            write_results_csv(extracted, results_csv)
-        return results.as_patient_rows(results.conform_extracted(extracted), cohort, self.options.run_time)
+            write_results_csv(complete, results_csv)
+        updates = results.as_patient_rows(results.conform_extracted(complete), cohort, self.options.run_time)
+        upsert_patients(target, updates, keep_files=keep_files, keys=extracted.rows)
 
 
 def load_patients(
@@ -81,3 +89,16 @@ def load_patients(
     cohort = select_cohort(diagnoses, definition)
     upsert_patients(target, results.as_patient_rows(latest, cohort, run_time or utc_now()))
     return target.read()
+
+
+def publish_results(
+    results_csv: str,
+    diagnoses: DataFrame,
+    patients: Table,
+    counts: Table,
+    as_of: DateBound = "today",
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Load a results CSV into `patients`, rebuild `counts` from that whole table, and return them as read back."""
+    loaded = load_patients(results_csv, diagnoses, patients, any_breast(end=as_of), run_time)
+    return recount(loaded, diagnoses, counts, CountPeriod(as_of=as_of))

@@ -62,7 +62,7 @@ class CohortStudy:
 
     def results(self, also: Mapping[str, Column]) -> DataFrame:
         """The full result of each cohort patient with reports, and the aggregates in `also`."""
-        return summarize_patients(self._histories(biomarkers=True), ExtractionOptions(list_sources=False), also)
+        return summarize_patients(self._histories(biomarkers=True), ExtractionOptions(), also)
 
     def funnel(self) -> DataFrame:
         """Per year, how many patients remain after each step from the registry to a staged lobular case."""

@@ -71,7 +71,8 @@ def biomarker_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources of each patient's biomarker profile, as one row per report."""
     data = Inputs(spark, data_dir)
     reports = biomarker_histories(data.reports, data.cohort_list, data.vocabulary)
-    return profiles.profile_sources(reports.rows, reports.salting)
+    patients = histories.per_patient(reports.rows, profiles.pathology_fields())
+    return profiles.profile_sources(reports.rows, patients, reports.salting)
 
 
 def lobular_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,8 @@ def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stages and biomarkers that a refresh would insert, fill, change or erase."""
     data = Inputs(spark, data_dir)
     return _refresh(data).preview(data.stored_patients)
+
+
+def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breast patients whose stage, histology or receptor status a report near diagnosis contradicts."""
+    return _refresh(Inputs(spark, data_dir)).worklist()

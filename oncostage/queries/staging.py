@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncostage.operators import evidence, finds, tnm
-from oncostage.operators.reports import HISTORY_ORDER, identify_reports, sequence_reports
+from oncostage.operators.reports import sequence_reports
 from oncostage.operators.results import join_keywords
 from oncostage.operators.rows import unnest
 from oncostage.operators.summaries import staging_yield
 from oncostage.queries.inputs import Inputs
+from oncostage.session import stored
 
 _STAGED = ("t", "n", "m", "stage")
 
@@ -109,10 +110,8 @@ def assembled_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One explained stage for every report, excluded and unreadable ones included."""
-    data = Inputs(spark, data_dir)
-    positions = sequence_reports(identify_reports(data.archive).select("ipp", *HISTORY_ORDER))
-    staged = join_keywords(data.staged().rows).join(positions.select("metadata_file", "doc_seq"), "metadata_file")
-    return staged.select(
+    staged = stored(join_keywords(Inputs(spark, data_dir).staged().rows), "staged")
+    return sequence_reports(staged).select(
         "metadata_file",
         "ipp",
         "date_key",

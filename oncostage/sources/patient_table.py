@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from oncostage.errors import TargetError
 from oncostage.schemas import PATIENT_TABLE
-from oncostage.sources.published import Table
+from oncostage.sources.published import Table, with_stored_columns
 
 
 def read_checked(table: Table) -> DataFrame:
@@ -20,17 +20,17 @@ def read_checked(table: Table) -> DataFrame:
         if found.get(name) != kind
     ]
     if problems:
-        raise TargetError(f"{table.root} is not a patient table: {'; '.join(problems)}")
+        raise TargetError(f"{table} is not a patient table: {'; '.join(problems)}")
     return stored
 
 
-def upsert_patients(table: Table, updates: DataFrame, *, keep_files: bool = False) -> bool:
+def upsert_patients(
+    table: Table, updates: DataFrame, *, keep_files: bool = False, keys: DataFrame | None = None
+) -> bool:
     """Insert new patients and overwrite the 46 columns of known ones, nulls included.
 
     Other columns and other patients stay as they are. Without updates, write nothing and return False.
-    `keep_files` suits a few updates, as in `Table.merge`; a whole cohort touches every file anyway.
+    The options are those of `Table.merge`; `keep_files` suits a few updates, as a cohort touches every file.
     """
-    stored = read_checked(table)
-    if kept_by_hand := [name for name in stored.columns if name not in PATIENT_TABLE.names]:
-        updates = updates.join(stored.select("ipp", *kept_by_hand), "ipp", "left")
-    return table.merge(updates, "ipp", keep_files=keep_files)
+    complete = with_stored_columns(updates, read_checked(table), "ipp")
+    return table.merge(complete, "ipp", keep_files=keep_files, keys=keys)

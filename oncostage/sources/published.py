@@ -8,8 +8,9 @@ Nothing is ever overwritten or deleted. A target takes one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import dropwhile, takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,12 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 64
 
-MAX_LENDING_VERSIONS = 100
+MAX_PENDING_CHANGES = 50
 
 _VERSION_DIGITS = 6
 _PUBLISHED_MARK = "_PUBLISHED"
 _KEPT_FILES = "_KEPT_FILES"
+_CHANGED_BY = "_CHANGED_BY"
 
 
 class Output:
@@ -40,15 +42,22 @@ class Output:
         self.spark = spark
         self.root = SharedPath(spark, path)
 
+    def __str__(self) -> str:
+        return str(self.root)
+
     def versions(self) -> list[str]:
         """The names of all version folders, published or not, oldest first."""
         names = self.root.names("v" + "[0-9]" * _VERSION_DIGITS + "*")
         return sorted((name for name in names if name[1:].isdigit()), key=lambda name: int(name[1:]))
 
+    def published(self) -> Iterator[SharedPath]:
+        """The folders of the published versions, newest first."""
+        folders = (self.root / name for name in reversed(self.versions()))
+        return (folder for folder in folders if (folder / _PUBLISHED_MARK).exists())
+
     def current(self) -> SharedPath | None:
         """The folder of the newest published version, if there is one."""
-        folders = (self.root / name for name in reversed(self.versions()))
-        return next((folder for folder in folders if (folder / _PUBLISHED_MARK).exists()), None)
+        return next(self.published(), None)
 
     def as_input(self) -> SharedPath | None:
         """Like `current`, for a path that may as well hold plain files. Unfinished runs alone are refused."""
@@ -83,8 +92,8 @@ class Table(Output):
         self._seed = seed
 
     def locations(self) -> list[str]:
-        """The folders and files that make up the table now; none if it doesn't exist."""
-        if folder := self.current():
+        """The folders and files that make up the table, before any `pending_changes`; none if it doesn't exist."""
+        if folder := next(dropwhile(_holds_changes, self.published()), None):
             kept = folder / _KEPT_FILES
             return [str(folder), *(kept.read_text().splitlines() if kept.exists() else ())]
         if self.root.names("*.parquet"):
@@ -93,15 +102,30 @@ class Table(Output):
             raise TargetError(f"{self.root} is a partitioned folder; choose another target, with it as the seed")
         return [self._seed] if self._seed else []
 
+    def pending_changes(self) -> list[SharedPath]:
+        """The versions of `append_changes` that no later version has absorbed, newest first."""
+        return list(takewhile(_holds_changes, self.published()))
+
     def exists(self) -> bool:
         """Whether there is anything to read."""
         return bool(self.locations())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later versions don't affect the result."""
-        if locations := self.locations():
-            return self.spark.read.parquet(*locations)
-        raise TargetError(f"there is no table at {self.root}")
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now. Later versions don't affect the result.
+
+        `only` may drop rows before changes are resolved, and must treat all rows of a key alike.
+        """
+        if not (locations := self.locations()):
+            raise TargetError(f"there is no table at {self.root}")
+        stored = only(self.spark.read.parquet(*locations))
+        if not (folders := self.pending_changes()):
+            return stored
+        key, changes = (folders[0] / _CHANGED_BY).read_text(), self.spark.read.parquet(*map(str, folders))
+        version = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)/[^/]+\z", 1).cast("long")
+        newest = F.max_by(F.struct(*changes.columns), "_version").alias("row")
+        latest = only(changes.withColumn("_version", version)).groupBy(key).agg(newest).select("row.*")
+        unchanged = stored.join(latest, key, "left_anti")
+        return unchanged.unionByName(with_stored_columns(latest, stored, key)).select(*stored.columns)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table, unless there is a table already."""
@@ -113,23 +137,25 @@ class Table(Output):
         with self.new_version() as folder:
             rows.write.parquet(str(folder))
 
-    def merge(self, rows: DataFrame, key: str, *, keep_files: bool = True) -> bool:
+    def merge(self, rows: DataFrame, key: str, *, keep_files: bool = True, keys: DataFrame | None = None) -> bool:
         """Insert `rows`, replacing those with the same `key`. Without rows, write nothing and return False.
 
         `key` must be unique and never null. With `keep_files`, only the files that hold a replaced key
         are rewritten, and the new version lists the others as kept. Without, it is self-contained.
+        `rows` is checkpointed unless its `keys` are given, in a frame that is cheap to read again.
         """
-        rows = checkpoint(rows)
-        key_bytes = rows.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ROW)).first()[0]
+        if keys is None:
+            keys = rows = checkpoint(rows)
+        key_bytes = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ROW)).first()[0]
         if key_bytes is None:
-            log.info("nothing to merge into %s", self.root)
+            log.info("nothing to merge into %s", self)
             return False
         if not self.exists():
             self.replace(rows)
             return True
-        keys = F.broadcast(rows.select(key)) if key_bytes <= MAX_BROADCAST_BYTES else rows.select(key)
+        keys = F.broadcast(keys.select(key)) if key_bytes <= MAX_BROADCAST_BYTES else keys.select(key)
+        stored, keep_files = self.read(), keep_files and not self.pending_changes()
         with self.new_version() as folder:
-            stored = self.read()
             rewritten, kept = _split_by_file(stored, keys, key) if keep_files else (stored, [])
             merged = rewritten.join(keys, key, "left_anti").unionByName(rows, allowMissingColumns=True)
             merged.select(*stored.columns).write.parquet(str(folder))
@@ -137,26 +163,43 @@ class Table(Output):
                 (folder / _KEPT_FILES).create("\n".join(kept))
         return True
 
+    def append_changes(self, rows: DataFrame, key: str) -> None:
+        """Insert or overwrite `rows` by `key` at the cost of those rows alone; columns that they lack stay as stored.
+
+        They are published as they are, and `read` takes each key's latest. After `MAX_PENDING_CHANGES`
+        such versions the table is compacted.
+        """
+        self.create_if_absent(rows.schema)
+        with self.new_version() as folder:
+            rows.write.parquet(str(folder))
+            (folder / _CHANGED_BY).create(key)
+        if len(self.pending_changes()) > MAX_PENDING_CHANGES:
+            self.compact()
+
     def compact(self) -> None:
         """Rewrite the table as one self-contained version, which leaves all earlier ones unused."""
         self.replace(self.read())
 
-    def compact_if_scattered(self) -> None:
-        """Compact a table whose files come from many versions, as a stream's small batches leave it."""
-        if len(self._lending_folders()) > MAX_LENDING_VERSIONS:
-            self.compact()
-
     def unused_versions(self) -> list[str]:
         """The folders of earlier versions that the current one takes no file from, and that can be removed."""
         current = self.current()
         if current is None:
             return []
         folders = [str(self.root / name) for name in self.versions()]
-        used = {str(SharedPath(self.spark, folder)) for folder in self._lending_folders()}
+        locations = [*self.locations(), *map(str, self.pending_changes())]
+        parents = {location.rpartition("/")[0] or "." for location in locations}
+        used = {*locations, *(str(SharedPath(self.spark, parent)) for parent in parents)}
         return [folder for folder in folders[: folders.index(str(current))] if folder not in used]
 
-    def _lending_folders(self) -> set[str]:
-        return {file.rpartition("/")[0] for file in self.locations()[1:]}
+
+def with_stored_columns(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """`rows` with the columns that only `stored` has, taken from its row of the same `key`."""
+    others = [name for name in stored.columns if name not in rows.columns]
+    return rows.join(stored.select(key, *others), key, "left") if others else rows
+
+
+def _holds_changes(folder: SharedPath) -> bool:
+    return (folder / _CHANGED_BY).exists()
 
 
 def _split_by_file(stored: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, list[str]]:

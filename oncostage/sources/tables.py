@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oncostage import schemas
+from oncostage.sources.catalog import CatalogTable
 from oncostage.sources.published import Table
 from oncostage.vocabulary import Vocabulary
 
@@ -24,7 +25,17 @@ def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFram
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
         return table.select(*(table[field.name].cast(field.dataType) for field in schema))
     published = Table(spark, source)
-    return spark.read.schema(schema).parquet(*(published.locations() if published.as_input() else [source]))
+    return published.read().to(schema) if published.as_input() else spark.read.schema(schema).parquet(source)
+
+
+def open_target(spark: SparkSession, target: str, seed: str | None = None) -> Table:
+    """The table to publish to: a folder, or a catalog table (`table:<name>`). An absent one starts as `seed`."""
+    if not target.startswith(CATALOG_PREFIX):
+        return Table(spark, target, seed)
+    table = CatalogTable(spark, target.removeprefix(CATALOG_PREFIX))
+    if seed and not table.exists():
+        table.replace(spark.read.parquet(seed))
+    return table
 
 
 def read_diagnoses(spark: SparkSession, source: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 None has a watermark: a registry entry or a report can come years late and must still count. Their
 state therefore grows with the number of patients or files, and `build_session` keeps it in RocksDB.
-Every sink is either exactly-once or keyed, so a replayed batch changes nothing. Static inputs, such as
-the cohort that reports are matched with, are read once, when the stream starts.
+A batch writes only the rows that it changes, exactly once or by key, so a replayed batch changes nothing.
+Static inputs, such as the cohort that reports are matched with, are read once, when the stream starts.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from oncostage.operators.summaries import daily_intake
 from oncostage.plans.extraction import ExtractionOptions, StagedReports, stage_reports, summarize_patients, utc_now
 from oncostage.plans.lobular_counts import CountPeriod, publish_counts
 from oncostage.session import checkpoint
-from oncostage.sources.patient_table import read_checked, upsert_patients
+from oncostage.sources.patient_table import read_checked
 from oncostage.sources.published import Table
 from oncostage.streaming.runs import StreamRun
 from oncostage.vocabulary import Vocabulary
@@ -71,10 +71,9 @@ def maintain_patient_table(
     cohort = checkpoint(select_cohort(diagnoses, definition))
 
     def upsert(latest: DataFrame) -> None:
-        updates = results.as_patient_rows(checkpoint(latest), cohort, run_time or utc_now())
-        upsert_patients(target, updates, keep_files=True)
+        target.append_changes(results.as_patient_rows(checkpoint(latest), cohort, run_time or utc_now()), "ipp")
 
-    return run.each_batch(results.keep_last_line(results.conform_result_rows(result_rows)), "update", upsert, target)
+    return run.each_batch(results.keep_last_line(results.conform_result_rows(result_rows)), "update", upsert)
 
 
 def maintain_lobular_counts(
@@ -98,13 +97,11 @@ def maintain_lobular_counts(
 
     def recount(batch: DataFrame) -> None:
         batch = checkpoint(batch)
-        history = prefilter(seen.read(), batch) if seen.merge(batch, "metadata_file") else batch
-        salting = Salting.measure(history)
-        affected = StagedReports(salting.join(history, batch.select("ipp").distinct(), "left_semi"), salting)
-        changed = summarize_patients(affected.histories(), ExtractionOptions(list_sources=False))
-        changed = changed.select("ipp", "passed_gate", "histology_type", "stage")
-        outcomes.merge(changed, "ipp")
-        gated = (outcomes.read() if outcomes.exists() else changed).where("passed_gate")
+        seen.append_changes(batch, "metadata_file")
+        history = checkpoint(seen.read(only=lambda rows: prefilter(rows, batch)))
+        changed = summarize_patients(StagedReports(history, Salting.measure(history)), ExtractionOptions())
+        outcomes.append_changes(changed.select("ipp", "passed_gate", "histology_type", "stage"), "ipp")
+        gated = outcomes.read().where("passed_gate")
         publish_counts(lobular_cases(gated, count_label("stage"), cohort), target, period)
 
-    return run.each_batch(staged, "append", recount, seen, outcomes)
+    return run.each_batch(staged, "append", recount)

@@ -34,22 +34,11 @@ class StreamRun:
         location = f"{self.progress_folder}/checkpoint"
         return stream.writeStream.outputMode(output_mode).option("checkpointLocation", location).trigger(**trigger)
 
-    def each_batch(
-        self, stream: DataFrame, output_mode: str, apply: Callable[[DataFrame], object], *merged_into: Table
-    ) -> StreamingQuery:
-        """Start `stream` into `apply`, which must give the same outcome if a batch is replayed.
-
-        The tables that it merges into are compacted from time to time, so that small files don't pile up.
-        """
-
-        def run_batch(batch: DataFrame, _batch_id: int) -> None:
-            apply(batch)
-            for table in merged_into:
-                table.compact_if_scattered()
-
-        return self.writer(stream, output_mode).foreachBatch(run_batch).start()
+    def each_batch(self, stream: DataFrame, output_mode: str, apply: Callable[[DataFrame], object]) -> StreamingQuery:
+        """Start `stream` into `apply`, which must give the same outcome if a batch is replayed."""
+        return self.writer(stream, output_mode).foreachBatch(lambda batch, _: apply(batch)).start()
 
     def merge_into(self, aggregate: DataFrame, target: Table, key: str) -> StreamingQuery:
-        """Start merging the changed rows of a streaming `aggregate`, grouped by `key`, into `target`."""
+        """Start appending the changed rows of a streaming `aggregate`, grouped by `key`, to `target`."""
         target.create_if_absent(aggregate.schema)
-        return self.each_batch(aggregate, "update", lambda rows: target.merge(rows, key), target)
+        return self.each_batch(aggregate, "update", lambda rows: target.append_changes(rows, key))

@@ -41,6 +41,12 @@ class Vocabulary:
             self._terms.setdefault(concept, set()).add(Term(text, edges))
         self._scanned = {term for terms in self._terms.values() for term in terms if _starts_a_word(term)}
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Vocabulary) and self._terms == other._terms
+
+    def __hash__(self) -> int:
+        return hash(frozenset(self._terms))
+
     @classmethod
     def from_table(cls, terms: DataFrame) -> Vocabulary:
         """Load a table of `concept`, `term` and `edges`, refusing one beyond `MAX_TERMS` rows."""
@@ -54,6 +60,10 @@ class Vocabulary:
         """The names of all concepts."""
         return sorted(self._terms)
 
+    def restricted_to(self, *concepts: str) -> Vocabulary:
+        """The vocabulary of `concepts` alone, which is quicker to scan for."""
+        return Vocabulary((concept, term.text, term.edges) for concept in concepts for term in self._terms_of(concept))
+
     def pattern(self, *concepts: str) -> str:
         """A pattern, without capturing groups, for a mention of one of `concepts`."""
         return longest_term(term for concept in concepts for term in self._terms_of(concept))

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from oncostage.queries import evidence, landing, reports, staging
+from oncostage import session
+from oncostage.plans import extraction
+from oncostage.queries import evidence, landing, publishing, reports, staging
 from oncostage.queries.inputs import Inputs
+from oncostage.sources.published import Table
 
 
 @pytest.fixture
@@ -58,3 +61,39 @@ def test_metadata_queries_do_not_read_the_text(spark, small_dir, plan_of, query)
 def test_each_sidecar_is_checked_once(spark, small_dir, plan_of):
     once = plan_of(landing.decode_sidecars(spark, small_dir)).count('"seal"')
     assert plan_of(landing.landed_reports(spark, small_dir)).count('"seal"') == once == 1
+
+
+def test_gate_searches_only_the_cohort_and_only_for_histology(spark, small_dir, plan_of):
+    data = Inputs(spark, small_dir)
+    plan = plan_of(extraction.gate_cohort(data.reports, data.cohort_list, data.vocabulary, members_only=True))
+    steps = plan[plan.index("(1) Scan") :]
+    assert steps.index("Join type: LeftSemi") < steps.index("[^a-z](?<!")
+    assert "lobular" in steps and "melanoma" not in steps
+
+
+def test_cohort_that_saturates_its_filter_still_moves_no_text(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("oncostage.operators.skew.FILTER_WORDS", 1)
+    data = Inputs(spark, small_dir)
+    staged = extraction.stage_reports(data.reports, data.cohort_list, data.vocabulary, members_only=True).rows
+    assert not {"text", "folded"} & shuffled_columns(plan_of(staged))
+    assert staged.join(data.cohort_list, "ipp", "left_anti").isEmpty()
+
+
+@pytest.mark.parametrize("job", [publishing.lobular_counts_refresh, publishing.patient_stage_refresh])
+def test_source_lists_cross_no_intermediate_result_and_feed_no_count(spark, small_dir, plan_of, monkeypatch, job):
+    plans = []
+
+    def record(owner, name, place):
+        def recording(*arguments):
+            plans.append(plan_of(arguments[place]))
+            return original(*arguments)
+
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, recording)
+
+    record(session, "spill", 0)
+    record(type(spark.range(0)), "checkpoint", 0)
+    record(Table, "replace", 1)
+    job(spark, small_dir)
+    assert plans and not any("collect_list" in plan for plan in plans)
+    assert sum(len(re.findall("Location: .*/histories-", plan)) for plan in plans) == 2

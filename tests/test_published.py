@@ -87,6 +87,21 @@ def test_merge_rewrites_only_the_files_with_a_replaced_key(spark, table):
     assert len(table.unused_versions()) == 3
 
 
+def test_appended_changes_are_resolved_by_every_reader_until_a_merge_absorbs_them(spark, table):
+    table.replace(numbers(spark, range(3), "old").withColumn("note", F.lit("by hand")))
+    for keys, value in ((range(1, 4), "first"), (range(0), "none"), (range(2, 3), "second"), (range(2, 3), "second")):
+        table.append_changes(numbers(spark, keys, value), "id")
+    expected = [(0, "old", "by hand"), (1, "first", "by hand"), (2, "second", "by hand"), (3, "first", None)]
+    assert sorted(table.read().collect()) == expected
+    assert sorted(read_table(spark, str(table), table.read().schema).collect()) == expected
+    assert table.read(only=lambda rows: rows.where("id = 2")).collect() == [expected[2]]
+    assert table.unused_versions() == []
+
+    table.merge(numbers(spark, range(1), "merged"), "id")
+    assert sorted(table.read().collect()) == [(0, "merged", None), *expected[1:]]
+    assert (table.pending_changes(), len(table.unused_versions())) == ([], 5)
+
+
 def test_merge_of_too_many_keys_to_broadcast(spark, table, monkeypatch):
     monkeypatch.setattr("oncostage.sources.published.MAX_BROADCAST_BYTES", 0)
     table.merge(numbers(spark, range(2), "old"), "id")

@@ -84,7 +84,8 @@ def histories(spark, reports):
         for report in reports
     ]
     salted = Salting(salts={str(number): 3 for number in range(500)})
-    return StagedReports(profiles.assign_tiers(frame(spark, rows, STAGED_SCHEMA)), salted).histories()
+    tiered = profiles.assign_tiers(profiles.mark_offers(frame(spark, rows, STAGED_SCHEMA)))
+    return StagedReports(tiered, salted).histories()
 
 
 @pytest.mark.parametrize(
@@ -104,6 +105,6 @@ def test_rules_choose_the_same_report_as_sorting_the_history(histories, patients
 
 
 def test_whole_results_with_their_profiles_and_sources(histories, patients):
-    results = summarize_patients(histories, ExtractionOptions(run_time=RUN_TIME))
+    results = histories.with_source_lists(summarize_patients(histories, ExtractionOptions(run_time=RUN_TIME)))
     expected = [patient.result() | {"passed_gate": bool(patient.evidence)} for patient in patients.values()]
     assert_rows(results, expected, ignore=("tnm_raw", "reason", "treatment_keywords"))

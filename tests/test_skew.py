@@ -45,9 +45,7 @@ def test_salted_join_balances_its_tasks(reports, patients, settings):
     assert max(Counter(joined).values()) < ROWS / 6
 
 
-@pytest.mark.parametrize("filter_keys", [1_000_000, 10])
-def test_prefilter_keeps_every_wanted_report(reports, patients, monkeypatch, filter_keys):
-    monkeypatch.setattr("oncostage.operators.skew.MAX_FILTER_KEYS", filter_keys)
+def test_prefilter_keeps_every_wanted_report(reports, patients):
     assert_rows(prefilter(reports, patients), reports.join(patients, "ipp", "left_semi").collect())
 
 
