@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oncostage import schemas
 from oncostage.cli.options import Invocation
+from oncostage.errors import TargetError
 from oncostage.learning import lobular_patients, report_kinds
 from oncostage.learning.models import load_model
 from oncostage.operators.cohorts import CohortDefinition, invasive_breast, select_cohort
@@ -17,6 +18,7 @@ from oncostage.operators.reports import identify_reports
 from oncostage.plans import cohorts, extraction, landing, lobular_counts, patient_table
 from oncostage.queries.catalogue import QUERIES
 from oncostage.sources.published import Table
+from oncostage.sources.tables import open_target
 from oncostage.streaming import jobs as streams
 
 NOTHING_MATCHED = 3
@@ -85,6 +87,19 @@ def preview_refresh(call: Invocation) -> None:
     call.target().replace(_patient_refresh(call).preview(call.stored_patients()))
 
 
+@_command("diagnoses reports terms target", "start end strategy")
+def review_worklist(call: Invocation) -> None:
+    """Publish the stages and biomarkers that a patient's own reports contradict, each with a report to open."""
+    call.target().replace(_patient_refresh(call).worklist())
+
+
+@_command("results diagnoses target counts", "seed create as-of run-time")
+def publish_results(call: Invocation) -> None:
+    """Upsert a results CSV into the patient table, then rebuild the yearly counts from that table."""
+    targets = call.target(), open_target(call.spark, call.options.counts)
+    patient_table.publish_results(call.options.results, call.diagnoses(), *targets, **call.given("as_of", "run_time"))
+
+
 @_command("results diagnoses target", "seed create start end run-time")
 def load_patients(call: Invocation) -> None:
     """Upsert the rows of a results CSV into the patient table."""
@@ -92,20 +107,28 @@ def load_patients(call: Invocation) -> None:
     patient_table.load_patients(*inputs, call.target(), call.breast_cohort(), call.options.run_time)
 
 
-@_command("landing terms target", "cohort strategy require-lobular run-time list-sources")
+@_command("landing terms target", "manifest cohort strategy require-lobular run-time list-sources")
 def extract(call: Invocation) -> None:
     """Turn a folder of sidecars and PDFs into the CSV of patient results."""
     target = call.options.target
     landing.extract_to_csv(call.landing(), call.vocabulary(), target, call.cohort_records(), call.extraction())
 
 
-@_command("landing target quarantine", "seed")
+@_command("landing target quarantine", "manifest seed")
 def ingest(call: Invocation) -> None:
     """Merge newly landed and re-delivered files into the report archive."""
     landing.ingest(call.landing(), call.target(), Table(call.spark, call.options.quarantine))
 
 
-@_command("landing terms target", "cohort ipp date-basis earliest drop-paperwork replace")
+@_command("landing target", "manifest seed")
+def recover_reports(call: Invocation) -> None:
+    """Repair archived reports without a usable text from the PDFs now landed, and print how many were."""
+    outcomes = landing.recover_unread(call.landing(), call.target()).groupBy("outcome").count()
+    for outcome, count in sorted(outcomes.collect()):
+        print(f"{outcome}: {count}")
+
+
+@_command("landing terms target", "manifest cohort ipp date-basis earliest drop-paperwork replace")
 def export_files(call: Invocation) -> int | None:
     """Copy some patients' sidecars and PDFs to a working folder, and print what was kept and why not."""
     filters = ExportFilters(**call.given("date_basis", "earliest", "drop_paperwork"))
@@ -223,7 +246,10 @@ def list_unused(call: Invocation) -> None:
 @_command("target")
 def locate(call: Invocation) -> int | None:
     """Print the folders and files that make up the current version of a published output."""
-    locations = call.target().locations()
+    table = call.target()
+    if table.pending_changes():
+        raise TargetError(f"{table} has changes from a stream that its files alone don't show; compact it first")
+    locations = table.locations()
     print(*locations, sep="\n")
     return None if locations else NOTHING_MATCHED
 

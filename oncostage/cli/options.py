@@ -32,6 +32,7 @@ OPTIONS = {
     "terms": {"help": "the clinical vocabulary: a Parquet path or table:<name>"},
     "patients": {"help": "the patient table to read: a Parquet path or table:<name>"},
     "landing": {"help": "a folder of sidecars and PDFs, or one with sidecar_files.parquet and pdf_files.parquet"},
+    "manifest": {"help": "file_path and modified_at of the landed files, to use in place of listing the folder"},
     "cohort": {"help": "a cohort list: JSON, an exported cohort, a .parquet path or table:<name>"},
     "ipp": {"nargs": "+", "help": "patient ids, in place of --cohort"},
     "results": {"help": "the per-patient results: CSV, or for a stream a folder of Parquet result rows"},
@@ -40,8 +41,9 @@ OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "a folder that holds each input table as <name>.parquet"},
     "model": {"help": "where the model is published"},
-    "target": {"help": "where the output is published"},
-    "quarantine": {"help": "where undecodable sidecars are kept"},
+    "target": {"help": "where the output is published: a folder, or for a table also table:<name>"},
+    "counts": {"help": "where the yearly counts are published: a folder or table:<name>"},
+    "quarantine": {"help": "where unusable sidecars and scans that OCR failed on are listed"},
     "seed": {"help": "Parquet files that the target starts from while it has no version; they are never changed"},
     "create": {**_SWITCH, "help": "start from an empty patient table if the target doesn't exist"},
     "replace": {**_SWITCH, "help": "supersede an earlier export"},
@@ -93,7 +95,8 @@ class Invocation:
 
     def landing(self) -> Landing:
         """The files named by --landing."""
-        return open_landing(self.spark, self.options.landing)
+        listing = self.options.manifest and tables.read_table(self.spark, self.options.manifest, schemas.FILE_LISTING)
+        return open_landing(self.spark, self.options.landing, manifest=listing)
 
     def cohort_records(self) -> DataFrame:
         """The records of --cohort, else one for each id of --ipp, else none."""
@@ -111,7 +114,7 @@ class Invocation:
 
     def target(self) -> Table:
         """The table named by --target."""
-        table = Table(self.spark, self.options.target, **self.given("seed"))
+        table = tables.open_target(self.spark, self.options.target, **self.given("seed"))
         if getattr(self.options, "create", False):
             table.create_if_absent(schemas.PATIENT_TABLE)
         return table

@@ -23,6 +23,10 @@ PDF_ENDING = ".pdf"
 # A text layer with fewer characters than this is taken for a scan.
 MIN_NATIVE_CHARACTERS = 40
 
+RECOVERED = "recovered"
+
+_PDF_COLUMNS = ("pdf_present", "extract_error", "text")
+
 
 def is_top_level(ending: str) -> Column:
     """Whether `file_path` has `ending`, case included, and lies in no subfolder."""
@@ -96,6 +100,39 @@ def as_reports(paired: DataFrame) -> DataFrame:
     return texts.select(*schemas.REPORTS.names)
 
 
+def problem_files(sidecars: DataFrame, paired: DataFrame) -> DataFrame:
+    """The files that someone should look at, with the columns of `schemas.SIDECAR_FILES` and their `problem`.
+
+    They are the `sidecars` that are `unread` or `undecodable`, and the PDFs of `paired` on which OCR failed.
+    """
+    problem = F.coalesce(F.concat(F.lit("unread: "), "open_error"), F.lit("undecodable")).alias("problem")
+    scans = paired.dropna(subset="ocr_error").select(
+        F.col("pdf_file").alias("file_path"), F.concat(F.lit("OCR failed: "), "ocr_error").alias("problem")
+    )
+    unusable = sidecars.where(~F.col("decoded")).select(*schemas.SIDECAR_FILES.names, problem)
+    return unusable.unionByName(scans, allowMissingColumns=True)
+
+
+def unread_reports(archive: DataFrame) -> DataFrame:
+    """The archived reports that have no usable text, with their `fault` in place of the three PDF columns."""
+    fault = (
+        F.when(~F.col("pdf_present"), "missing_pdf")
+        .when(F.isnotnull("extract_error"), "pdf_extract_error")
+        .when(looks_scanned(normalize("text")), "no_text")
+    )
+    return keep_where(archive.withColumn("fault", fault), F.isnotnull("fault")).drop(*_PDF_COLUMNS)
+
+
+def judge_recovery(paired: DataFrame) -> DataFrame:
+    """Give `unread_reports` with the pages of their landed PDFs the three PDF columns again, and an `outcome`."""
+    outcome = (
+        F.when(~F.col("pdf_present"), "not_landed")
+        .when(F.isnotnull("extract_error") | looks_scanned("text"), "still_unread")
+        .otherwise(RECOVERED)
+    )
+    return choose_pdf_text(paired).withColumn("outcome", outcome)
+
+
 def newer_than_archived(landed: DataFrame, archive: DataFrame) -> DataFrame:
     """The landed rows that the archive should take, with the `action`: `inserted` or `replaced`."""
     archived = archive.select("metadata_file", F.col("received_at").alias("_archived_at"))

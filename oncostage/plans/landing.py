@@ -1,4 +1,4 @@
-"""Jobs on a landing folder: extract results from it, merge it into the archive, or export a cohort's files."""
+"""Jobs on a landing folder: extract results from it, merge it into the archive, repair reports or export files."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from oncostage.plans.extraction import ExtractionOptions, stage_patients
 from oncostage.session import checkpoint, empty_frame
 from oncostage.sources.landing import Landing
 from oncostage.sources.published import Output, Table
-from oncostage.sources.results_csv import read_results_csv, write_results_csv
+from oncostage.sources.results_csv import read_cells, write_results_csv
 from oncostage.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
@@ -33,43 +33,56 @@ def extract_to_csv(
 ) -> DataFrame:
     """Publish one CSV row per patient with a report in `landing`, and return the cells as read back.
 
-    Patients who are not in `cohort_records` are staged by the general rules. Undecodable sidecars are
-    set aside in the table `<output>/undecodable`.
+    Patients who are not in `cohort_records` are staged by the general rules. Sidecars that can't be used
+    and scans on which OCR failed are listed in the table `<output>/problems`.
     """
     spark = landing.spark
     if not landing.has_sidecars():
         raise InputError(f"there is no sidecar (*{files.SIDECAR_ENDING}) in {landing.folder}")
     records = empty_frame(spark, schemas.COHORT_RECORDS) if cohort_records is None else cohort_records
-    usable, undecodable = _sort_sidecars(landing)
-    Table(spark, f"{output}/undecodable").replace(undecodable)
-    reports = landing.reports(usable)
-    if options and options.require_lobular:
-        # The gate reads the reports too, and no PDF should be decoded twice.
-        reports = checkpoint(reports)
-    write_results_csv(stage_patients(reports, resolve_cohort_list(records), vocabulary, options), output)
-    return read_results_csv(spark, output).drop("line_no")
+    sidecars = _decoded_sidecars(landing)
+    paired = landing.paired(files.usable_sidecars(sidecars))
+    Table(spark, f"{output}/problems").replace(files.problem_files(sidecars, paired))
+    results = stage_patients(files.as_reports(paired), resolve_cohort_list(records), vocabulary, options)
+    write_results_csv(results, output)
+    return read_cells(spark, output)
 
 
 def ingest(landing: Landing, archive: Table, quarantine: Table) -> DataFrame:
     """Merge `landing` into the report archive, and return the archive with each row's `action`.
 
     A known name is replaced only by a later delivery. That is decided from the sidecars, so a PDF that
-    the archive already has is never decoded again. Undecodable sidecars go to `quarantine`.
+    the archive already has is never decoded again. Sidecars that can't be used and scans on which OCR
+    failed are listed in `quarantine`.
     """
     archived = archive.read() if archive.exists() else empty_frame(landing.spark, schemas.REPORTS)
-    usable, undecodable = _sort_sidecars(landing)
-    quarantine.merge(undecodable, "file_path")
-    taken = checkpoint(files.newer_than_archived(usable, archived))
-    if archive.merge(landing.reports(taken), "metadata_file"):
+    sidecars = _decoded_sidecars(landing)
+    taken = checkpoint(files.newer_than_archived(files.usable_sidecars(sidecars), archived))
+    paired = landing.paired(taken)
+    quarantine.merge(files.problem_files(sidecars, paired), "file_path")
+    if archive.merge(files.as_reports(paired), "metadata_file", keys=taken):
         archived = archive.read()
     return archived.join(taken.select("metadata_file", "action"), "metadata_file", "left").fillna({"action": "kept"})
 
 
-def _sort_sidecars(landing: Landing) -> tuple[DataFrame, DataFrame]:
-    """The usable sidecars, and the path and bytes of the undecodable ones, from one pass over them."""
-    decoded = F.col("decoded")
-    sidecars = checkpoint(landing.sidecars().withColumn("content", F.when(~decoded, F.col("content"))))
-    return files.usable_sidecars(sidecars), sidecars.where(~decoded).select(*schemas.SIDECAR_FILES.names)
+def recover_unread(landing: Landing, archive: Table) -> DataFrame:
+    """Give archived reports whose PDF was missing, unreadable or without text the text of the PDF now landed.
+
+    No new sidecar is needed. Returns each such report as read back, with its `fault`, its `outcome`
+    (`recovered`, `still_unread` or `not_landed`) and any `ocr_error`.
+    """
+    landing.require_decoder()
+    archived = archive.read()
+    tried = checkpoint(files.judge_recovery(landing.paired(files.unread_reports(archived))))
+    recovered = tried.where(F.col("outcome") == files.RECOVERED).select(*archived.columns)
+    archive.merge(recovered, "metadata_file", keys=recovered)
+    return archive.read().join(tried.select("metadata_file", "fault", "outcome", "ocr_error"), "metadata_file")
+
+
+def _decoded_sidecars(landing: Landing) -> DataFrame:
+    """The sidecars after one pass over them. Only the undecodable ones keep their bytes."""
+    landing.require_decoder()
+    return checkpoint(landing.sidecars().withColumn("content", F.when(~F.col("decoded"), F.col("content"))))
 
 
 @dataclass(frozen=True)

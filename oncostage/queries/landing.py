@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncostage.operators import landing
-from oncostage.plans.landing import export_files, extract_to_csv, ingest
+from oncostage.operators.reports import identify_reports
+from oncostage.plans.landing import export_files, extract_to_csv, ingest, recover_unread
 from oncostage.queries.inputs import EXTRACTION, Inputs
 from oncostage.schemas import SIDECAR_KEYS
 from oncostage.sources.landing import open_landing
@@ -52,6 +53,13 @@ def ingest_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_unread_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived report without a usable text, and whether a landed PDF repairs it in a copy of the archive."""
+    tried = identify_reports(recover_unread(open_landing(spark, data_dir), Inputs(spark, data_dir).copy_of("reports")))
+    text_length = F.length("text").alias("text_length")
+    return tried.select("metadata_file", "ipp", "fault", "outcome", "pdf_present", "extract_error", text_length)
+
+
 def extract_folder_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results CSV of the landed reports, as its cells read back."""
     data = Inputs(spark, data_dir)

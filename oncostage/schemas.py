@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
+BYTES = BinaryType()
 FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
@@ -90,7 +91,9 @@ REPORTS = _joined(
     record(pdf_present=FLAG, extract_error=TEXT, text=TEXT, received_at=TIME),
 )
 
-SIDECAR_FILES = record(file_path=TEXT, content=BinaryType(), modified_at=TIME)
+FILE_LISTING = record(file_path=TEXT, modified_at=TIME)
+
+SIDECAR_FILES = record(file_path=TEXT, content=BYTES, modified_at=TIME)
 
 PDF_PAGES = record(native_pages=TEXTS, ocr_pages=TEXTS, read_error=TEXT)
 

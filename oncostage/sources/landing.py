@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
+import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oncostage import schemas
 from oncostage.errors import InputError
+from oncostage.functions.text import null_text
 from oncostage.operators import landing
-from oncostage.session import checkpoint
+from oncostage.session import checkpoint, stored
 from oncostage.sources.filesystem import SharedPath
-from oncostage.sources.pdfs import PdfDecoder, decode_pdfs
+from oncostage.sources.pdf_tools import installed_decoder
+from oncostage.sources.pdfs import PdfDecoder, decode_pdfs, describe
 from oncostage.sources.published import Output
 from oncostage.sources.tables import read_table
 
@@ -27,6 +32,9 @@ SIDECAR_TABLE = "sidecar_files.parquet"
 PDF_TABLE = "pdf_files.parquet"
 
 FILES_PER_TASK = 500
+NAMES_PER_BATCH = 10_000
+
+_OPENED = schemas.record(content=schemas.BYTES, open_error=schemas.TEXT)
 
 
 class Landing(ABC):
@@ -48,24 +56,30 @@ class Landing(ABC):
 
     @abstractmethod
     def with_pages(self, pdfs: DataFrame) -> DataFrame:
-        """Give rows that carry the columns of `pdf_files` those of `schemas.PDF_PAGES`."""
+        """Give rows that carry the columns of `pdf_files` those of `schemas.PDF_PAGES`, and `ocr_error`."""
 
     @abstractmethod
     def copy_files(self, names: DataFrame, target: SharedPath) -> Landing:
         """Copy the files whose `file_path` is in `names`, unchanged, to a new landing of the same form."""
 
     def sidecars(self) -> DataFrame:
-        """The sidecars, decoded where that is possible."""
-        return landing.decode_sidecar_files(self.sidecar_files)
+        """The sidecars, decoded where that is possible. One that can't be opened has an `open_error`."""
+        return landing.decode_sidecar_files(self.sidecar_files.to(StructType([*schemas.FILE_LISTING, *_OPENED])))
+
+    def require_decoder(self) -> None:
+        """Refuse a landing whose PDFs could not be read. Jobs ask this before they write anything."""
 
     def has_sidecars(self) -> bool:
         """Whether any file is named like a sidecar."""
         return not self.sidecar_files.where(landing.is_top_level(landing.SIDECAR_ENDING)).isEmpty()
 
-    def reports(self, usable: DataFrame | None = None) -> DataFrame:
-        """Archive rows for the `usable` sidecars, by default all. No other PDF is decoded."""
-        usable = landing.usable_sidecars(self.sidecars()) if usable is None else usable
-        return landing.as_reports(self.with_pages(landing.attach_pdfs(usable, self.pdf_files)))
+    def paired(self, usable: DataFrame) -> DataFrame:
+        """The `usable` sidecars with the pages of their PDFs. No other PDF is decoded."""
+        return self.with_pages(landing.attach_pdfs(usable, self.pdf_files))
+
+    def reports(self) -> DataFrame:
+        """Archive rows for all usable sidecars."""
+        return landing.as_reports(self.paired(landing.usable_sidecars(self.sidecars())))
 
 
 class LandingTables(Landing):
@@ -80,7 +94,7 @@ class LandingTables(Landing):
         return read_table(self.spark, str(self.folder / PDF_TABLE), schemas.PDF_FILES)
 
     def with_pages(self, pdfs: DataFrame) -> DataFrame:
-        return pdfs
+        return pdfs.withColumn("ocr_error", null_text())
 
     def copy_files(self, names: DataFrame, target: SharedPath) -> Landing:
         for files, table in ((self.sidecar_files, SIDECAR_TABLE), (self.pdf_files, PDF_TABLE)):
@@ -92,33 +106,52 @@ class LandingFolder(Landing):
     """A real folder. Only file names are shuffled; each file is opened by the task that needs its bytes.
 
     Spark's own file source is not used, because it skips empty files and names that start with `_` or `.`.
+    An executor lists the folder into a table, unless a `manifest` (`file_path`, `modified_at`) is given,
+    as it should be for a huge folder in an object store.
     """
 
-    def __init__(self, spark: SparkSession, folder: SharedPath, decoder: PdfDecoder = PdfDecoder()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: SharedPath, decoder: PdfDecoder | None, manifest: DataFrame | None = None
+    ) -> None:
         super().__init__(spark, folder)
         self._decoder = decoder
+        self._manifest = manifest
         self._files = _Files.at(folder)
-        listing = self._files.listing()
-        self._listing = spark.createDataFrame(listing, schemas.record(file_path=schemas.TEXT, modified_at=schemas.TIME))
-        self._tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(listing) / FILES_PER_TASK))
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        if self._manifest is not None:
+            return self._manifest.to(schemas.FILE_LISTING)
+        files = self._files
+        listed = self.spark.range(1, numPartitions=1).mapInArrow(lambda _: files.listing(), schemas.FILE_LISTING)
+        return stored(listed, "listing")
+
+    @cached_property
+    def _tasks(self) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, math.ceil(self._listing.count() / FILES_PER_TASK))
 
     @cached_property
     def sidecar_files(self) -> DataFrame:
         files = self._files
 
-        @F.pandas_udf("binary")
-        def content(names: pd.Series) -> pd.Series:
-            return names.map(files.read_or_empty)
+        @F.pandas_udf(_OPENED)
+        def opened(names: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame(map(files.try_read, names), columns=_OPENED.names, dtype=object)
 
         names = self._listing.where(landing.is_top_level(landing.SIDECAR_ENDING)).repartition(self._tasks)
-        return checkpoint(names.select("file_path", content("file_path").alias("content"), "modified_at"))
+        return checkpoint(names.withColumn("_file", opened("file_path")).select("file_path", "_file.*", "modified_at"))
 
     @cached_property
     def pdf_files(self) -> DataFrame:
         return self._listing.where(landing.is_top_level(landing.PDF_ENDING)).withColumn("_name", F.col("file_path"))
 
+    def require_decoder(self) -> None:
+        if self._decoder is None:
+            raise InputError(f"the PDFs in {self.folder} need a decoder: install PyMuPDF or pypdf, or pass your own")
+
     def with_pages(self, pdfs: DataFrame) -> DataFrame:
-        return decode_pdfs(pdfs.repartition(self._tasks), self._decoder, source="_name", load=self._files.read)
+        self.require_decoder()
+        return checkpoint(decode_pdfs(pdfs.repartition(self._tasks), self._decoder, "_name", self._files.read))
 
     def copy_files(self, names: DataFrame, target: SharedPath) -> Landing:
         origin, destination = self._files, _Files.at(target)
@@ -132,14 +165,19 @@ class LandingFolder(Landing):
         return LandingFolder(self.spark, target, self._decoder)
 
 
-def open_landing(spark: SparkSession, path: str, decoder: PdfDecoder = PdfDecoder()) -> Landing:
-    """The landing in a folder or a published export: its file tables if it has any, else its files."""
+def open_landing(
+    spark: SparkSession, path: str, decoder: PdfDecoder | None = None, manifest: DataFrame | None = None
+) -> Landing:
+    """The landing in a folder or a published export: its file tables if it has any, else its files.
+
+    Real PDFs are read with `decoder`, by default with the library that is installed.
+    """
     folder = Output(spark, path).as_input() or SharedPath(spark, path)
     if not folder.is_folder():
         raise InputError(f"the folder {path} does not exist")
     if (folder / SIDECAR_TABLE).exists() or (folder / PDF_TABLE).exists():
         return LandingTables(spark, folder)
-    return LandingFolder(spark, folder, decoder)
+    return LandingFolder(spark, folder, decoder or installed_decoder(), manifest)
 
 
 @dataclass(frozen=True)
@@ -151,24 +189,33 @@ class _Files:
 
     @classmethod
     def at(cls, folder: SharedPath) -> _Files:
-        return cls(*pyarrow.fs.FileSystem.from_uri(folder.uri().replace("s3a://", "s3://", 1)))
-
-    def listing(self) -> pa.Table:
-        files = [entry for entry in self.system.get_file_info(pyarrow.fs.FileSelector(self.root)) if entry.is_file]
-        names = pa.array([entry.base_name for entry in files], pa.string())
-        times = pa.array([entry.mtime_ns // 1_000 for entry in files], pa.timestamp("us"))
-        return pa.table({"file_path": names, "modified_at": times})
+        return cls(*pyarrow.fs.FileSystem.from_uri(folder.uri()))
+
+    def listing(self) -> Iterator[pa.RecordBatch]:
+        entries = self._entries()
+        while batch := list(islice(entries, NAMES_PER_BATCH)):
+            times = pa.array([nanoseconds // 1_000 for _, nanoseconds in batch], pa.timestamp("us"))
+            yield pa.record_batch({"file_path": [name for name, _ in batch], "modified_at": times})
+
+    def _entries(self) -> Iterator[tuple[str, int]]:
+        """Each file's name and time. Only a mounted folder can be listed without holding all of them."""
+        if isinstance(self.system, pyarrow.fs.LocalFileSystem):
+            with os.scandir(self.root) as entries:
+                yield from ((entry.name, entry.stat().st_mtime_ns) for entry in entries if entry.is_file())
+        else:
+            entries = self.system.get_file_info(pyarrow.fs.FileSelector(self.root))
+            yield from ((entry.base_name, entry.mtime_ns) for entry in entries if entry.is_file)
 
     def read(self, name: str) -> bytes:
         with self.system.open_input_stream(f"{self.root}/{name}", compression=None) as stream:
             return stream.read()
 
-    def read_or_empty(self, name: str) -> bytes:
-        """A file that is gone or locked reads as empty. Other failures are left to Spark's retries."""
+    def try_read(self, name: str) -> tuple[bytes | None, str | None]:
+        """The bytes, or the error if the file is gone or locked. Other failures are left to Spark's retries."""
         try:
-            return self.read(name)
-        except (FileNotFoundError, PermissionError):
-            return b""
+            return self.read(name), None
+        except (FileNotFoundError, PermissionError) as error:
+            return None, describe(error)
 
     def write(self, name: str, content: bytes) -> None:
         with self.system.open_output_stream(f"{self.root}/{name}", compression=None) as stream:

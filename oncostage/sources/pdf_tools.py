@@ -1,4 +1,4 @@
-"""The default PDF decoder: whichever PDF library and OCR program the executors have."""
+"""Adapters for the PDF libraries and the OCR program that a cluster may have installed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import io
 import shutil
 import subprocess
 
-from oncostage.sources.plain_pdf import read_plain_pdf
+from oncostage.sources.pdfs import PdfDecoder
 
 try:
     import pymupdf
@@ -24,26 +24,31 @@ OCR_COMMAND = ("tesseract", "stdin", "stdout", "-l", "fra+eng", "--psm", "6")
 OCR_SECONDS_PER_PAGE = 600
 
 
+def installed_decoder() -> PdfDecoder | None:
+    """A decoder that uses PyMuPDF or else pypdf; None if neither is installed."""
+    return PdfDecoder(read_text_layer, recognize_pages) if pymupdf or pypdf else None
+
+
 def read_text_layer(content: bytes) -> list[str]:
-    """The text of each page, by PyMuPDF, else pypdf, else the reader for plain PDFs."""
+    """The text of each page."""
     if pymupdf:
         with pymupdf.open(stream=content, filetype="pdf") as document:
             return [page.get_text() for page in document]
-    if pypdf:
-        return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(content)).pages]
-    return read_plain_pdf(content)
+    return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(content)).pages]
 
 
-def recognize_pages(content: bytes) -> list[str] | None:
-    """The OCR text of each page; None unless both PyMuPDF and Tesseract are installed."""
+def recognize_pages(content: bytes) -> list[str | Exception]:
+    """The OCR text of each page, or the error that stopped that page."""
     if not (pymupdf and shutil.which(OCR_COMMAND[0])):
-        return None
-    zoom = pymupdf.Matrix(OCR_ZOOM, OCR_ZOOM)
+        raise RuntimeError("OCR needs PyMuPDF and Tesseract")
     with pymupdf.open(stream=content, filetype="pdf") as document:
-        texts = (_recognize(page.get_pixmap(matrix=zoom).tobytes("png")) for page in document)
-        return [text for text in texts if text]
+        return [_recognize(page) for page in document]
 
 
-def _recognize(image: bytes) -> str:
-    finished = subprocess.run(OCR_COMMAND, input=image, capture_output=True, timeout=OCR_SECONDS_PER_PAGE, check=False)
-    return finished.stdout.decode(errors="replace") if finished.returncode == 0 else ""
+def _recognize(page: pymupdf.Page) -> str | Exception:
+    try:
+        image = page.get_pixmap(matrix=pymupdf.Matrix(OCR_ZOOM, OCR_ZOOM)).tobytes("png")
+        ended = subprocess.run(OCR_COMMAND, input=image, capture_output=True, timeout=OCR_SECONDS_PER_PAGE, check=True)
+    except Exception as error:
+        return error
+    return ended.stdout.decode(errors="replace")

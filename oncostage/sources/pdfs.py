@@ -1,8 +1,7 @@
-"""Decoding PDF files on the executors. Only this, and opening and copying files, runs Python there."""
+"""Decoding PDF files on the executors, with a decoder that the caller gives."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,30 +11,30 @@ from pyspark.sql import functions as F
 
 from oncostage import schemas
 from oncostage.operators.landing import looks_scanned, pages_text
-from oncostage.sources.pdf_tools import read_text_layer, recognize_pages
 
 _TEXT_LAYER = schemas.record(native_pages=schemas.TEXTS, read_error=schemas.TEXT)
+_OCR = schemas.record(ocr_pages=schemas.TEXTS, ocr_error=schemas.TEXT)
 
 
 @dataclass(frozen=True)
 class PdfDecoder:
-    """Two functions from a PDF's bytes to the text of each page: its text layer, and OCR for scans."""
+    """Two functions from a PDF's bytes to the text of each page: its text layer, and OCR for scans.
 
-    text_layer: Callable[[bytes], list[str]] = read_text_layer
-    ocr: Callable[[bytes], list[str] | None] = recognize_pages
+    In place of a page that it can't read, `ocr` gives the error.
+    """
+
+    text_layer: Callable[[bytes], list[str]]
+    ocr: Callable[[bytes], list[str | Exception]]
 
 
 def decode_pdfs(
-    files: DataFrame,
-    decoder: PdfDecoder = PdfDecoder(),
-    source: str = "content",
-    load: Callable[..., bytes] = bytes,
+    files: DataFrame, decoder: PdfDecoder, source: str = "content", load: Callable[..., bytes] = bytes
 ) -> DataFrame:
-    """Replace the column `source` by `native_pages`, `ocr_pages` and `read_error`.
+    """Replace the column `source` by `native_pages`, `read_error`, `ocr_pages` and `ocr_error`.
 
     `source` holds the PDF's bytes, or whatever `load` turns into them, such as an address; null gives
-    nulls. Only scans are sent to OCR. A file that can't be decoded gets its `read_error`, and one on
-    which OCR fails keeps its text layer, so no file stops the run.
+    nulls. Only scans are sent to OCR. No file stops the run: one that can't be decoded gets its
+    `read_error`, and where OCR fails, the text layer and the other pages stay and `ocr_error` says why.
     """
 
     def read_one(item: object) -> tuple[list[str] | None, str | None]:
@@ -44,33 +43,42 @@ def decode_pdfs(
         try:
             return [_storable(page) for page in decoder.text_layer(load(item))], None
         except Exception as error:
-            return None, _storable(f"{type(error).__name__}: {error}")
+            return None, describe(error)
 
-    def recognize_one(item: object) -> list[str] | None:
+    def recognize_one(item: object) -> tuple[list[str] | None, str | None]:
+        if pd.isna(item):
+            return None, None
         try:
-            pages = None if pd.isna(item) else decoder.ocr(load(item))
+            pages = dict(enumerate(decoder.ocr(load(item)), 1))
         except Exception as error:
-            logging.getLogger(__name__).warning("OCR failed, so a scan keeps its text layer: %r", error)
-            return None
-        return pages and [_storable(page) for page in pages]
+            return None, describe(error)
+        failures = [f"page {number}: {describe(page)}" for number, page in pages.items() if isinstance(page, Exception)]
+        texts = [_storable(page) for page in pages.values() if page and not isinstance(page, Exception)]
+        return texts, "; ".join(failures) or None
 
     @F.pandas_udf(_TEXT_LAYER)
     def read(items: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(read_one, items), columns=_TEXT_LAYER.names, dtype=object)
 
-    @F.pandas_udf(schemas.TEXTS)
-    def recognize(items: pd.Series) -> pd.Series:
-        return pd.Series(map(recognize_one, items), dtype=object)
+    @F.pandas_udf(_OCR)
+    def recognize(items: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(recognize_one, items), columns=_OCR.names, dtype=object)
 
     is_scan = F.isnull("read_error") & looks_scanned(pages_text("native_pages"))
     return (
         files.withColumn("_layer", read(source))
         .select("*", "_layer.*")
-        .withColumn("ocr_pages", recognize(F.when(is_scan, F.col(source))))
-        .drop("_layer", source)
+        .withColumn("_ocr", recognize(F.when(is_scan, F.col(source))))
+        .select("*", "_ocr.*")
+        .drop("_layer", "_ocr", source)
     )
 
 
+def describe(error: Exception) -> str:
+    """An error as a table reports it."""
+    return _storable(f"{type(error).__name__}: {error}")
+
+
 def _storable(text: str | None) -> str:
     """`text` without the lone surrogates that broken fonts yield and that UTF-8 can't hold."""
     return (text or "").encode(errors="replace").decode()

@@ -325,6 +325,22 @@ class Archive:
                     values = {"old_value": old, "new_value": new, "change_type": change or "changed"}
                     yield {"ipp": ipp, "field_name": field} | values
 
+    def review_worklist(self):
+        def stated(report, field):
+            if field != "stage":
+                return report.biomarkers[field] if report.readable else None
+            stage, context = report.staged["stage"], report.staged["tnm_context"]
+            return stages.count_label(stage) if stage and not context.startswith("post_treatment") else None
+
+        for ipp, row in self.refreshed.items():
+            near = [report for report in row["patient"].history if report.within(-90, 90, True)]
+            for field in ("stage", "histology_type", "er_status", "pr_status", "her2_status"):
+                witnesses = [(report.file, stated(report, field)) for report in near if stated(report, field)]
+                if others := [witness for witness in witnesses if witness[1] != row[field]]:
+                    found = {"ipp": ipp, "field_name": field, "patient_value": row[field]}
+                    found |= {"agreeing": len(witnesses) - len(others), "dissenting": len(others)}
+                    yield found | dict(zip(("metadata_file", "report_value"), others[0]))
+
     def decode_sidecars(self):
         for file in self.table("sidecar_files"):
             if file["file_path"].endswith(".json.txt") and "/" not in file["file_path"]:
@@ -376,6 +392,25 @@ class Archive:
                 archive[row["metadata_file"]] = row | {"action": "replaced" if old else "inserted"}
         return [row | {"text_length": None if row["text"] is None else len(row["text"])} for row in archive.values()]
 
+    def recover_unread_reports(self):
+        def short(row):
+            return len(strip(normalized(row["text"] or ""))) < 40
+
+        pdfs = {row["pdf_file"]: row for row in self.extract_pdf_text()}
+        for report in self.reports:
+            row, pdf = report.row, pdfs.get(report.pdf_file)
+            fault = first(
+                (not row["pdf_present"], "missing_pdf"),
+                (row["extract_error"] is not None, "pdf_extract_error"),
+                (short(row), "no_text"),
+            )
+            is_usable = pdf and pdf["extract_error"] is None and not short(pdf)
+            outcome = first((not pdf, "not_landed"), (is_usable, "recovered"), (True, "still_unread"))
+            row = row | pdf | {"pdf_present": True} if is_usable else row
+            if fault:
+                length = None if row["text"] is None else len(row["text"])
+                yield row | {"ipp": report.ipp, "fault": fault, "outcome": outcome, "text_length": length}
+
     @cached_property
     def landed(self):
         return [Report(row, self.terms, self.cohort_list) for row in self.landed_reports()]

@@ -1,6 +1,5 @@
 """Small made-up rows and tables for the tests."""
 
-import zlib
 from datetime import datetime
 
 import pyarrow as pa
@@ -51,16 +50,12 @@ def write_parquet(path, rows, schema):
     return str(path)
 
 
-def pdf(*pages, font=b"/Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding"):
-    """A PDF with one page per text, or per bytes of drawing instructions. Its objects are in reverse order."""
-    objects = {
-        1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Type /Pages /Kids [%b] >>" % b" ".join(b"%d 0 R" % (4 + 2 * index) for index in range(len(pages))),
-        3: b"<< /Type /Font %b >>" % font,
-    }
-    for index, page in enumerate(pages):
-        drawn = page if isinstance(page, bytes) else b"BT 9 9 Td <%b> Tj ET" % page.encode("cp1252").hex().encode()
-        objects[4 + 2 * index] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (5 + 2 * index)
-        objects[5 + 2 * index] = b"<< /Filter /FlateDecode >>\nstream\n%b\nendstream" % zlib.compress(drawn)
-    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in reversed(objects.items()))
-    return b"%%PDF-1.4\n%btrailer\n<< /Root 1 0 R >>\n%%%%EOF\n" % body
+def pdf(*pages):
+    """A stand-in for a PDF with one page per text, which only `pdf_pages` can read."""
+    return "%PDF{}%EOF".format("\f".join(pages)).encode()
+
+
+def pdf_pages(content):
+    if not (content.startswith(b"%PDF") and content.endswith(b"%EOF")):
+        raise ValueError("not a whole PDF file")
+    return content[4:-4].decode().split("\f")

@@ -2,6 +2,7 @@
 
 import sys
 from contextlib import nullcontext
+from subprocess import CalledProcessError, TimeoutExpired
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,7 @@ import pytest
 from oncostage import schemas
 from oncostage.sources import pdf_tools
 from oncostage.sources.pdfs import PdfDecoder, decode_pdfs
-from oncostage.sources.plain_pdf import read_plain_pdf
-from tests.rows import frame, pdf
+from tests.rows import frame, pdf, pdf_pages
 
 
 def test_binary_column_is_decoded_and_failed_ocr_keeps_the_text_layer(spark):
@@ -19,31 +19,26 @@ def test_binary_column_is_decoded_and_failed_ocr_keeps_the_text_layer(spark):
 
     contents = {"short": pdf("trop court"), "junk": b"junk", "absent": None}
     rows = [{"file_path": name, "content": content} for name, content in contents.items()]
-    decoded = decode_pdfs(frame(spark, rows, schemas.SIDECAR_FILES), PdfDecoder(read_plain_pdf, broken_ocr))
-    assert sorted(decoded.select("file_path", *schemas.PDF_PAGES.names).collect()) == [
-        ("absent", None, None, None),
-        ("junk", None, None, "ValueError: not a whole PDF file"),
-        ("short", ["trop court"], None, None),
+    decoded = decode_pdfs(frame(spark, rows, schemas.SIDECAR_FILES), PdfDecoder(pdf_pages, broken_ocr))
+    assert sorted(decoded.select("file_path", *schemas.PDF_PAGES.names, "ocr_error").collect()) == [
+        ("absent", None, None, None, None),
+        ("junk", None, None, "ValueError: not a whole PDF file", None),
+        ("short", ["trop court"], None, None, "OSError: no OCR here"),
     ]
 
 
+def test_failed_page_is_reported_and_the_others_are_kept(spark):
+    files = frame(spark, [{"content": pdf("")}], schemas.SIDECAR_FILES)
+    decoded = decode_pdfs(files, PdfDecoder(pdf_pages, lambda content: ["une", TimeoutError("slow"), "", "deux"]))
+    assert decoded.select("ocr_pages", "ocr_error").first() == (["une", "deux"], "page 2: TimeoutError: slow")
+
+
 def test_page_with_a_lone_surrogate_does_not_stop_the_run(spark):
     files = frame(spark, [{"content": b"any"}], schemas.SIDECAR_FILES)
-    decoded = decode_pdfs(files, PdfDecoder(lambda content: ["a\ud800b", None], lambda content: None))
+    decoded = decode_pdfs(files, PdfDecoder(lambda content: ["a\ud800b", None], lambda content: []))
     assert decoded.first().native_pages == ["a?b", ""]
 
 
-def test_plain_reader_follows_pages_lines_escapes_and_kerning():
-    drawn = rb"BT 9 9 Td (grade \(3,2,1\) (l\351g\350re)) Tj T* [(p) -20 (T2) -300 (N0)] TJ"
-    drawn += b" /Span << /Lang (fr) >> BDC (M0) ' EMC ET"
-    assert read_plain_pdf(pdf(drawn, "œuvre")) == ["grade (3,2,1) (légère)\npT2 N0\nM0", "œuvre"]
-
-
-def test_plain_reader_refuses_fonts_that_it_would_misread():
-    with pytest.raises(ValueError, match="Type0 needs PyMuPDF"):
-        read_plain_pdf(pdf("texte", font=b"/Subtype /Type0"))
-
-
 def test_pages_are_rendered_and_sent_to_the_ocr_program_one_by_one(monkeypatch):
     def page(image):
         def get_pixmap(matrix):
@@ -51,13 +46,19 @@ def test_pages_are_rendered_and_sent_to_the_ocr_program_one_by_one(monkeypatch):
 
         return SimpleNamespace(get_text=lambda: "", get_pixmap=get_pixmap)
 
-    pages = [page("une"), page("blurred"), page("deux")]
+    pages = [page("une"), page("blurred"), page("huge"), page("deux")]
     library = SimpleNamespace(open=lambda stream, filetype: nullcontext(pages), Matrix=lambda x, y: x)
-    echo = "import sys; image = sys.stdin.read(); print(image, end=''); sys.exit('blurred' in image)"
+    echo = "import sys, time; image = sys.stdin.read(); time.sleep(60 * ('huge' in image)); "
+    echo += "print(image, end=''); sys.exit('blurred' in image)"
     monkeypatch.setattr(pdf_tools, "pymupdf", library)
     monkeypatch.setattr(pdf_tools, "OCR_COMMAND", (sys.executable, "-c", echo))
-    assert pdf_tools.read_text_layer(b"scan") == ["", "", ""]
-    assert pdf_tools.recognize_pages(b"scan") == ["une 2.5 png", "deux 2.5 png"]
+    monkeypatch.setattr(pdf_tools, "OCR_SECONDS_PER_PAGE", 2)
+    decoder = pdf_tools.installed_decoder()
+    assert decoder.text_layer(b"scan") == [""] * 4
+    first, failed, slow, last = decoder.ocr(b"scan")
+    assert (first, last) == ("une 2.5 png", "deux 2.5 png")
+    assert (type(failed), type(slow)) == (CalledProcessError, TimeoutExpired)
 
     monkeypatch.setattr(pdf_tools, "OCR_COMMAND", ("no-such-program",))
-    assert pdf_tools.recognize_pages(b"scan") is None
+    with pytest.raises(RuntimeError, match="needs PyMuPDF and Tesseract"):
+        decoder.ocr(b"scan")

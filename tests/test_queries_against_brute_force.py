@@ -18,11 +18,13 @@ QUERIES = [
     landing.ingest_landing_folder,
     landing.extract_folder_to_csv,
     landing.export_cohort_files,
+    landing.recover_unread_reports,
     landing.selection_audit,
     publishing.lobular_counts_refresh,
     publishing.patient_stage_refresh,
     publishing.incremental_patient_refresh,
     publishing.refresh_change_log,
+    publishing.review_worklist,
     reports.report_kind,
     reports.report_label_filter,
     studies.lobular_funnel,
