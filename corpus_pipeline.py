@@ -6,17 +6,20 @@ is written as Parquet and read again, so a lost executor repeats part of one sta
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncostage.llm import queries as settings
-from oncostage.llm.corpus import stored
 from oncostage.llm.decontamination import drop_contaminated
-from oncostage.llm.packing import cut_pieces, pack_pieces
+from oncostage.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from oncostage.llm.pii import replace_personal_data
 from oncostage.llm.quality import drop_low_quality
 from oncostage.llm.simhash import drop_near_duplicates
 from oncostage.llm.tokenizing import tokenizer_path
+from oncostage.session import build_session, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write the training sequences of a data folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(spark or build_session(), options.data)).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from oncostage.functions.collections import struct_of
 from oncostage.functions.text import or_empty
-from oncostage.session import new_work_folder, spill
 
 ROW_KEY_TYPE = "struct<doc_id:bigint,text_hash:bigint>"
 
@@ -66,8 +65,3 @@ def shard_count(docs: DataFrame, shard_bytes: int) -> int:
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """`frame`, computed once into a new table in the shared folder."""
-    return spill(frame, new_work_folder(frame.sparkSession, purpose))

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.llm.arrays import small_batches
-from oncostage.llm.corpus import ROW_KEY_TYPE, keyed_rows, keyed_texts, row_key, stored, whole_text
+from oncostage.llm.corpus import ROW_KEY_TYPE, keyed_rows, keyed_texts, row_key, whole_text
 from oncostage.llm.qgram_search import PassageIndex, Tolerance
+from oncostage.session import new_work_folder, stored
 
 _LEAK = f"row_key {ROW_KEY_TYPE}, item_id long, start long, end long, edits long, coverage double"
 _BYTES_PER_SEARCH = 2**20
@@ -37,8 +37,10 @@ def find_leaks(
     items = stored(distinct, "benchmark")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
     block_of_item = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    passes = (_search(docs, items.where(block_of_item == block).toArrow(), tolerance) for block in range(blocks))
-    return stored(reduce(DataFrame.unionByName, passes), "leaks")
+    folder = new_work_folder(docs.sparkSession, "leaks")
+    for block in range(blocks):
+        _search(docs, items.where(block_of_item == block).toArrow(), tolerance).write.parquet(folder, mode="append")
+    return docs.sparkSession.read.schema(_LEAK).parquet(folder)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -71,6 +73,7 @@ def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame
         for batch in small_batches(batches, _BYTES_PER_SEARCH):
             found = index.search(batch["text"])
             keys = {"row_key": batch["row_key"].take(found["text"]), "item_id": items["item_id"].take(found["item"])}
-            yield from pa.table(keys | {name: found[name] for name in ("start", "end", "edits", "coverage")}).to_batches()
+            facts = {name: found[name] for name in ("start", "end", "edits", "coverage")}
+            yield from pa.table(keys | facts).to_batches()
 
     return keyed_texts(docs).mapInArrow(search, _LEAK)

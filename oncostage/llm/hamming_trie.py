@@ -56,7 +56,8 @@ def close_pairs(keys: np.ndarray, bounds: np.ndarray, max_distance: int) -> Iter
         # The shallower node of each pair goes down a level. A node paired with itself gives three pairs.
         deeper = in_budget & (below != 0)
         if deeper.any():
-            first, last, other_first, other_last = np.where(left_open < right_open, pairs[[2, 3, 0, 1]], pairs)[:, deeper]
+            shallower_first = np.where(left_open < right_open, pairs[[2, 3, 0, 1]], pairs)
+            first, last, other_first, other_last = shallower_first[:, deeper]
             middle, same = fork(first, below[deeper]), first == other_first
             zeros = np.stack([first, middle, other_first, np.where(same, middle, other_last)])
             ones = np.stack([middle, last, np.where(same, middle, other_first), other_last])

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from oncostage.errors import InputError
 from oncostage.functions.collections import constant
 from oncostage.llm.arrays import expand, offsets_of, owners, small_batches
-from oncostage.llm.corpus import shuffle_partitions, stored, texts
+from oncostage.llm.corpus import shuffle_partitions, texts
 from oncostage.llm.packing_plan import Configuration, plan_sequences
 from oncostage.llm.tokenizing import BATCH_BYTES, Encoder, id_bytes
+from oncostage.session import stored
 
 _SLOT_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from oncostage.functions.collections import first_case, struct_of
 from oncostage.functions.text import or_empty
 from oncostage.llm import pii_patterns as known
-from oncostage.llm.corpus import keyed_rows, keyed_texts, stored, whole_text
+from oncostage.llm.corpus import keyed_rows, keyed_texts, whole_text
 from oncostage.llm.surrogates import assign_surrogates
 from oncostage.operators.skew import Salting
+from oncostage.session import stored
 
 _GIVEN_NAMES = list(chain.from_iterable(known.GIVEN_NAMES.values()))
 _NAME_WORD = r"\p{Lu}\p{L}{1,39}+"
@@ -40,7 +41,7 @@ _OPTIONAL_PREFIX = r"^\+1"
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """A row per mention: the document's `row_key`, its `place` among the mentions, its `spelling`, `kind` and `value`."""
+    """A row per mention: its document's `row_key`, its `place` there in order, its `spelling`, `kind` and `value`."""
     spelling = F.col("spelling")
     by_format = ((spelling.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in known.FORMATTED_KINDS)
     by_word = [

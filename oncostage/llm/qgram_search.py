@@ -104,7 +104,8 @@ class PassageIndex:
 
         columns = {"text": text, "item": self._item[passage], "start": start, "end": end, "edits": edits}
         totals = [("start", "min"), ("end", "max"), ("edits", "min"), ("passage", "count_distinct")]
-        found = pa.table({**columns, "passage": passage}).group_by(["text", "item"], use_threads=False).aggregate(totals)
+        per_passage = pa.table({**columns, "passage": passage})
+        found = per_passage.group_by(["text", "item"], use_threads=False).aggregate(totals)
         coverage = found["passage_count_distinct"].to_numpy() / self._passages_per_item[found["item"].to_numpy()]
         found = found.select(["text", "item", "start_min", "end_max", "edits_min"]).rename_columns(list(columns))
         return found.append_column("coverage", pa.array(coverage))

@@ -56,7 +56,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         "contaminated",
         _count("leaks").alias("n_items"),
-        _listed(F.col("leaks.item_id")).alias("items"),
+        _listed("leaks.item_id").alias("items"),
         F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
     )
 
@@ -93,8 +93,8 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         _count("base").alias("n_base"),
         F.array_min("base.start").alias("first_word"),
         F.array_max("base.start").alias("last_word"),
-        _listed(F.col("base.label")).alias("base_labels"),
-        _listed(F.col("spans.label")).alias("labels"),
+        _listed("base.label").alias("base_labels"),
+        _listed("spans.label").alias("labels"),
         F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
     )
 
@@ -104,7 +104,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     base_failed = F.arrays_overlap("broken_rules", F.lit([TOO_SHORT.name, REPETITIVE.name]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(read_corpus_table(spark, sf_dir, "documents")).select(
-        "doc_id", *counts, base_failed.alias("base_failed"), "kept", _listed(F.col("broken_rules")).alias("broken_rules")
+        "doc_id", *counts, base_failed.alias("base_failed"), "kept", _listed("broken_rules").alias("broken_rules")
     )
 
 
@@ -118,7 +118,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its text with surrogates for personal data, and how many of which kinds it has."""
     replaced = pseudonymize(read_corpus_table(spark, sf_dir, "documents"), surrogate_secret(spark))
-    return replaced.select("row.doc_id", "text", _count("kinds").alias("n_replaced"), _listed(F.col("kinds")).alias("kinds"))
+    return replaced.select("row.doc_id", "text", _count("kinds").alias("n_replaced"), _listed("kinds").alias("kinds"))
 
 
 def repeat_removal_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -144,5 +144,5 @@ def _count(items: str) -> Column:
     return F.size(items).cast("long")
 
 
-def _listed(items: Column) -> Column:
+def _listed(items: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(items)).cast("array<string>"), ",")

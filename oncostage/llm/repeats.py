@@ -67,7 +67,8 @@ def remove_repeats(
         grouped = sharded.cogroup(messages.groupBy("shard"))
         return grouped.applyInArrow(lambda key, own, rows: step(key[0].as_py(), own, rows), from_arrow_schema(schema))
 
-    anchors = sharded.applyInArrow(lambda key, own: steps.send_anchors(key[0].as_py(), own), from_arrow_schema(_MESSAGE))
+    message = from_arrow_schema(_MESSAGE)
+    anchors = sharded.applyInArrow(lambda key, own: steps.send_anchors(key[0].as_py(), own), message)
     statuses = in_buckets(anchors, steps.count_anchors)
     verdicts = in_buckets(in_shards(statuses, steps.send_segments, _MESSAGE), steps.judge_windows)
     answers = statuses.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
@@ -84,11 +85,13 @@ class _Steps:
     folder: str
 
     def send_anchors(self, number: int, docs: pa.Table) -> pa.Table:
+        """A shard tells each bucket how many segments it has with each of that bucket's anchors."""
         addresses, counts = np.unique(self._addresses(Shard(docs, self.geometry).segments()), return_counts=True)
         records = np.rec.fromarrays([addresses.astype(np.uint32), counts], _ANCHOR)
         return _messages(number, addresses >> 32, records)
 
     def count_anchors(self, number: int, messages: pa.Table) -> pa.Table:
+        """A bucket answers whether each anchor is unique, shared or crowded."""
         shards, records = _records(messages, _ANCHOR)
         numbers = np.unique(records["anchor"], return_inverse=True)[1]
         counts = np.bincount(numbers, records["count"])[numbers]
@@ -96,6 +99,7 @@ class _Steps:
         return _messages(shards, number, statuses.astype(np.uint8))
 
     def send_segments(self, number: int, docs: pa.Table, statuses: pa.Table) -> pa.Table:
+        """A shard sends each distinct segment that may be repeated, with the smallest id that has it."""
         shard = Shard(docs, self.geometry)
         asked, _ = self._questions(shard, statuses)
         records = np.empty(len(asked.start), self._segment_record)
@@ -103,6 +107,7 @@ class _Steps:
         return _messages(number, self._addresses(asked) >> 32, records)
 
     def judge_windows(self, number: int, messages: pa.Table) -> pa.Table:
+        """A bucket sorts its segments' suffixes, and answers for each window whether a smaller id has it."""
         shards, records = _records(messages, self._segment_record)
         earliest, numbers = earliest_copies(records["bytes"], records["doc_id"])
         classes = window_classes(records["bytes"][earliest], self.geometry.window, self.folder)
@@ -112,6 +117,7 @@ class _Steps:
         return _messages(shards, number, is_repeat)
 
     def cut(self, number: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        """A shard passes the answers on to all copies of its segments, and cuts the repeated windows out."""
         shard, most = Shard(docs, self.geometry), self.geometry.windows_per_segment
         asked, stand_ins = self._questions(shard, answers.filter(pc.invert(answers["is_verdict"])))
         verdicts = _records(answers.filter(answers["is_verdict"]), np.dtype((bool, most)))[1]
@@ -132,7 +138,7 @@ class _Steps:
         return buckets << 32 | segments.anchor.astype(np.uint32)
 
     def _questions(self, shard: Shard, statuses: pa.Table) -> tuple[Segments, list[tuple[Segments, Segments]]]:
-        """The segments to ask about, by bucket; and copies with their stand-ins, in the order that answers reach them."""
+        """The segments to ask about, by bucket; and copies with their stand-ins, as answers reach them."""
         segments = shard.segments()
         numbers = np.unique(self._addresses(segments), return_inverse=True)[1]
         status = _records(statuses, np.dtype(np.uint8))[1][numbers]

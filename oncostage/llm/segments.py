@@ -143,7 +143,7 @@ class Shard:
 
 
 def earliest_copies(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct row of bytes, in sorted order, a copy with the smallest id; and each row's place among those."""
+    """For each distinct row of bytes, in sorted order, a copy with the smallest id; and each row's place there."""
     buffers = [None, pa.py_buffer(rows.tobytes())]
     coded = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers).dictionary_encode()
     numbers = np.argsort(pc.sort_indices(coded.dictionary).to_numpy())[coded.indices.to_numpy()]

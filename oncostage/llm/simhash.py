@@ -19,18 +19,11 @@ from pyspark.sql import functions as F
 from oncostage.errors import InputError
 from oncostage.functions.collections import hashed_lookup, let, struct_of
 from oncostage.llm.arrays import offsets_of, portions, run_bounds
-from oncostage.llm.corpus import (
-    ROW_KEY_TYPE,
-    ascii_lower,
-    keyed_rows,
-    keyed_texts,
-    shuffle_partitions,
-    stored,
-    words_of,
-)
+from oncostage.llm.corpus import ROW_KEY_TYPE, ascii_lower, keyed_rows, keyed_texts, shuffle_partitions, words_of
 from oncostage.llm.hamming_trie import linked_components
 from oncostage.operators.identities import connected_components
 from oncostage.operators.skew import Salting
+from oncostage.session import stored
 
 BITS = 64
 _HASHES_PER_STEP = 2**15

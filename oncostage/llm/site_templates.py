@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from oncostage.functions.text import or_empty
 from oncostage.llm.arrays import small_batches
-from oncostage.llm.corpus import stored, whole_text
+from oncostage.llm.corpus import whole_text
 from oncostage.llm.html_blocks import Block, parse_page
 from oncostage.llm.main_text import Recurrence, main_text
 from oncostage.operators.skew import Salting
+from oncostage.session import stored
 
 _BATCH_BYTES = 2**22
 
@@ -29,7 +30,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 @dataclass(frozen=True)
 class Spread:
-    """A subtree has this spread if it is on at least `pages` distinct pages of its host, and on that `share` of them."""
+    """How far a subtree reaches: at least `pages` distinct pages of its host, and that `share` of them."""
 
     pages: int
     share: float
@@ -97,7 +98,8 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _extract(rows: DataFrame, templates_of: Callable[[dict], Mapping[int, int]]) -> DataFrame:
     def extracted(page: dict) -> tuple[str, int]:
         (blocks, runs), templates = parse_page(page["html"]), templates_of(page)
-        return main_text(blocks, runs, [templates.get(_subtree(block, page["host"]), Recurrence.RARE) for block in blocks])
+        recurrences = [templates.get(_subtree(block, page["host"]), Recurrence.RARE) for block in blocks]
+        return main_text(blocks, runs, recurrences)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES, "html"):

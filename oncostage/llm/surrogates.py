@@ -17,7 +17,7 @@ from oncostage.errors import InputError
 from oncostage.functions.collections import first_case, hashed_lookup, let, lookup
 from oncostage.functions.text import or_empty
 from oncostage.llm import pii_patterns as known
-from oncostage.llm.corpus import stored
+from oncostage.session import stored
 
 # A format that is too crowded for this many draws is widened, by a character for every further draw.
 DRAWS_IN_FORMAT = 8
@@ -132,7 +132,8 @@ def _with_luhn_digit(number: Column) -> Column:
         return F.when(product > 9, product - 9).otherwise(product)
 
     payload = F.left(number, F.length(number) - 1)
-    total = F.aggregate(F.transform(F.split(F.reverse(payload), ""), weighted), F.lit(0), lambda sum_, term: sum_ + term)
+    terms = F.transform(F.split(F.reverse(payload), ""), weighted)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 

@@ -48,10 +48,11 @@ def write_token_files(
         if (first := next(sequences, None)) is None:
             return
         shard = TaskContext.get().partitionId()
-        entry = {"shard": shard, "file": f"{shard:07}-{uuid.uuid4().hex}.arrows", "n_sequences": 0, "n_tokens": 0}
+        name = f"{shard:07}-{uuid.uuid4().hex}.arrows"
+        entry = {"shard": shard, "file": name, "n_sequences": 0, "n_tokens": 0}
         system, path = fs.FileSystem.from_uri(shards)
         system.create_dir(path)
-        with system.open_output_stream(f"{path}/{entry['file']}") as sink, pa.ipc.new_stream(sink, first.schema) as file:
+        with system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, first.schema) as file:
             for batch in chain([first], sequences):
                 file.write_batch(batch)
                 entry["n_sequences"] += len(batch)

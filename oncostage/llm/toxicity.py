@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.llm.arrays import small_batches
-from oncostage.llm.corpus import stored, texts
+from oncostage.llm.corpus import texts
 from oncostage.llm.toxicity_model import BATCH_BYTES, Settings, ToxicityModel, fit_model
+from oncostage.session import stored
 
 
 def train_toxicity(
@@ -33,7 +34,7 @@ def train_toxicity(
 def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
     """`text` and `toxic` for the sample. It is chosen on hashes and sizes, so no other text is moved."""
     hashed = texts(docs).withColumn("lot", F.xxhash64("text"))
-    marked = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
+    marked = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
     candidates = stored(
         hashed.select("doc_id", "lot", F.octet_length("text").alias("size"))
         .join(marked, "doc_id")
@@ -42,9 +43,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
         .where(F.col("size") <= max_bytes // 2),
         "labelled-texts",
     )
-    halves = (candidates.where(F.col("toxic") == label).orderBy("lot").limit(max_documents // 2) for label in (False, True))
-    tables = (half.toArrow() for half in halves)
-    chosen = pa.concat_tables(table.filter(np.cumsum(table["size"].to_numpy()) <= max_bytes // 2) for table in tables)
+
+    def half(label: bool) -> pa.Table:
+        drawn = candidates.where(F.col("toxic") == label).orderBy("lot").limit(max_documents // 2).toArrow()
+        return drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes // 2)
+
+    chosen = pa.concat_tables([half(False), half(True)])
     sample = hashed.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "lot").select("lot", "text", "toxic")
     return sample.distinct().toArrow().sort_by("lot").drop_columns("lot")
 

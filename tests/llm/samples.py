@@ -5,13 +5,14 @@ import random
 import pyarrow as pa
 
 _SYLLABLES = "ba ce di fo gu ha ji ko lu me ni po qua re si tö vu wé".split()
+_STOP_WORDS = ["the", "of", "and"]
 
 
 def prose(seed, words=80):
     """Invented sentences that no other seed shares a passage with."""
     draw = random.Random(seed)
     invented = ("".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4))) for _ in range(words))
-    return " ".join(draw.choice(["the", "of", "and"]) if place % 6 == 3 else word for place, word in enumerate(invented))
+    return " ".join(draw.choice(_STOP_WORDS) if place % 6 == 3 else word for place, word in enumerate(invented))
 
 
 # Null and empty texts, white space alone, other scripts, a long text, null ids, a reused id and a repeated row.

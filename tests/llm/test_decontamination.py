@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -40,7 +41,7 @@ def test_filter_loses_no_match_within_the_budget(length, monkeypatch):
     passage = ITEM.replace(" ", "")[:length]
     texts = ["z" * draw.randrange(30) + corrupt(passage, draw.randrange(10), draw) + "zz" for _ in range(400)]
     distances = dict(enumerate(least_edits(passage, text) for text in texts))
-    expected = {text: edits for text, edits in distances.items() if edits <= tolerance.budgets(pa.array([length]).to_numpy())}
+    expected = {text: edits for text, edits in distances.items() if edits <= tolerance.budgets(np.array(length))}
     found = PassageIndex(pa.array([passage]), tolerance).search(pa.array(texts))
     assert dict(zip(found["text"].to_pylist(), found["edits"].to_pylist())) == expected
     assert 0 < len(expected) < len(texts)
@@ -60,7 +61,8 @@ def test_leaks_are_located_in_any_case_and_punctuation(spark):
         (4, prose(4) + " " + ITEM[100:140]),
         (5, prose(5, 30_000) + " " + corrupt(ITEM, 8, random.Random(1))),
     ]
-    items = [(7, ITEM), (9, ITEM), (None, None), (2, ""), (3, "of the"), *((n, prose(f"other {n}")) for n in range(10, 16))]
+    items = [(7, ITEM), (9, ITEM), (None, None), (2, ""), (3, "of the")]
+    items += [(number, prose(f"other {number}")) for number in range(10, 16)]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
     found = {row.row_key.doc_id: row for row in leaks.collect()}
     assert {doc_id: row.item_id for doc_id, row in found.items()} == {1: 7, 2: 7, 3: 7, 5: 7}

@@ -58,7 +58,8 @@ def test_odd_rows(spark):
     scanned = scan_licenses(documents(spark, rows))
     found = scanned.collect()
     assert len(found) == len(set(rows))
-    assert {(row.doc_id, row.n_words, span.start) for row in found for span in row.spans} == {(1, 30_003, 30_000), (None, 2, 0)}
+    spans = {(row.doc_id, row.n_words, span.start) for row in found for span in row.spans}
+    assert spans == {(1, 30_003, 30_000), (None, 2, 0)}
     assert {row.n_words for row in found if row.doc_id in (101, 102, 103)} == {0}
     assert not runs_python(scanned)
     assert scan_licenses(documents(spark, [])).collect() == []

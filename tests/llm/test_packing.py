@@ -22,7 +22,8 @@ def sequences_needed(histogram):
 
 
 def assert_gapless(placed, capacity):
-    for _, pieces in groupby(sorted(placed, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
+    in_order = sorted(placed, key=lambda row: (row.sequence_id, row.offset))
+    for _, pieces in groupby(in_order, lambda row: row.sequence_id):
         filled = 0
         for piece in pieces:
             assert piece.offset == filled
@@ -60,11 +61,12 @@ def test_plain_histograms(lengths, needed):
 
 
 def test_sequences_hold_every_token_once(spark, tokenizer, encode):
-    rows = [*ODD_ROWS, (1, "a " * 127), (2, "a " * 128), *((number, prose(number, number % 40)) for number in range(200, 300))]
+    rows = [*ODD_ROWS, (1, "a " * 127), (2, "a " * 128)]
+    rows += [(number, prose(number, number % 40)) for number in range(200, 300)]
     packed = pack_pieces(cut_pieces(documents(spark, rows), tokenizer, 0, 128), 128)
     placed = packed.collect()
     encoded = [(doc_id, [*encode(text), 0]) for doc_id, text in rows]
-    expected = [(i, start // 128, start, ids[start : start + 128]) for i, ids in encoded for start in range(0, len(ids), 128)]
+    expected = [(i, at // 128, at, ids[at : at + 128]) for i, ids in encoded for at in range(0, len(ids), 128)]
     assert unordered((*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in placed) == unordered(expected)
     assert_gapless(placed, 128)
 
@@ -75,7 +77,8 @@ def test_sequences_hold_every_token_once(spark, tokenizer, encode):
 
 def test_one_length_may_hold_most_pieces(spark):
     length = F.when(F.col("id") % 5 > 0, 24).otherwise(F.col("id") % 64 + 1).alias("length")
-    pieces = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length, F.lit("x").alias("rank"))
+    pieces = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length)
+    pieces = pieces.withColumn("rank", F.lit("x"))
     placed = pack_pieces(pieces, 64).collect()
     assert len(placed) == 20_000 and {row.rank for row in placed} == {"x"}
     assert_gapless(placed, 64)

@@ -36,4 +36,5 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, enc
 
 
 def test_empty_table(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+    corpus_pipeline.main([data_folder(spark, tmp_path, []), str(tmp_path / "sequences")], spark)
+    assert spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "ids").collect() == []

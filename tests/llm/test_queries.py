@@ -51,7 +51,8 @@ def test_copied_benchmark_items_are_flagged_and_little_else(spark, medium_dir):
 
 def test_toxicity_on_held_out_labels(spark, medium_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in rows_of(medium_dir, "labels")}
-    scores = [row for row in queries.toxicity_scores(spark, medium_dir).collect() if row.held_out and row.doc_id in toxic]
+    held_out = queries.toxicity_scores(spark, medium_dir).where("held_out").collect()
+    scores = [row for row in held_out if row.doc_id in toxic]
     high, low = ([row.score for row in scores if toxic[row.doc_id] == label] for label in (1, 0))
     assert sum(one > other for one in high for other in low) >= 0.85 * len(high) * len(low)
 

@@ -49,7 +49,7 @@ def test_equals_brute_force(spark, length, options):
 
     def patchwork():
         starts = (draw.randrange(len(source)) for _ in range(draw.randrange(6)))
-        return "".join(source[start : start + draw.randrange(35, 120)] + draw.choice(["", "é", "è"]) for start in starts)
+        return "".join(source[at : at + draw.randrange(35, 120)] + draw.choice(["", "é", "è"]) for at in starts)
 
     rows = [*ODD_ROWS, *((draw.choice([None, *range(80)]), patchwork()) for _ in range(150))]
     rows += [(300, "a" * 400), (301, "b" + "a" * 700), (302, "ab" * 90), (303, "ba" * 30), (99, prose("repeated"))]
@@ -58,7 +58,7 @@ def test_equals_brute_force(spark, length, options):
 
 def test_edges_of_the_rule(spark):
     text = prose(1).encode("ascii", "ignore").decode()
-    rows = [(1, text[:80]), (2, text[80:160]), (3, text[:49]), (4, text[:50]), (5, text[55:105]), (6, text[200:260] * 2)]
+    rows = list(enumerate([text[:80], text[80:160], text[:49], text[:50], text[55:105], text[200:260] * 2]))
     assert [removed for _, removed, _ in found_in(spark, rows)] == [[], [], [], [(0, 50)], [], []]
 
 

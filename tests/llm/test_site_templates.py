@@ -19,7 +19,8 @@ def unmarked_page(*paragraphs, advert=0):
     """A page whose markup says nothing about which part is the article."""
     story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     frame = f"<div>{prose('masthead', 90)}</div><div>{prose(f'advert {advert}', 9)}</div>"
-    return f"<body>{frame}<div>{story}<div>Offer {advert}</div><p>Sign up for our letter.</p></div><div><p>{prose('legal', 30)}</p></div>"
+    inserts = f"<div>Offer {advert}</div><p>Sign up for our letter.</p>"
+    return f"<body>{frame}<div>{story}{inserts}</div><div><p>{prose('legal', 30)}</p></div>"
 
 
 @pytest.mark.parametrize(
@@ -33,8 +34,8 @@ def unmarked_page(*paragraphs, advert=0):
         ("<div class='cookie-notice'>C</div><p>Text<span class=ad>Buy</span></p><p hidden>H</p>", "Text"),
         ("<div>Outside, and longer</div><article><header><h1>Head</h1></header><p>Text</p></article>", "Head\nText"),
         ("<article><p>Text</p><div id=comments><article><p>A long reply</p></article></div></article>", "Text"),
-        ("<div><a href=/>Home</a> | <a href=/a>About</a></div><div><p>See</p><p><a href=/b>this</a></div>", "See\nthis"),
-        ("<div>Hi</div><div><div><h1>Head</h1></div><div><p>Story</div></div><div><p>Longer reply</div>", "Head\nStory"),
+        ("<div><a href=/>Home</a> | <a href=/a>Us</a></div><div><p>See</p><p><a href=/b>this</a></div>", "See\nthis"),
+        ("Hi<div><div><h1>Head</h1></div><div><p>Story</div></div><div><p>Longer reply</div>", "Head\nStory"),
         ("<header><h1>Site</h1></header><div><p>Text</p></div>", "Text"),
         ("<form><div class='has-sidebar'><p>Text</p><button>Go</button></div></form>", "Text"),
         ("<nav><a href=/>Home</a></nav><footer>Only a frame</footer>", ""),
@@ -57,7 +58,8 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, options):
     rows = [(n, f"{hosts[n % 2]}/{n}", unmarked_page(*story, advert=n % 4)) for n, story in stories.items()]
     quoting = [prose("masthead", 90), "Sign up for our letter."]
     rows.append((0, "https://other.example/", "<div>{}</div><div><p>{}</p></div>".format(*quoting)))
-    assert texts_of(spark, rows, **options) == {number: "\n".join(story) for number, story in (stories | {0: quoting}).items()}
+    expected = {number: "\n".join(story) for number, story in (stories | {0: quoting}).items()}
+    assert texts_of(spark, rows, **options) == expected
 
 
 def test_odd_rows(spark):

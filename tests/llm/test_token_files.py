@@ -32,9 +32,11 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(name, wordwise, monkeypatch
 def test_documents_survive_any_batch_and_sequence_boundary(tokenizer, encode, length, monkeypatch):
     monkeypatch.setattr(token_files, "BATCH_BYTES", 100)
     texts = [prose(number, number % 30) for number in range(60)]
-    rows = token_files._sequences([pa.record_batch({"doc_id": range(60), "text": texts})], Encoder(tokenizer, END), length)
+    batch = pa.record_batch({"doc_id": range(60), "text": texts})
+    rows = token_files._sequences([batch], Encoder(tokenizer, END), length)
     found = pa.Table.from_batches(token_files._documents(rows, 0))
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in found["ids"].to_pylist()] == [[*encode(t), END] for t in texts]
+    lists = [np.frombuffer(ids, "<u4").tolist() for ids in found["ids"].to_pylist()]
+    assert lists == [[*encode(text), END] for text in texts]
 
 
 def test_round_trip_and_random_access(spark, tmp_path, tokenizer, encode):
@@ -46,7 +48,8 @@ def test_round_trip_and_random_access(spark, tmp_path, tokenizer, encode):
 
     found = read_token_files(spark, folder).orderBy("start").collect()
     lists = [np.frombuffer(row.ids, "<u4").tolist() for row in found]
-    assert unordered(zip((row.doc_id for row in found), lists)) == unordered((i, [*encode(text), END]) for i, text in rows)
+    expected = [(doc_id, [*encode(text), END]) for doc_id, text in rows]
+    assert unordered(zip((row.doc_id for row in found), lists)) == unordered(expected)
     assert [row.doc_id for row in found] == [*sorted(doc_id for doc_id, _ in rows if doc_id is not None), None, None]
     assert [row.start for row in found] == np.cumsum([0, *map(len, lists)])[:-1].tolist()
 
@@ -59,7 +62,7 @@ def test_round_trip_and_random_access(spark, tmp_path, tokenizer, encode):
         assert pa.total_allocated_bytes() <= allocated
         assert (entry.first_token, entry.n_sequences) == (len(stream), len(shard))
         assert {(len(ids), len(mask)) for ids, mask in sequences} == {(64, 64)}
-        stream += [token for ids, mask in sequences for token, is_real in zip(ids.tolist(), mask.to_pylist()) if is_real]
+        stream += [token for ids, mask in sequences for token in ids[mask.to_pylist()].tolist()]
     assert stream == sum(lists, [])
 
 
