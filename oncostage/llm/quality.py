@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ STOP_WORDS = (
 
 REPEAT_WINDOW = 3
 
+_START_BITS = 32
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -111,20 +114,35 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together, so a text of n words costs n log n."""
+    """Sorting brings equal windows together: first all by hash, then those with a twin by their words."""
+    shifts = range(REPEAT_WINDOW)
 
-    def window_at(_: Column, index: Column) -> Column:
-        members = (F.get(words, index + shift) for shift in range(REPEAT_WINDOW))
-        return struct_of(text=F.concat_ws(" ", *members), start=index)
+    def hashed_windows(hashes: Column) -> Column:
+        def hash_above_start(_: Column, start: Column) -> Column:
+            parts = (F.shiftleft(F.get(hashes, start + shift), _START_BITS + shift) for shift in shifts)
+            return F.coalesce(reduce(lambda bits, part: bits.bitwiseXOR(part), parts, start.cast("long")), F.lit(0))
 
-    def with_twin(ordered: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (window["text"] == before["text"]) | (window["text"] == after["text"])
+        count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+        return F.transform(F.slice(hashes, 1, count), hash_above_start)
 
-        return F.filter(ordered, has_twin)
+    def spelled_out(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return struct_of(words=F.slice(words, start + 1, REPEAT_WINDOW), start=start)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    repeated = let(F.sort_array(F.transform(first_words, window_at)), with_twin)
-    covered = F.transform(repeated, lambda window: F.sequence(window["start"], window["start"] + (REPEAT_WINDOW - 1)))
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), hashed_windows)
+    suspects = _with_twin(hashed, lambda window: F.shiftright(window, _START_BITS))
+    repeated = _with_twin(F.transform(suspects, spelled_out), lambda window: window["words"])
+    covered = F.transform(repeated, lambda window: F.array(*(window["start"] + shift for shift in shifts)))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twin(items: Column, lead: Callable[[Column], Column]) -> Column:
+    """The items that share their `lead`, the part by which they sort first, with another."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            return (lead(item) == lead(F.get(ordered, index - 1))) | (lead(item) == lead(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among_neighbours)
