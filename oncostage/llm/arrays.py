@@ -40,6 +40,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
 
 
+def binary_runs(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """The bytes of `data` between consecutive `offsets`, as a binary array that shares them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def overlapping_windows(lengths: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """The owner and start of windows that cover sequences of `lengths`; the last one ends with its sequence."""
     overhang = np.maximum(lengths - size, 0)

@@ -26,14 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from oncostage.errors import InputError
-from oncostage.llm.arrays import run_bounds
+from oncostage.llm.arrays import binary_runs, run_bounds
 from oncostage.llm.collection_bwt import MAX_STRING_LENGTH, window_classes
 from oncostage.llm.corpus import shard_count, texts
 from oncostage.llm.segments import NO_ID, Geometry, Segments, Shard, earliest_copies
 from oncostage.session import new_work_folder
 from oncostage.sources.filesystem import SharedPath
 
-_MESSAGE = pa.schema({"shard": pa.int64(), "bucket": pa.int64(), "size": pa.int64(), "records": pa.binary()})
+# The more buckets there are, the shorter messages get. Below this many bytes they are sent as they are.
+_WORTH_COMPRESSING = 512
+
+_MESSAGE = pa.schema(
+    {"shard": pa.int64(), "bucket": pa.int64(), "size": pa.int64(), "is_compressed": pa.bool_(), "records": pa.binary()}
+)
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = pa.schema({"doc_id": pa.int64(), "removed": _SPANS, "kept": pa.binary()})
 _ANCHOR = np.dtype([("anchor", "<u4"), ("count", "<u4")])
@@ -159,14 +164,18 @@ def _messages(shards: np.ndarray | int, buckets: np.ndarray | int, records: np.n
     """A message for each run of `records` that one shard has for the same bucket, or one bucket for the same shard."""
     shards, buckets = np.broadcast_arrays(shards, buckets)
     bounds = run_bounds(shards + buckets)
-    runs = [records[first:last].tobytes() for first, last in pairwise(bounds)]
-    packed = [pa.compress(run, "zstd", asbytes=True) for run in runs]
-    return pa.table([shards[bounds[:-1]], buckets[bounds[:-1]], list(map(len, runs)), packed], schema=_MESSAGE)
+    offsets = bounds * records[:1].nbytes
+    runs = binary_runs(records.tobytes(), offsets)
+    if is_compressed := records.nbytes >= _WORTH_COMPRESSING * len(runs):
+        runs = [pa.compress(run, "zstd", asbytes=True) for run in runs.to_pylist()]
+    columns = [shards[bounds[:-1]], buckets[bounds[:-1]], np.diff(offsets), np.full(len(runs), is_compressed), runs]
+    return pa.table(columns, schema=_MESSAGE)
 
 
 def _records(messages: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each record of `messages`, and the records, in order of bucket."""
     messages = messages.sort_by("bucket")
-    sizes = messages["size"].to_numpy()
-    runs = (pa.decompress(packed, size, "zstd") for packed, size in zip(messages["records"].to_pylist(), sizes))
+    sizes, runs = messages["size"].to_numpy(), messages["records"].to_pylist()
+    for number in np.flatnonzero(messages["is_compressed"].to_numpy()):
+        runs[number] = pa.decompress(runs[number], sizes[number], "zstd")
     return np.repeat(messages["shard"].to_numpy(), sizes // record.itemsize), np.frombuffer(b"".join(runs), record)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from oncostage.llm.arrays import GOLDEN_64, expand, offsets_of, owners, run_bounds
+from oncostage.llm.arrays import GOLDEN_64, binary_runs, expand, offsets_of, owners, run_bounds
 from oncostage.llm.collection_bwt import FILLER
 
 NO_ID = np.iinfo(np.int64).max
@@ -116,8 +116,7 @@ class Shard:
         spans = pa.StructArray.from_arrays([starts - self.bounds[text], ends - self.bounds[text]], ["start", "end"])
 
         kept = np.delete(self.data, expand(starts, ends - starts))
-        kept_bounds = (self.bounds - offsets_of(ends - starts)[firsts]).astype(np.int32)
-        kept_texts = pa.Array.from_buffers(pa.binary(), len(self.ids), [None, *map(pa.py_buffer, (kept_bounds, kept))])
+        kept_texts = binary_runs(kept, self.bounds - offsets_of(ends - starts)[firsts])
         return pa.ListArray.from_arrays(firsts.astype(np.int32), spans), kept_texts
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from oncostage.errors import InputError
+from oncostage.llm.arrays import binary_runs
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -49,8 +50,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of `ids` between `offsets`, each as the bytes of little-endian unsigned 32-bit integers."""
-    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return binary_runs(ids.astype("<u4", copy=False), 4 * offsets)
 
 
 class Encoder:
