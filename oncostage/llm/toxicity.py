@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import json
 from collections.abc import Iterator
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncostage.llm.arrays import small_batches
@@ -66,3 +69,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "n_windows": windows})
 
     return texts(docs).mapInArrow(score, "doc_id long, score double, n_windows long")
+
+
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write `model` to a new Parquet folder, so that later corpora are scored alike."""
+    arrays = io.BytesIO()
+    np.savez_compressed(arrays, embeddings=model.embeddings, evidence=model.evidence, **model.weights)
+    row = pa.table({"settings": [json.dumps(asdict(model.settings))], "arrays": [arrays.getvalue()]})
+    spark.createDataFrame(row).write.parquet(path)
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that `save_toxicity_model` wrote."""
+    row = spark.read.parquet(path).first()
+    weights = dict(np.load(io.BytesIO(row.arrays)))
+    embeddings, evidence = weights.pop("embeddings"), weights.pop("evidence")
+    return ToxicityModel(Settings(**json.loads(row.settings)), weights, embeddings, evidence)

@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from oncostage.llm.recurrent import Pass, initial_weights
-from oncostage.llm.toxicity import score_toxicity, train_toxicity, training_sample
+from oncostage.llm.toxicity import (
+    load_toxicity_model,
+    save_toxicity_model,
+    score_toxicity,
+    train_toxicity,
+    training_sample,
+)
 from tests.llm.samples import ODD_ROWS, documents, prose, table
 
 # Made-up insults, which share a stem.
@@ -61,6 +67,12 @@ def test_characters_reveal_unseen_forms_anywhere_in_a_long_text(model):
     assert scores == pytest.approx([model.score(pa.array([text]))[0][0] for text in texts], abs=1e-5)
 
 
+def test_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    save_toxicity_model(spark, model, str(tmp_path / "model"))
+    texts = pa.array([text for _, text in labelled(range(20))])
+    assert np.array_equal(load_toxicity_model(spark, str(tmp_path / "model")).score(texts), model.score(texts))
+
+
 def test_odd_rows(spark, model):
     scores = score_toxicity(documents(spark, ODD_ROWS), model).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= row.score < 0.7 for row in scores)
