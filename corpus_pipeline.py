@@ -38,11 +38,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data and `n_chars` counted anew. A null text stays null."""
-    replaced = replace_personal_data(docs, settings.surrogate_secret(spark))
-    if "n_chars" not in docs.columns:
-        return replaced
-    return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with surrogates for personal data. A null text stays null."""
+    return replace_personal_data(docs, settings.surrogate_secret(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,9 +80,13 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     return keyed_rows(docs).join(edits, "row_key", "left").select("row", text.alias("text"), kinds.alias("kinds"))
 
 
-def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
-    """`docs` with the `text` of `pseudonymize`, and all other columns as they are."""
-    return pseudonymize(docs, secret).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def replace_personal_data(docs: DataFrame, secret: str, length_column: str = "n_chars") -> DataFrame:
+    """`docs` with the `text` of `pseudonymize`. Where that changed, so does `length_column`, if there is one."""
+    row = F.col("row").withField("text", F.col("text"))
+    if length_column in docs.columns:
+        row = row.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
+    current = F.when(F.size("kinds") > 0, row).otherwise(F.col("row"))
+    return pseudonymize(docs, secret).select(current.alias("row")).select("row.*")
 
 
 def _mention_pattern(text: Column) -> Column:
