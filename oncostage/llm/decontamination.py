@@ -5,24 +5,27 @@ Texts are searched where they are read. The benchmark goes to them, in blocks of
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncostage.llm.arrays import small_batches
-from oncostage.llm.corpus import ROW_KEY_TYPE, keyed_rows, keyed_texts, row_key, whole_text
+from oncostage.llm.corpus import ROW_KEY_TYPE, keyed_texts, row_key, whole_text
 from oncostage.llm.qgram_search import PassageIndex, Tolerance
+from oncostage.operators.skew import running_totals
 from oncostage.session import new_work_folder, stored
 
+BLOCK_CHARS = 1_000_000
+
 _LEAK = f"row_key {ROW_KEY_TYPE}, item_id long, start long, end long, edits long, coverage double"
 _BYTES_PER_SEARCH = 2**20
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 1_000_000
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """A row per document and `benchmark` item (`item_id`, `text`) that share a passage, in any case and punctuation.
 
@@ -33,13 +36,9 @@ def find_leaks(
     Null and empty texts match nothing, on either side, and long ones are searched whole. Items with
     the same text count as the one with the smallest id. Repeated documents give repeated rows.
     """
-    distinct = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    items = stored(distinct, "benchmark")
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    block_of_item = F.pmod(F.xxhash64("text"), F.lit(blocks))
     folder = new_work_folder(docs.sparkSession, "leaks")
-    for block in range(blocks):
-        _search(docs, items.where(block_of_item == block).toArrow(), tolerance).write.parquet(folder, mode="append")
+    for items in _blocks(benchmark, block_chars):
+        _search(docs, items, tolerance).write.parquet(folder, mode="append")
     return docs.sparkSession.read.schema(_LEAK).parquet(folder)
 
 
@@ -61,10 +60,33 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns."""
-    leaks = find_leaks(docs, benchmark, tolerance).select("row_key")
-    return keyed_rows(docs).join(leaks, "row_key", "left_anti").select("row.*")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """The rows in which `find_leaks` would find nothing, with all their columns. No row is shuffled."""
+    for number, items in enumerate(_blocks(benchmark, block_chars)):
+        remaining = stored(docs, "decontaminated") if number else docs
+        docs = remaining.where(_is_clean(items, tolerance))
+    return docs
+
+
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
+    """The distinct items, in at least one block. Each has `block_chars` at most, but for its first item."""
+    distinct = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
+    items = running_totals(distinct, ["text"], {"chars_so_far": F.length("text")})
+    items = stored(items.withColumn("block", F.floor(F.col("chars_so_far") / block_chars)), "benchmark")
+    for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
+        yield items.where(F.col("block") == block).select("item_id", "text").toArrow()
+
+
+def _is_clean(items: pa.Table, tolerance: Tolerance) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = PassageIndex(items["text"], tolerance)
+        for batch in small_batches((pa.record_batch({"text": texts}) for texts in arrays), _BYTES_PER_SEARCH):
+            yield pa.array(np.isin(np.arange(len(batch)), index.search(batch["text"])["text"], invert=True))
+
+    return is_clean(whole_text())
 
 
 def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:

@@ -69,6 +69,8 @@ def test_leaks_are_located_in_any_case_and_punctuation(spark):
     assert tuple(found[1])[2:] == (len(before), len(before) + len(ITEM), 0, 1.0)
     assert found[3].coverage < 0.3 < found[5].coverage
     assert unordered(find_leaks(documents(spark, rows), benchmark(spark, items), block_chars=1_000)) == unordered(leaks)
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, items), block_chars=1_000)
+    assert kept.select("doc_id").collect() == [(4,)]
 
 
 def test_odd_rows(spark):
