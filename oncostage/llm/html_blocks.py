@@ -92,12 +92,12 @@ class _BlockParser(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         attributes = {name: (value or "").lower() for name, value in attrs}
-        is_furniture = tag in _FURNITURE or bool(attributes) and _is_marked_furniture(attributes)
+        is_furniture = tag in _FURNITURE or (bool(attributes) and _is_marked_furniture(attributes))
         unseen = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         if tag in _BLOCKS:
             self._start_block(tag, is_furniture, _is_marked_content(tag, attributes))
         block = len(self.blocks) - 1 if tag in _BLOCKS else self._open[-1].block
-        unseen = unseen or self._open[-1].unseen or is_furniture and tag not in _BLOCKS
+        unseen = unseen or self._open[-1].unseen or (is_furniture and tag not in _BLOCKS)
         self._open.append(_Open(tag, block, tag in _BLOCKS, unseen))
         self._open_tags[tag] += 1
         if tag == "hr":

@@ -36,13 +36,13 @@ def main_text(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Sequenc
     spine = around_core | around_headline
     marked = [number for number in around_core if blocks[number].is_content]
     articles = [number for number in marked if blocks[number].tag == "article"]
-    frame = max(articles) if articles else min(marked, default=max(around_core & around_headline))
+    frame = max(articles or [min(marked, default=0), *(around_core & around_headline)])
     in_frame = _inherited(blocks, lambda number: number == frame)
-    in_article = in_frame if marked else _inherited(blocks, lambda number: number in (core, headline or core))
+    in_article = in_frame if articles else _inherited(blocks, lambda number: number in (core, headline or core))
 
     def is_template(number: int) -> bool:
         is_insert = blocks[number].tag == "div" and not recurrences[core]
-        is_own = number in spine or in_article[number] and not is_insert
+        is_own = number in spine or (in_article[number] and not is_insert)
         return recurrences[number] >= (Recurrence.SITE_WIDE if is_own else Recurrence.RECURRING)
 
     def is_furniture(number: int) -> bool:
@@ -64,9 +64,11 @@ def _find_article(blocks: Sequence[Block], runs: Sequence[Run], recurrences: Seq
     Prose that the page marks as content outranks all other. Recurring prose counts half, site-wide not at all.
     """
     marked = _inherited(blocks, lambda number: blocks[number].is_content)
+    wrappers = _lineage(blocks, next((number for number, block in enumerate(blocks) if block.tag == "main"), 0))
 
     def is_apart(number: int) -> bool:
-        return blocks[number].is_furniture or blocks[number].tag == "header" and not marked[number]
+        is_page_header = blocks[number].tag == "header" and not marked[number]
+        return number not in wrappers and (blocks[number].is_furniture or is_page_header)
 
     apart = _inherited(blocks, is_apart)
     eligible = [run for run in runs if not apart[run.block] and recurrences[run.block] < Recurrence.SITE_WIDE]

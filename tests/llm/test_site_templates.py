@@ -36,6 +36,7 @@ def unmarked_page(*paragraphs, advert=0):
         ("<article><p>Text</p><div id=comments><article><p>A long reply</p></article></div></article>", "Text"),
         ("<div><a href=/>Home</a> | <a href=/a>Us</a></div><div><p>See</p><p><a href=/b>this</a></div>", "See\nthis"),
         ("Hi<div><div><h1>Head</h1></div><div><p>Story</div></div><div><p>Longer reply</div>", "Head\nStory"),
+        ("<div class=sidebar-wrap><main><div><h1>Head</h1><p>Story</div><div>Reply</div></main></div>", "Head\nStory"),
         ("<header><h1>Site</h1></header><div><p>Text</p></div>", "Text"),
         ("<form><div class='has-sidebar'><p>Text</p><button>Go</button></div></form>", "Text"),
         ("<nav><a href=/>Home</a></nav><footer>Only a frame</footer>", ""),
