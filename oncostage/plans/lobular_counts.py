@@ -43,7 +43,7 @@ class CountPeriod:
 
 def publish_counts(cases: DataFrame, target: Table, period: CountPeriod) -> DataFrame:
     """Replace `target`, with whatever columns it had, by the counts of `cases`, and return it as read back."""
-    target.replace(count_cases(cases, period.years).orderBy("annee", "stage"))
+    target.replace(count_cases(cases, period.years).coalesce(1).sortWithinPartitions("annee", "stage"))
     return target.read()
 
 
