@@ -127,7 +127,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def spelled_out(hashed: Column) -> Column:
         start = hashed.bitwiseAND(2**_START_BITS - 1).cast("int")
-        return struct_of(words=F.slice(words, start + 1, REPEAT_WINDOW), start=start)
+        # Inside a lambda, `slice` would copy all the words for each window.
+        return struct_of(words=F.array(*(F.get(words, start + shift) for shift in shifts)), start=start)
 
     hashed = let(F.transform(words, lambda word: F.xxhash64(word)), hashed_windows)
     suspects = _with_twin(hashed, lambda window: F.shiftright(window, _START_BITS))

@@ -27,6 +27,11 @@ def test_counts_equal_brute_force(spark):
     assert unordered(found) == unordered((doc_id, *counts_of(text or "")) for doc_id, text in rows)
 
 
+def test_long_text_that_repeats_throughout(spark):
+    row = judge_quality(documents(spark, [(1, f"{prose(1, 1_000)}\n" * 200)])).first()
+    assert (row.n_words, row.n_repeat_words, row.n_dup_lines) == (200_000, 200_000, 199)
+
+
 def test_each_rule_rejects_its_own_junk(spark):
     # Deliberately spoiled texts, made up for this test.
     lines = [prose(number, 12) for number in range(10)]
