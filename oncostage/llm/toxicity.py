@@ -31,7 +31,13 @@ def train_toxicity(
     drawn by a hash of the text. Null ids and null labels are left out, and a text with both labels is
     toxic. Without any toxic example the model scores every text 0.
     """
-    return fit_model(training_sample(docs, labels, max_documents, max_bytes), settings)
+    model = fit_model(training_sample(docs, labels, max_documents, max_bytes), settings)
+
+    # The network saw both labels equally often. Their true odds make its score a probability again.
+    is_toxic = F.col("toxic").cast("boolean")
+    toxic, clean = labels.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    model.weights["output_bias"] += np.log((toxic + 1) / (clean + 1))
+    return model
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
