@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from oncostage.functions.collections import first_case, struct_of
 from oncostage.functions.text import or_empty
 from oncostage.llm import pii_patterns as known
-from oncostage.llm.corpus import keyed_rows, keyed_texts, whole_text
+from oncostage.llm.corpus import keyed_rows, whole_text
 from oncostage.llm.surrogates import assign_surrogates
 from oncostage.operators.skew import Salting
 from oncostage.session import stored
@@ -42,20 +42,7 @@ _OPTIONAL_PREFIX = r"^\+1"
 
 def find_entities(docs: DataFrame) -> DataFrame:
     """A row per mention: its document's `row_key`, its `place` there in order, its `spelling`, `kind` and `value`."""
-    spelling = F.col("spelling")
-    by_format = ((spelling.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in known.FORMATTED_KINDS)
-    by_word = [
-        (F.lower(spelling).isin([name.lower() for name in _GIVEN_NAMES]), known.GIVEN_NAME.name),
-        (spelling.rlike(f"^(?!{known.SECRET.pattern}){_NAME_WORD}$"), known.FAMILY_NAME.name),
-    ]
-    bare = F.when(_is_grouped(), F.regexp_replace(spelling, f"{_OPTIONAL_PREFIX}|{_LAYOUT}", "")).otherwise(spelling)
-    spellings = F.regexp_extract_all("text", _mention_pattern(F.col("text")), 0)
-    return (
-        keyed_texts(docs)
-        .select("row_key", F.posexplode(spellings).alias("place", "spelling"))
-        .withColumn("kind", first_case([*by_format, *by_word], known.SECRET.name))
-        .withColumn("value", F.lower(bare))
-    )
+    return _list_mentions(_with_spellings(docs))
 
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
@@ -65,19 +52,15 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     null one stays null. Long texts are searched whole. Rows with null or repeated ids are each rewritten
     on their own text, and repeated rows stay repeated.
     """
-    mentions = stored(find_entities(docs), "mentions")
-    entity = F.concat_ws(":", "kind", "value").alias("entity")
-    surrogates = assign_surrogates(mentions, secret).select(entity, "surrogate")
-    mentions = mentions.select("*", entity)
-    replaced = Salting.measure(mentions, "entity", "row_key").join(mentions, surrogates, "inner")
-    edit = struct_of(place=F.col("place"), kind=F.col("kind"), text=_respelled())
-    edits = stored(replaced.groupBy("row_key").agg(F.sort_array(F.collect_set(edit)).alias("edits")), "edits")
-
+    searched = stored(_with_spellings(docs), "searched")
+    has_mentions = F.size("spellings") > 0
     gaps = F.split(whole_text("row.text"), _mention_pattern(whole_text("row.text")))
     rewritten = F.array_join(F.zip_with(gaps, "edits.text", lambda gap, new: F.concat(gap, or_empty(new))), "")
-    text = F.when(F.isnull("edits"), F.col("row.text")).otherwise(rewritten)
-    kinds = F.coalesce("edits.kind", F.array())
-    return keyed_rows(docs).join(edits, "row_key", "left").select("row", text.alias("text"), kinds.alias("kinds"))
+
+    # The edits grow with the corpus and are never broadcast, so only the rows that have some are joined.
+    changed = searched.where(has_mentions).join(_edits(_list_mentions(searched), secret).hint("merge"), "row_key")
+    unchanged = searched.where(~has_mentions).select("row", "row.text", F.array())
+    return changed.select("row", rewritten.alias("text"), F.col("edits.kind").alias("kinds")).union(unchanged)
 
 
 def replace_personal_data(docs: DataFrame, secret: str, length_column: str = "n_chars") -> DataFrame:
@@ -89,6 +72,37 @@ def replace_personal_data(docs: DataFrame, secret: str, length_column: str = "n_
     return pseudonymize(docs, secret).select(current.alias("row")).select("row.*")
 
 
+def _with_spellings(docs: DataFrame) -> DataFrame:
+    text = whole_text("row.text")
+    return keyed_rows(docs).withColumn("spellings", F.regexp_extract_all(text, _mention_pattern(text), 0))
+
+
+def _list_mentions(searched: DataFrame) -> DataFrame:
+    spelling = F.col("spelling")
+    by_format = ((spelling.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in known.FORMATTED_KINDS)
+    by_word = [
+        (F.lower(spelling).isin([name.lower() for name in _GIVEN_NAMES]), known.GIVEN_NAME.name),
+        (spelling.rlike(f"^(?!{known.SECRET.pattern}){_NAME_WORD}$"), known.FAMILY_NAME.name),
+    ]
+    bare = F.when(_is_grouped(), F.regexp_replace(spelling, f"{_OPTIONAL_PREFIX}|{_LAYOUT}", "")).otherwise(spelling)
+    return (
+        searched.select("row_key", F.posexplode_outer("spellings").alias("place", "spelling"))
+        .dropna(subset="place")
+        .withColumn("kind", first_case([*by_format, *by_word], known.SECRET.name))
+        .withColumn("value", F.lower(bare))
+    )
+
+
+def _edits(mentions: DataFrame, secret: str) -> DataFrame:
+    """Per `row_key`: the `kind` and the new `text` of each of its mentions, in order."""
+    entity = F.concat_ws(":", "kind", "value").alias("entity")
+    mentions = stored(mentions.select("*", entity), "mentions")
+    surrogates = assign_surrogates(mentions, secret).select(entity, "surrogate")
+    replaced = Salting.measure(mentions, "entity", "row_key").join(mentions, surrogates, "inner")
+    edit = struct_of(place=F.col("place"), kind=F.col("kind"), text=_respelled())
+    return replaced.groupBy("row_key").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+
+
 def _mention_pattern(text: Column) -> Column:
     """The pattern of all mentions in one text: the fixed formats, and the words of the names that it introduces."""
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
