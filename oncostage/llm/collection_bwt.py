@@ -49,9 +49,10 @@ def build_transform(strings: np.ndarray, folder: str, block: int = BLOCK_ENTRIES
         columns = [*np.ascontiguousarray(strings.T[::-1]), np.full(len(rows), FILLER, np.uint8)]
         for number, column in enumerate(columns):
             size += np.count_nonzero(changes.string >= 0)
-            with system.open_input_stream(f"{own}/{number}") as old, system.open_output_stream(f"{own}/{number + 1}") as new:
+            last_file, next_file = f"{own}/{number}", f"{own}/{number + 1}"
+            with system.open_input_stream(last_file) as old, system.open_output_stream(next_file) as new:
                 changes = _insert_column(old, new, column, changes, size, block)
-            system.delete_file(f"{own}/{number}")
+            system.delete_file(last_file)
         with system.open_input_stream(f"{own}/{len(columns)}") as finished:
             return _unpack(_read(finished, size))
     finally:
@@ -63,7 +64,7 @@ def window_classes(strings: np.ndarray, length: int, folder: str) -> np.ndarray:
     symbols, prefixes = build_transform(strings, folder)
     intervals = np.cumsum(prefixes < length, dtype=np.int32)
     one_longer = np.empty(len(symbols), np.int32)
-    one_longer[np.argsort(symbols, kind="stable")] = np.arange(len(strings), len(strings) + len(symbols), dtype=np.int32)
+    one_longer[np.argsort(symbols, kind="stable")] = len(strings) + np.arange(len(symbols), dtype=np.int32)
 
     classes = np.full((len(strings), strings.shape[1] - length + 1), -1, np.int32)
     rows = suffixes = np.arange(len(strings))
@@ -78,19 +79,18 @@ def window_classes(strings: np.ndarray, length: int, folder: str) -> np.ndarray:
 def _insert_column(
     old: pa.NativeFile, new: pa.NativeFile, column: np.ndarray, changes: _Changes, size: int, block: int
 ) -> _Changes:
-    scan = _Scan()
+    scan = _Scan(block)
     for start in range(0, size, block):
         first, last = np.searchsorted(changes.position, [start, start + block])
         places, strings = changes.position[first:last] - start, changes.string[first:last]
-        inserted = np.full(min(block, size - start), -1, np.int32)
-        inserted[places] = strings
-        is_old = inserted < 0
-        entries = np.empty(len(inserted), _ENTRY)
+        is_new, inserted = np.zeros(min(block, size - start), bool), np.empty(block, np.int32)
+        is_new[places], inserted[places] = strings >= 0, strings
+        entries = np.empty(len(is_new), _ENTRY)
         entries[places] = column.take(strings)
-        entries[is_old] = _read(old, np.count_nonzero(is_old))
+        entries[~is_new] = _read(old, len(is_new) - np.count_nonzero(is_new))
         entries.view(np.uint8)[2 * places + 1] = changes.prefix[first:last]
         new.write(entries)
-        scan.feed(*_unpack(entries), inserted, ~is_old)
+        scan.feed(entries, is_new, inserted)
     return scan.changes(empty_suffixes=len(column))
 
 
@@ -101,33 +101,38 @@ class _Scan:
     the one above it one more than the least prefix since the symbol's previous occurrence.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, block: int) -> None:
+        self._place_bits = np.arange(block, dtype=np.uint32) << 1
         self._seen = np.zeros(FILLER, np.int64)
         self._shared = np.zeros(FILLER, np.uint8)
         self._found = [(np.empty(0, np.uint8), np.empty(0, np.int64), np.empty(0, np.uint8), np.empty(0, np.int32))]
 
-    def feed(self, symbols: np.ndarray, prefixes: np.ndarray, inserted: np.ndarray, is_new: np.ndarray) -> None:
-        order = np.argsort(symbols, kind="stable")
-        bounds = np.searchsorted(symbols, np.arange(FILLER + 1, dtype=np.uint8), sorter=order)
-        order, present = order[: bounds[-1]], np.flatnonzero(np.diff(bounds))
+    def feed(self, entries: np.ndarray, is_new: np.ndarray, inserted: np.ndarray) -> None:
+        # Sorting words of symbol, place and newness is several times faster than a stable argsort and a gather.
+        words = np.left_shift(entries, 24, dtype=np.uint32)
+        words |= self._place_bits[: len(words)]
+        words |= is_new
+        words.sort()
+        bounds = np.searchsorted(words, np.arange(FILLER + 1, dtype=np.uint32) << 24)
+        words, present = words[: bounds[-1]], np.flatnonzero(np.diff(bounds))
 
         # New entries change their own prefix and the next occurrence's, which a block's first one may be.
-        affected = is_new.take(order)
+        affected = (words.astype(np.uint8) & 1).view(bool)
         affected[1:] |= affected[:-1].copy()
         affected[bounds[present]] = True
         ranks = np.flatnonzero(affected)
         heads = np.searchsorted(ranks, bounds[present])
-        places, since = order.take(ranks), order.take(ranks - 1) + 1
+        own, since = words[ranks], _place(words[ranks - 1]) + 1
         since[heads] = 0
-        longer = np.append(prefixes + np.uint8(1), np.full(2, FILLER, np.uint8))
-        shared = _range_minima(longer, since, places + 1)
+        longer = np.append(_unpack(entries)[1] + np.uint8(1), np.full(2, FILLER, np.uint8))
+        shared = _range_minima(longer, since, _place(own) + 1)
         shared[heads] = np.minimum(shared[heads], self._shared[present])
-        symbol = symbols.take(places)
-        self._found.append((symbol, ranks + (self._seen - bounds[:-1]).take(symbol), shared, inserted.take(places)))
+        ranks += np.repeat((self._seen - bounds[:-1])[present], np.diff(heads, append=len(ranks)))
+        self._found.append(((own >> 24).astype(np.uint8), ranks, shared, np.where(own & 1, inserted[_place(own)], -1)))
 
         self._seen += np.diff(bounds)
         self._shared = np.minimum(self._shared, longer.min())
-        self._shared[present] = _range_minima(longer, order[bounds[present + 1] - 1] + 1, len(symbols) + 1)
+        self._shared[present] = _range_minima(longer, _place(words[bounds[present + 1] - 1]) + 1, len(entries) + 1)
 
     def changes(self, empty_suffixes: int) -> _Changes:
         symbol, rank, shared, string = map(np.concatenate, zip(*self._found))
@@ -136,6 +141,10 @@ class _Scan:
         return _Changes(position.take(order), shared.take(order), string.take(order))
 
 
+def _place(words: np.ndarray) -> np.ndarray:
+    return (words & 0xFFFFFF) >> 1
+
+
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray | int) -> np.ndarray:
     """Ascending ranges are asked for backwards, so that `reduceat` spends nothing on the gaps between them."""
     edges = np.empty((len(starts), 2), np.int64)
