@@ -53,8 +53,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of `group_near_duplicates`, one row with the smallest id, with all its columns."""
     groups = _with_first_of_group(docs, shingle_words, max_distance, subtree_size)
-    firsts = groups.where(F.col("row_key") == F.col("first")).select("row_key")
-    return keyed_rows(docs).join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    # An inner join on a plain key leaves the rows partitioned for the next step, so the texts are shuffled once.
+    key = F.col("row_key").cast("string").alias("key")
+    firsts = groups.where(F.col("row_key") == F.col("first")).select(key).distinct()
+    return keyed_rows(docs).select(key, "row").join(firsts, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprint_texts(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -81,5 +82,12 @@ def test_one_row_of_each_group_stays(spark):
     assert unordered(kept.select("doc_id")) == unordered(zip([101, 104, 105, None, 106, 106, 3, -5]))
 
 
+def test_texts_are_shuffled_once(spark, small_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(spark.read.parquet(f"{small_dir}/documents.parquet")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\b(row|text|valueSet)#", columns)]) == 1
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
