@@ -20,6 +20,7 @@ import pyarrow as pa
 
 from oncostage.llm.arrays import (
     GOLDEN_64,
+    SPACE,
     FoldedTexts,
     expand,
     gram_hashes,
@@ -34,6 +35,7 @@ BATCH_BYTES = 2**20
 GRAM_SIZES = (3, 4, 5, 6)
 SLOT_BITS = 19
 
+_SLOTS = 2 << SLOT_BITS
 _EVIDENCE_FEATURES = 3
 _FOLDS = 10
 _SMOOTHING = 4.0
@@ -89,7 +91,7 @@ class Windows:
         pairs = pd.unique((self.text * vocabulary + self.words)[(self.words >= 0) & chosen[self.text]])
         counts = np.bincount(pairs % max(vocabulary, 1), minlength=vocabulary)
         weights = np.concatenate([counts, np.repeat(counts, np.diff(self.gram_offsets))])
-        return np.bincount(np.concatenate([self.word_slots, self.gram_slots]), weights, 2 << SLOT_BITS)
+        return np.bincount(np.concatenate([self.word_slots, self.gram_slots]), weights, _SLOTS)
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
         """For each text with words, its window with the highest of `scores`."""
@@ -139,18 +141,14 @@ def fit_model(sample: pa.Table, settings: Settings) -> ToxicityModel:
     """Train on the `text` and boolean `toxic` of a sample. Without both labels, every score is the one seen, or 0."""
     random = np.random.default_rng(settings.seed)
     parts = list(_training_parts(sample, settings))
-    counts = np.zeros((_FOLDS, 2, 2 << SLOT_BITS), np.float32)
-    for fold, windows, toxic in parts:
-        counts[fold] += [windows.slot_counts(~toxic), windows.slot_counts(toxic)]
-    total = counts.sum(axis=0)
+    evidence, *held_out_evidence = _count_evidence(parts)
     weights = initial_weights(2 * settings.embedding + _EVIDENCE_FEATURES, settings.hidden, random)
-    embeddings = np.zeros((2 << SLOT_BITS, settings.embedding), np.float32)
-    if not total.any(axis=1).all():
-        weights["output_bias"][:] = np.inf if total[1].any() else -np.inf
-        return ToxicityModel(settings, weights, embeddings, np.zeros(2 << SLOT_BITS, np.float32))
+    model = ToxicityModel(settings, weights, np.zeros((_SLOTS, settings.embedding), np.float32), evidence)
+    labels = {label for _, windows, toxic in parts for label in toxic[windows.text].tolist()}
+    if len(labels) < 2:
+        weights["output_bias"][:] = np.inf if True in labels else -np.inf
+        return model
 
-    model = ToxicityModel(settings, weights, embeddings, _evidence(total))
-    held_out_evidence = [_evidence(total - own) for own in counts]
     optimizer = Adam(weights)
     for epoch in range(settings.epochs):
         examples = _WorstWindows(model, [(*part, held_out_evidence[fold]) for fold, *part in parts], epoch > 0)
@@ -173,10 +171,13 @@ class _WorstWindows:
             else:
                 telling = features[:, -_EVIDENCE_FEATURES:].max(axis=1, initial=0) ** 4
                 worst = windows.worst((telling[windows.words] * (windows.words >= 0)).sum(axis=0))
-            words = np.where(windows.words >= 0, windows.words + vocabulary, -1)[:, worst].T
-            slots = windows.word_slots, windows.gram_slots, np.diff(windows.gram_offsets)
-            fields.append((words, toxic[windows.text[worst]], features[:, -_EVIDENCE_FEATURES:].copy(), *slots))
-            vocabulary += len(features)
+            words = windows.words[:, worst].T
+            used, local = np.unique(np.maximum(words, 0), return_inverse=True)
+            sizes = np.diff(windows.gram_offsets)[used]
+            slots = windows.word_slots[used], windows.gram_slots[expand(windows.gram_offsets[used], sizes)], sizes
+            words = np.where(words >= 0, local + vocabulary, -1)
+            fields.append((words, toxic[windows.text[worst]], features[used, -_EVIDENCE_FEATURES:], *slots))
+            vocabulary += len(used)
         joined = map(np.concatenate, zip(*fields))
         self._words, self._toxic, self._evidence, self._word_slots, self._gram_slots, self._gram_sizes = joined
         self._gram_offsets = offsets_of(self._gram_sizes)
@@ -184,7 +185,8 @@ class _WorstWindows:
     def learn_from(self, random: np.random.Generator) -> Weights:
         """Draw as many toxic windows as others, move their slots' embeddings, and return the network's gradients."""
         settings, embeddings = self._model.settings, self._model.embeddings
-        drawn = np.concatenate([random.choice(np.flatnonzero(self._toxic == kind), settings.batch // 2) for kind in (0, 1)])
+        by_label = np.flatnonzero(~self._toxic), np.flatnonzero(self._toxic)
+        drawn = np.concatenate([random.choice(windows, settings.batch // 2) for windows in by_label])
         words = self._words[drawn].T
         used, local = np.unique(np.maximum(words, 0), return_inverse=True)
         sizes = self._gram_sizes[used]
@@ -218,6 +220,20 @@ def _training_parts(sample: pa.Table, settings: Settings) -> Iterator[tuple[int,
             yield fold, Windows(batch["text"], settings), batch["toxic"].to_numpy(zero_copy_only=False)
 
 
+def _count_evidence(parts: list[tuple[int, Windows, np.ndarray]]) -> list[np.ndarray]:
+    """The evidence from all folds, then for each fold the evidence from the others."""
+
+    def counts_of(fold: int) -> np.ndarray:
+        counts = np.zeros((2, _SLOTS), np.float32)
+        for _, windows, toxic in (part for part in parts if part[0] == fold):
+            counts[0] += windows.slot_counts(~toxic)
+            counts[1] += windows.slot_counts(toxic)
+        return counts
+
+    total = sum(map(counts_of, range(_FOLDS)))
+    return [_evidence(total), *(_evidence(total - counts_of(fold)) for fold in range(_FOLDS))]
+
+
 def _evidence(counts: np.ndarray) -> np.ndarray:
     """Each slot's log odds of being in a toxic text, less those of any slot, shrunk towards zero if it is rare."""
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
@@ -227,11 +243,10 @@ def _evidence(counts: np.ndarray) -> np.ndarray:
 
 def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The sum over a word of a hash of each character with its place."""
-    sizes = np.diff(starts, append=len(codes))
-    terms = (codes[len(codes) - sizes.sum() :] + (expand(np.zeros_like(sizes), sizes) << 21)).view(np.uint64) * GOLDEN_64
-    sums = np.cumsum((terms ^ terms >> np.uint64(29)) * GOLDEN_64)
-    sums = np.concatenate([np.zeros(1 + len(codes) - len(sums), np.uint64), sums])
-    return sums[ends] - sums[starts]
+    sizes = ends - starts
+    places = expand(np.zeros_like(sizes), sizes)
+    terms = (codes[codes != SPACE] + (places << 21)).view(np.uint64) * GOLDEN_64
+    return np.add.reduceat((terms ^ terms >> np.uint64(29)) * GOLDEN_64, offsets_of(sizes)[:-1])
 
 
 def _gram_slots(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
