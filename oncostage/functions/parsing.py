@@ -89,7 +89,8 @@ def integer_cell(text: Column) -> Column:
         size = F.abs(number.try_cast("double"))
         return F.when(size < 0.5, 0).when(size < 1e10, F.concat(sign, F.lit("0"), digits).try_cast("int"))
 
-    return let(F.regexp_substr(text, F.lit(_NUMBER)), truncated)
+    plain = F.when(text.isNull() | text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
+    return plain.otherwise(let(F.regexp_substr(text, F.lit(_NUMBER)), truncated))
 
 
 def date_cell(text: Column) -> Column:
