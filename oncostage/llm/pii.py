@@ -1,7 +1,7 @@
 """Replacing personal data with realistic surrogates, in DataFrame operations only.
 
-It finds e-mail and IP addresses, phone, card, bank account and social security numbers, access tokens
-and names. A name is recognised by a title or a listed given name, and each of its words is then
+It finds e-mail, IP and street addresses, phone, card, bank account and social security numbers, access
+tokens and names. A name is recognised by a title or a listed given name, and each of its words is then
 replaced wherever that document has it with a capital. All mentions of an entity get the same
 surrogate in every document, each in its own case and layout.
 

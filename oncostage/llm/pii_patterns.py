@@ -15,19 +15,32 @@ _TOKEN_PREFIX = "AKIA|AIza|gh[pousr]_|glpat-|hf_|sk-|sk_live_|xox[abps]-"
 _QUOTED_HEX = r"""(?<=["'])[0-9A-Fa-f]{32,}+(?=["'])"""
 _AFTER_SECRET_NAME = r"""(?<=(?i:key|passwd|password|secret|token)["']?\s?[:=]\s?["']?|Bearer )"""
 
+# The words for a street in four languages, and the small words within French and Spanish street names.
+_ENGLISH_STREET = "avenue|boulevard|lane|road|street|ave|blvd|rd|st"
+_FRENCH_STREET = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+_GERMAN_STREET = "allee|gasse|platz|straße|strasse|weg"
+_SPANISH_STREET = "avenida|calle|paseo|plaza"
+_PARTICLE = "de|del|des|du|la|las|le|los"
+
+_PROPER_WORD = r"\p{Lu}\p{L}{1,39}+"
+_STREET_NAME = rf"(?:(?:{_PARTICLE}) ){{0,2}}(?:[dl]['’])?{_PROPER_WORD}(?:[ -]{_PROPER_WORD}){{0,2}}"
+_NUMBER_AFTER_STREET = r"[1-9]\d{0,2}[a-z]?(?![.-]\d| \d{3}[.-])"
+
 
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data that `pattern` finds.
 
-    A surrogate keeps the part of the lower-cased value that `head` matches, and the one that `tail`
-    does. In a `grouped` kind, spaces and punctuation are mere layout: they don't tell values apart.
+    A surrogate keeps the part of the lower-cased value that `head` matches, the one that `tail` does,
+    and between them the `common_words`, which have two characters or more. In a `grouped` kind, spaces
+    and punctuation are mere layout: they don't tell values apart.
     """
 
     name: str
     pattern: str = ""
     head: str = ""
     tail: str = ""
+    common_words: str = "(?!)"
     grouped: bool = False
 
 
@@ -49,6 +62,15 @@ PHONE = Kind(
 )
 IPV4 = Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)")
 IPV6 = Kind("ipv6", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\w?\w?\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}")
+STREET_ADDRESS = Kind(
+    "street_address",
+    rf"[1-9]\d{{0,4}}[A-Za-z]? (?:{_PROPER_WORD} ){{1,3}}(?=\p{{Lu}})(?i:{_ENGLISH_STREET})"
+    rf"|[1-9]\d{{0,3}},? (?iu:{_FRENCH_STREET}) {_STREET_NAME}"
+    rf"|(?=\p{{Lu}})(?:(?i:{_SPANISH_STREET}) {_STREET_NAME},?|{_PROPER_WORD}(?<=\p{{L}}(?:{_GERMAN_STREET})))"
+    rf" {_NUMBER_AFTER_STREET}",
+    common_words=rf"{WORD_START}(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_PARTICLE}){WORD_END}"
+    rf"|{WORD_START}[dl]['’]|(?:{_GERMAN_STREET})(?= \d)",
+)
 SECRET = Kind(
     "secret",
     rf"(?:{_TOKEN_PREFIX})[\w-]{{16,}}+"
@@ -61,7 +83,7 @@ GIVEN_NAME = Kind("given_name")
 FAMILY_NAME = Kind("family_name", tail="(?<=..)(?:[ое]ва?|ина?|ская|ский|ος|ου|ης|ας)")
 
 # The kinds that show in the value itself, in the order in which they are tried.
-FORMATTED_KINDS = (EMAIL, IBAN, CARD, SOCIAL_SECURITY, PHONE, IPV4, IPV6)
+FORMATTED_KINDS = (EMAIL, IBAN, CARD, SOCIAL_SECURITY, PHONE, IPV4, IPV6, STREET_ADDRESS)
 KINDS = (*FORMATTED_KINDS, SECRET, GIVEN_NAME, FAMILY_NAME)
 
 # Forms of address in English, French, German and Spanish.

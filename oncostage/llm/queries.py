@@ -5,6 +5,8 @@ A folder holds `documents`, `labels`, `benchmark` and `pages` as `<name>.parquet
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from oncostage.llm.tokenizing import tokenizer_path
 from oncostage.llm.toxicity import score_toxicity, train_toxicity
 from oncostage.session import new_work_folder
 
+log = logging.getLogger(__name__)
+
 TOKENIZER = "word_bpe_49k.json"
 FILE_END_ID = 2
 PACKING_END_ID = 0
@@ -45,8 +49,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The secret behind the surrogates of personal data."""
-    return spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
+    """The secret behind the surrogates of personal data. Falling back on the public one is logged."""
+    secret = spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
+    if secret == EXAMPLE_SECRET:
+        log.warning("surrogates use a public secret and can be traced back; set %s for real data", SECRET_SETTING)
+    return secret
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

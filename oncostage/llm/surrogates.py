@@ -79,16 +79,20 @@ def _candidate(secret: str, draw: int) -> Column:
 
 
 def _lookalike(seed: Column, widening: int) -> Column:
-    """The value with each letter and digit between its head and its tail redrawn."""
+    """The value with each letter and digit between its head and its tail redrawn, but for common words."""
     value, kind = F.col("value"), F.col("kind")
     head = or_empty(F.regexp_substr(value, lookup({each.name: f"^(?:{each.head})" for each in known.KINDS}, kind)))
     tail = or_empty(F.regexp_substr(value, lookup({each.name: f"(?:{each.tail})$" for each in known.KINDS}, kind)))
     body = F.substring(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
     is_hex = kind.isin(known.SECRET.name, known.IPV6.name) & body.rlike("^[0-9a-f:-]+$")
-    shape = F.split(F.concat(F.repeat(F.left(body, F.lit(1)), widening), body), "")
+    word_or_character = lookup({each.name: f"{each.common_words}|." for each in known.KINDS}, kind)
+    shape = F.regexp_extract_all(F.concat(F.repeat(F.left(body, F.lit(1)), widening), body), word_or_character, 0)
 
     def redrawn(in_hex: Column) -> Column:
-        return F.transform(shape, lambda character, place: _redraw(character, F.xxhash64(seed, place), in_hex))
+        def replacement(part: Column, place: Column) -> Column:
+            return F.when(F.length(part) > 1, part).otherwise(_redraw(part, F.xxhash64(seed, place), in_hex))
+
+        return F.transform(shape, replacement)
 
     return F.concat(head, F.array_join(let(is_hex, redrawn), ""), tail)
 
