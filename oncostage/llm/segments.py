@@ -93,7 +93,7 @@ class Shard:
     def single_windows(self, segments: Segments) -> Segments:
         """Each window of `segments` as a segment of its own, with the hash of all its bytes as anchor."""
         starts = segments.windows()
-        return Segments(starts, np.ones_like(starts), _mix(self._hashes(starts, self.geometry.window)))
+        return Segments(starts, np.ones_like(starts), _mix(_hashes(self.data, starts, self.geometry.window)))
 
     def rows(self, segments: Segments) -> np.ndarray:
         """The segments' bytes, each at the end of a row of `FILLER`."""
@@ -126,20 +126,13 @@ class Shard:
     def _anchor_runs(self, first: int) -> tuple[np.ndarray, np.ndarray]:
         most = self.geometry.windows_per_segment
         last = min(first + _WINDOWS_PER_STEP, len(self.data) - self.geometry.window + 1)
-        least, covered = self._hashes(slice(first, last + most - 1), self.geometry.anchor), 1
+        least, covered = _hashes(self.data, slice(first, last + most - 1), self.geometry.anchor), 1
         while covered < most:
             reach = min(covered, most - covered)
             least, covered = np.minimum(least[:-reach], least[reach:]), covered + reach
         changed = run_bounds(least)[:-1]
         return first + changed, least[changed]
 
-    def _hashes(self, starts: slice | np.ndarray, length: int) -> np.ndarray:
-        words = np.ndarray(len(self.data) - _WORD + 1, "<u8", self.data, strides=1)
-        hashes = np.uint64(0)
-        for offset in (*range(0, length - _WORD, _WORD), length - _WORD):
-            hashes = _mix(hashes ^ words[offset:][starts])
-        return hashes
-
 
 def earliest_copies(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct row of bytes, in sorted order, a copy with the smallest id; and each row's place there."""
@@ -150,5 +143,34 @@ def earliest_copies(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return order[run_bounds(numbers[order])[:-1]], numbers
 
 
+def may_recur(rows: np.ndarray, window: int) -> np.ndarray:
+    """For each place in `rows` where `window` bytes follow, whether the hash of those bytes occurs twice there."""
+    recurs = np.zeros((len(rows), rows.shape[1] - window + 1), bool)
+    places = np.flatnonzero(rows[:, : recurs.shape[1]] != FILLER)
+    hashes = _hashes(rows.ravel(), places + places // recurs.shape[1] * (window - 1), window)
+    place_bits = np.uint64(2 ** recurs.size.bit_length() - 1)
+    keys = np.sort(hashes & ~place_bits | places.astype(np.uint64))
+    twins = np.flatnonzero(keys[1:] ^ keys[:-1] <= place_bits)
+    recurs.ravel()[np.append(keys[twins], keys[twins + 1]) & place_bits] = True
+    return recurs
+
+
+def trim_rows(rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row from its first `wanted` window to its last, after `FILLER`; and how far that moved it to the right."""
+    shifts, width = wanted[:, ::-1].argmax(axis=1), rows.shape[1]
+    padded = np.append(np.zeros(width, np.uint8), rows)
+    trimmed = sliding_window_view(padded, width)[np.arange(1, len(rows) + 1) * width - shifts]
+    trimmed[np.arange(width) < (wanted.argmax(axis=1) + shifts)[:, None]] = FILLER
+    return trimmed, shifts
+
+
+def _hashes(data: np.ndarray, starts: slice | np.ndarray, length: int) -> np.ndarray:
+    words = np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=1)
+    hashes = np.uint64(0)
+    for offset in (*range(0, length - _WORD, _WORD), length - _WORD):
+        hashes = _mix(hashes ^ words[offset:][starts])
+    return hashes
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> np.uint64(32)) * GOLDEN_64
