@@ -18,7 +18,8 @@ from oncostage.functions.text import empty_to_null, squeeze
 T_CATEGORY = "(?:is|x|0|1mi|[123][abc]?|4[abcd]?)"
 N_CATEGORY = "(?:x|0|1mi|1sn|[13][abc]?|2[ab]?)"
 M_CATEGORY = "(?:x|0|1[abcd]?)"
-_PREFIX = "([cpyrai]{0,4})"
+_PREFIX_LETTERS = "[cpyrai]{0,4}"
+_PREFIX = f"({_PREFIX_LETTERS})"
 SEPARATOR = f"{OPTIONAL_SPACE}[/,;:=-]?{OPTIONAL_SPACE}"
 
 # Only an ASCII letter or digit keeps a token from standing free.
@@ -38,13 +39,23 @@ LOOSE_FORM = f"{_T}{ANY}{{0,120}}?{_N}{ANY}{{0,80}}?{_PREFIX}(m{M_CATEGORY})"
 POST_TREATMENT = "post_treatment"
 
 
+def from_axis(form: str, axes: str) -> str:
+    """A quicker pattern for the matches of `LONE_TOKEN` or `STRICT_FORM`, which it captures as its first group.
+
+    It looks for one of the letters `axes` before a category, which is rare, and only there steps back
+    over the prefix to try `form`. Unlike loose ones, the matches of these two forms can't overlap.
+    """
+    return f"(?i)[{axes}][xi0-4](?<=[x0-4]|ti(?=s))(?<=(?=({form})){_PREFIX_LETTERS}..)"
+
+
 def lone_tokens(text: Column | str) -> Column:
     """The free-standing tokens of a text: `prefix`, `value` and `before_irm` (followed by "IRM")."""
 
     def token(groups: Column) -> Column:
         return struct_of(prefix=groups[0], value=groups[1], before_irm=groups[2] != "")
 
-    return F.transform(F.transform(find_all(text, LONE_TOKEN), lambda match: groups_of(match, LONE_TOKEN, 3)), token)
+    matches = find_all(text, from_axis(LONE_TOKEN, "tnm"), 1)
+    return F.transform(F.transform(matches, lambda match: groups_of(match, LONE_TOKEN, 3)), token)
 
 
 def is_post_treatment(prefix: Column) -> Column:

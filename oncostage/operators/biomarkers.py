@@ -45,14 +45,15 @@ HISTOLOGY_CONCEPTS = (*_HISTOLOGIES, "in_situ_only", "carcinoma_in_situ", "invas
 # Staining intensities in words, accents removed.
 _INTENSITY_WORDS = {"faible": "+", "modere": "++", "fort": "+++", "intense": "+++"}
 
-# The values that follow a marker. Each pattern captures the value as its only group.
+# The values that follow a marker. Each pattern captures the value as its only group. Testing for
+# a word edge is slow, so a value's first character is tested before it.
 _GRADE = f"{OPTIONAL_SPACE}(?:de{SPACES})?(?:grade{OPTIONAL_SPACE})?(i{{1,3}}|[123]){WORD_END}"
 _SUBSCORES = rf"\(([123](?:{OPTIONAL_SPACE},{OPTIONAL_SPACE}[123]){{2}})\)"
-_PERCENTAGE = f"{WORD_START}(100|[1-9]?[0-9]){OPTIONAL_SPACE}%"
+_PERCENTAGE = f"(?=[0-9]){WORD_START}(100|[1-9]?[0-9]){OPTIONAL_SPACE}%"
 _INTENSITY = (
-    rf"{WORD_START}intensit[eé]{OPTIONAL_SPACE}[:=]?{OPTIONAL_SPACE}(0|\+{{1,3}}|faible|mod[eé]r[eé]|fort|intense)"
+    rf"(?=i){WORD_START}intensit[eé]{OPTIONAL_SPACE}[:=]?{OPTIONAL_SPACE}(0|\+{{1,3}}|faible|mod[eé]r[eé]|fort|intense)"
 )
-_HER2_SCORE = rf"{WORD_START}(?:score{OPTIONAL_SPACE})?(0|[123]\+)"
+_HER2_SCORE = rf"(?=[s0-3]){WORD_START}(?:score{OPTIONAL_SPACE})?(0|[123]\+)"
 _CPS_NUMBER = f"{OPTIONAL_SPACE}[=:<>≥≤]?{OPTIONAL_SPACE}([0-9]+)"
 
 

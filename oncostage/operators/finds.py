@@ -25,8 +25,10 @@ def _spaced(*items: str) -> str:
     return OPTIONAL_SPACE.join(items)
 
 
+# Testing for an edge is slow, so these patterns first test for a letter, which rules out most positions.
+
 # A pathological TNM, whose tokens may be spaced out: "p T 1c p N 0".
-_PT = TOKEN_START + _spaced("p", "t", f"({T_CATEGORY})")
+_PT = "(?i)" + _spaced(f"p(?<={TOKEN_START}.)", "t", f"({T_CATEGORY})")
 _PN = _spaced("p?", "n", f"({N_CATEGORY})")
 _PM = _spaced("p?", "m", "(x|0|1[abc]?)")
 _FULL_PTNM = f"{_PT}{SEPARATOR}{_PN}{SEPARATOR}(?:{_PM})?"
@@ -34,13 +36,13 @@ _LONE_PT = _PT + TOKEN_END
 
 # A stated stage: "stade IIB", "stage AJCC 2".
 _STAGE_LABEL = "(?:[0-4]|iv|i{1,3}[abc]?)"
-_STAGE_PHRASE = WORD_START + _spaced("sta[dg]e", "(?:ajcc)?", _STAGE_LABEL) + WORD_END
+_STAGE_PHRASE = _spaced(f"sta[dg]e(?<={WORD_START}.{{5}})", "(?:ajcc)?", _STAGE_LABEL) + WORD_END
 
 # A melanoma's thickness: "Breslow 2,5 mm", "2,5 mm d'épaisseur selon Breslow".
 _THICKNESS = "[0-9]++(?:[.,][0-9]++)?"
 _BRESLOW_FIRST = _spaced("breslow", "(?:de|:|=)?", _THICKNESS, "mm")
 _BRESLOW_LAST = SPACES.join((_spaced(_THICKNESS, "mm"), "d'[eé]paisseur", "selon", "breslow"))
-_BRESLOW_READING = f"{WORD_START}(?:{_BRESLOW_FIRST}|{_BRESLOW_LAST}){WORD_END}"
+_BRESLOW_READING = f"(?=[b0-9]){WORD_START}(?:{_BRESLOW_FIRST}|{_BRESLOW_LAST}){WORD_END}"
 
 # The greatest Breslow thickness in mm of each T category below T4.
 _BRESLOW_LIMITS = {"t1": 1.0, "t2": 2.0, "t3": 4.0}

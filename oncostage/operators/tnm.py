@@ -13,6 +13,7 @@ from oncostage.functions.tnm import (
     LOOSE_FORM,
     POST_TREATMENT,
     STRICT_FORM,
+    from_axis,
     is_post_treatment,
     lone_tokens,
     read_loose,
@@ -50,7 +51,8 @@ def find_tnm_matches(texts: DataFrame, *, positions: bool = False) -> DataFrame:
     With `positions`, each also gets a `start_pos`, which the later steps carry along.
     """
     folded = F.col("folded")
-    searched = texts.withColumn("_strict", F.when(folded.rlike("n[x0-3]"), find_all("text", STRICT_FORM)))
+    strict = find_all("text", from_axis(STRICT_FORM, "t"), 1)
+    searched = texts.withColumn("_strict", F.when(folded.rlike("n[x0-3]"), strict))
     is_strict = F.array_size("_strict") > 0
     loose = F.when(~is_strict & folded.rlike("m[x01]"), F.transform(find_all("text", LOOSE_FORM), read_loose))
     found = searched.withColumn("tnm_matches", F.when(is_strict, F.transform("_strict", read_strict)).otherwise(loose))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from oncostage import schemas
 from oncostage.errors import InputError
-from oncostage.functions import parsing, stages
+from oncostage.functions import parsing, stages, tnm
 from oncostage.functions.collections import descending, running_sum
 from oncostage.functions.dates import first_day, last_day, wall_clock
-from oncostage.functions.matches import Surroundings, start_positions
+from oncostage.functions.matches import Surroundings, find_all, start_positions
 from oncostage.functions.text import WHITE_SPACE, fold_case, normalize
 from tests.brute_force import stages as plain
 from tests.brute_force.mentions import WHITE
@@ -110,6 +110,15 @@ def test_positions_and_windows_count_code_points(spark):
     assert unpadded == [["", "ab🗹"], ["🗹🗹", "🗹🗹🗹ab-"], ["b-", "ab-ab"]]
 
 
+@pytest.mark.parametrize(("form", "axes"), [(tnm.LONE_TOKEN, "tnm"), (tnm.STRICT_FORM, "t")], ids=["token", "strict"])
+def test_searching_from_the_axis_finds_the_same_matches(spark, form, axes):
+    pieces = ["yp", "cpyra", "T1mi", "tIs", "ti", "N0", "m1a", "m", " ", " (IRM", "é", "𐐀"]
+    texts = spark.createDataFrame([("".join(parts),) for parts in product(pieces, repeat=4)], "text string")
+    found = texts.select(find_all("text", tnm.from_axis(form, axes), 1), find_all("text", form)).collect()
+    assert [quick for quick, _ in found] == [direct for _, direct in found]
+    assert any(quick for quick, _ in found)
+
+
 def test_run_time_is_kept_in_utc_whatever_the_session_zone(spark, settings):
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
     moments = map(datetime.fromisoformat, ("2021-03-14T02:30", "2021-03-14T03:30+01:00"))
