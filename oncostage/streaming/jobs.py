@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from oncostage import schemas
 from oncostage.functions.stages import count_label
 from oncostage.operators import results
 from oncostage.operators.cohorts import CohortDefinition, any_breast, as_cohort_list, select_cohort
@@ -21,7 +22,14 @@ from oncostage.operators.landing import pair_states
 from oncostage.operators.reports import identify_reports
 from oncostage.operators.skew import Salting, prefilter
 from oncostage.operators.summaries import daily_intake
-from oncostage.plans.extraction import ExtractionOptions, StagedReports, stage_reports, summarize_patients, utc_now
+from oncostage.plans.extraction import (
+    ExtractionOptions,
+    StagedReports,
+    lobular_patients,
+    stage_reports,
+    summarize_patients,
+    utc_now,
+)
 from oncostage.plans.lobular_counts import CountPeriod, publish_counts
 from oncostage.session import checkpoint
 from oncostage.sources.patient_table import read_checked
@@ -86,22 +94,34 @@ def maintain_lobular_counts(
 ) -> StreamingQuery:
     """Replace `target` after each batch by the lobular counts over all reports so far.
 
-    Each text is searched once, on arrival. Two narrow tables beside the stream's progress remember the
-    staged reports and each patient's outcome, and a batch recomputes only the patients that it names.
-    A file name must not come again under another patient.
+    Only a patient with a lobular pathology report can count, so reports wait unstaged in a table beside
+    the stream's progress until their patient has one. From then on that patient is followed: two narrow
+    tables remember their staged reports and their outcome. No report is staged twice, and a batch
+    recomputes only the patients that it names. A file name must not come again under another patient.
     """
     cohort = checkpoint(period.cohort(diagnoses))
-    staged = stage_reports(reports, as_cohort_list(cohort), vocabulary, members_only=True, biomarkers=True).rows
+    arrivals = prefilter(identify_reports(reports), cohort).select(*schemas.REPORTS.names, "ipp")
+    arrived = Table(target.spark, f"{run.progress_folder}/arrived_reports")
     seen = Table(target.spark, f"{run.progress_folder}/staged_reports")
     outcomes = Table(target.spark, f"{run.progress_folder}/outcomes")
 
+    def stage_due(batch: DataFrame) -> DataFrame:
+        # An outcome is written after its patient's staged reports, so a replayed batch leaves none waiting.
+        followed = (outcomes.read() if outcomes.exists() else cohort.limit(0)).select("ipp")
+        entering = checkpoint(lobular_patients(batch, vocabulary).join(followed, "ipp", "left_anti"))
+        waiting = arrived.read(only=lambda rows: prefilter(rows, entering))
+        due = checkpoint(prefilter(batch, followed).unionByName(waiting))
+        patients = checkpoint(as_cohort_list(cohort).join(followed.union(entering), "ipp", "left_semi"))
+        return checkpoint(stage_reports(due, patients, vocabulary, members_only=True, biomarkers=True).rows)
+
     def recount(batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        seen.append_changes(batch, "metadata_file")
-        history = checkpoint(seen.read(only=lambda rows: prefilter(rows, batch)))
+        arrived.append_changes(batch, "metadata_file")
+        staged = stage_due(batch)
+        seen.append_changes(staged, "metadata_file")
+        history = checkpoint(seen.read(only=lambda rows: prefilter(rows, staged)))
         changed = summarize_patients(StagedReports(history, Salting.measure(history)), ExtractionOptions())
         outcomes.append_changes(changed.select("ipp", "passed_gate", "histology_type", "stage"), "ipp")
         gated = outcomes.read().where("passed_gate")
         publish_counts(lobular_cases(gated, count_label("stage"), cohort), target, period)
 
-    return run.each_batch(staged, "append", recount)
+    return run.each_batch(arrivals, "append", recount)
