Cut and locate mentions in one step in term_mentions

Symptom: term_mentions took about five times the CPU of the scan that tags each report with its concepts.
Evidence: A profile put 13% in one generated method that held the patterns of all concepts, tried them in turn and copied every cut text into a row, and 9% in counting the characters of the pieces.
Fix: Find a row's pattern by halving the sorted concepts, hand the pieces straight to the step that locates them, and count no text after the last match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1818 -> 1458 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 192 -> 125 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11020 -> 8243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 347 -> 221 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1936 -> 1588 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 199 -> 138 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oncostage.functions.collections import first_case, struct_of
+from oncostage.functions.collections import first_case, let, struct_of
 from oncostage.functions.matches import cut_at_matches, matches_among, starts_among, with_start_positions
 from oncostage.functions.text import fold_case, normalize
 from oncostage.operators.reports import is_readable
@@ -39,12 +39,24 @@ def empty_texts_where(texts: DataFrame, condition: Column) -> DataFrame:
 
 
 def list_mentions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per mention in the tagged `texts`: its `concept`, `start_pos` and wording as `mention`."""
+    """One row per mention in the tagged `texts`: its `concept`, `start_pos` and wording as `mention`.
+
+    The pieces of a text are never a column. Spark would copy them for every concept, and put the
+    patterns of all concepts into one method, which is too long for the JIT compiler.
+    """
     concept = F.col("concept")
-    patterns = {name: f"(?iu){vocabulary.pattern(name)}" for name in vocabulary.concepts}
-    cuts = [(concept == name, cut_at_matches("text", pattern)) for name, pattern in patterns.items()]
+
+    def cut(names: list[str]) -> Column:
+        """The text cut at the mentions of the row's concept, which is found by halving the sorted `names`."""
+        if middle := len(names) // 2:
+            return first_case([(concept < names[middle], cut(names[:middle]))], cut(names[middle:]))
+        return cut_at_matches("text", f"(?iu){vocabulary.pattern(*names)}")
+
+    def locate(pieces: Column) -> Column:
+        mentions = F.transform(matches_among(pieces), lambda mention: struct_of(concept=concept, mention=mention))
+        up_to_last_match = F.slice(pieces, 1, F.size(pieces) - 1)
+        return F.when(F.size(pieces) > 1, with_start_positions(mentions, starts_among(up_to_last_match)))
+
     per_concept = texts.select("metadata_file", "text", F.explode(vocabulary.candidates()).alias("concept"))
-    cut = per_concept.withColumn("pieces", first_case(cuts, F.array("text")))
-    mentions = F.transform(matches_among("pieces"), lambda mention: struct_of(concept=concept, mention=mention))
-    located = unnest(cut, "metadata_file", with_start_positions(mentions, starts_among("pieces")))
+    located = unnest(per_concept, "metadata_file", let(cut(vocabulary.concepts), locate))
     return located.select("metadata_file", "concept", "start_pos", "mention")

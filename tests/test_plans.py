@@ -52,6 +52,11 @@ def test_listing_finds_needs_no_shuffle_and_repeats_no_scan(spark, small_dir, pl
     assert plan.count("[^a-z](?<!") == 1
 
 
+def test_mentions_are_cut_out_in_the_step_that_lists_them(spark, small_dir, plan_of):
+    steps = re.split(r"\n\(\d+\) ", plan_of(evidence.term_mentions(spark, small_dir)))
+    assert [step.split()[0] for step in steps if "(?iu)" in step] == ["Generate"]
+
+
 @pytest.mark.parametrize("query", [reports.report_kind, reports.diagnosis_windows, reports.approx_patient_counts])
 def test_metadata_queries_do_not_read_the_text(spark, small_dir, plan_of, query):
     scans = re.findall("ReadSchema: (.*)", plan_of(query(spark, small_dir)))

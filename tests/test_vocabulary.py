@@ -1,6 +1,7 @@
 """The single scan for all terms must agree with a search for each, whatever the vocabulary."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -42,6 +43,19 @@ def test_random_vocabulary_full_of_prefixes_and_overlaps(spark, alphabet, edges)
     assert_rows(list_mentions(tagged, vocabulary), mentions)
 
 
+def test_mentions_in_null_empty_and_repeated_reports(spark):
+    vocabulary = Vocabulary([("breast", "sein", "both"), ("Négation", "pas de", "both"), ("é", "ein", "none")])
+    # The texts are made up for the test.
+    texts = [None, "", "rien", "𝐀 Pas\nde SEIN, sein"]
+    rows = [report("1", "20210101", "other", text, number) for number, text in enumerate(texts)]
+    reports = frame(spark, [*rows, rows[-1], rows[-1] | {"metadata_file": None}])
+    found = list_mentions(tag_concepts(readable_texts(reports), vocabulary), vocabulary).collect()
+    words = [("Négation", 3, "Pas\nde"), ("breast", 10, "SEIN"), ("breast", 16, "sein")]
+    mentions = [*words, ("é", 11, "EIN"), ("é", 17, "ein")]
+    files = [rows[-1]["metadata_file"], rows[-1]["metadata_file"], None]
+    assert Counter(map(tuple, found)) == Counter((file, *mention) for file in files for mention in mentions)
+
+
 def test_empty_vocabulary_finds_nothing_and_says_so(spark):
     vocabulary = Vocabulary([])
     tagged = tag_concepts(readable_texts(frame(spark, [report("1", "20210101", "other", "sein")])), vocabulary)
