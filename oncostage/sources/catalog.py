@@ -45,9 +45,10 @@ class CatalogTable(Table):
     def merge(self, rows: DataFrame, key: str, *, keep_files: bool = False, keys: DataFrame | None = None) -> bool:
         return super().merge(rows, key, keep_files=False, keys=keys)
 
-    def append_changes(self, rows: DataFrame, key: str) -> None:
-        """Plain SQL can't resolve changes as it reads, so they are merged at once."""
+    def append_changes(self, rows: DataFrame, key: str) -> DataFrame:
+        """Plain SQL can't resolve changes as it reads, so they are merged at once, and returned as given."""
         self.merge(with_stored_columns(rows, self.read(), key) if self.exists() else rows, key)
+        return rows
 
     @contextmanager
     def new_version(self) -> Iterator[SharedPath]:

@@ -33,6 +33,7 @@ _VERSION_DIGITS = 6
 _PUBLISHED_MARK = "_PUBLISHED"
 _KEPT_FILES = "_KEPT_FILES"
 _CHANGED_BY = "_CHANGED_BY"
+_NO_ROWS = "_NO_ROWS"
 
 
 class Output:
@@ -106,6 +107,11 @@ class Table(Output):
         """The versions of `append_changes` that no later version has absorbed, newest first."""
         return list(takewhile(_holds_changes, self.published()))
 
+    def _holds_changes_only(self) -> bool:
+        """Whether the version before the `pending_changes` is the empty one of `create_if_absent`."""
+        folder = next(dropwhile(_holds_changes, self.published()), None)
+        return folder is not None and (folder / _NO_ROWS).exists()
+
     def exists(self) -> bool:
         """Whether there is anything to read."""
         return bool(self.locations())
@@ -124,6 +130,9 @@ class Table(Output):
         version = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)/[^/]+\z", 1).cast("long")
         newest = F.max_by(F.struct(*changes.columns), "_version").alias("row")
         latest = only(changes.withColumn("_version", version)).groupBy(key).agg(newest).select("row.*")
+        if self._holds_changes_only() and latest.dtypes == stored.dtypes:
+            # There is no stored row to replace, and looking for one would read the changes a second time.
+            return latest
         unchanged = stored.join(latest, key, "left_anti")
         return unchanged.unionByName(with_stored_columns(latest, stored, key)).select(*stored.columns)
 
@@ -131,6 +140,7 @@ class Table(Output):
         """Publish an empty table, unless there is a table already."""
         if not self.exists():
             self.replace(empty_frame(self.spark, schema))
+            (self.current() / _NO_ROWS).create()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, columns included."""
@@ -163,11 +173,11 @@ class Table(Output):
                 (folder / _KEPT_FILES).create("\n".join(kept))
         return True
 
-    def append_changes(self, rows: DataFrame, key: str) -> None:
+    def append_changes(self, rows: DataFrame, key: str) -> DataFrame:
         """Insert or overwrite `rows` by `key` at the cost of those rows alone; columns that they lack stay as stored.
 
         They are published as they are, and `read` takes each key's latest. After `MAX_PENDING_CHANGES`
-        such versions the table is compacted.
+        such versions the table is compacted. Returns `rows` as read back, which spares computing them again.
         """
         self.create_if_absent(rows.schema)
         with self.new_version() as folder:
@@ -175,6 +185,7 @@ class Table(Output):
             (folder / _CHANGED_BY).create(key)
         if len(self.pending_changes()) > MAX_PENDING_CHANGES:
             self.compact()
+        return self.spark.read.schema(rows.schema).parquet(str(folder))
 
     def compact(self) -> None:
         """Rewrite the table as one self-contained version, which leaves all earlier ones unused."""

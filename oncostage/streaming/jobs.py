@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oncostage import schemas
@@ -105,23 +106,27 @@ def maintain_lobular_counts(
     seen = Table(target.spark, f"{run.progress_folder}/staged_reports")
     outcomes = Table(target.spark, f"{run.progress_folder}/outcomes")
 
-    def stage_due(batch: DataFrame) -> DataFrame:
+    def countable_patients(batch: DataFrame) -> DataFrame:
+        """The cohort's patients who are `followed` already, or who pass the gate with `batch`."""
         # An outcome is written after its patient's staged reports, so a replayed batch leaves none waiting.
-        followed = (outcomes.read() if outcomes.exists() else cohort.limit(0)).select("ipp")
-        entering = checkpoint(lobular_patients(batch, vocabulary).join(followed, "ipp", "left_anti"))
-        waiting = arrived.read(only=lambda rows: prefilter(rows, entering))
-        due = checkpoint(prefilter(batch, followed).unionByName(waiting))
-        patients = checkpoint(as_cohort_list(cohort).join(followed.union(entering), "ipp", "left_semi"))
-        return checkpoint(stage_reports(due, patients, vocabulary, members_only=True, biomarkers=True).rows)
-
-    def recount(batch: DataFrame) -> None:
-        arrived.append_changes(batch, "metadata_file")
-        staged = stage_due(batch)
-        seen.append_changes(staged, "metadata_file")
+        known = (outcomes.read() if outcomes.exists() else cohort.limit(0)).select("ipp", F.lit(True).alias("followed"))
+        passing = lobular_patients(batch, vocabulary).withColumn("followed", F.lit(False))
+        return cohort.join(known.union(passing).groupBy("ipp").agg(F.bool_or("followed").alias("followed")), "ipp")
+
+    def stage_due(batch: DataFrame, patients: DataFrame) -> DataFrame:
+        waiting = arrived.read(only=lambda rows: prefilter(rows, patients.where("NOT followed")))
+        due = checkpoint(prefilter(batch, patients.where("followed")).unionByName(waiting))
+        return stage_reports(due, as_cohort_list(patients), vocabulary, members_only=True, biomarkers=True).rows
+
+    def recount(delivered: DataFrame) -> None:
+        # Each use of `delivered` would read all of its files again, other patients' reports included.
+        batch = arrived.append_changes(delivered, "metadata_file")
+        patients = checkpoint(countable_patients(batch))
+        staged = seen.append_changes(stage_due(batch, patients), "metadata_file")
         history = checkpoint(seen.read(only=lambda rows: prefilter(rows, staged)))
         changed = summarize_patients(StagedReports(history, Salting.measure(history)), ExtractionOptions())
         outcomes.append_changes(changed.select("ipp", "passed_gate", "histology_type", "stage"), "ipp")
         gated = outcomes.read().where("passed_gate")
-        publish_counts(lobular_cases(gated, count_label("stage"), cohort), target, period)
+        publish_counts(lobular_cases(gated, count_label("stage"), patients), target, period)
 
     return run.each_batch(arrivals, "append", recount)

@@ -102,6 +102,21 @@ def test_appended_changes_are_resolved_by_every_reader_until_a_merge_absorbs_the
     assert (table.pending_changes(), len(table.unused_versions())) == ([], 5)
 
 
+def test_table_that_began_empty_reads_its_changes_once(spark, table, capsys):
+    for rows in ([(1, "old"), (2, "old"), (None, "old")], [], [(2, None), (2, None), (None, "new")]):
+        table.append_changes(spark.createDataFrame(rows, "id long, value string").coalesce(1), "id")
+    assert (contents(table), table.read().count()) == ({1: "old", 2: None, None: "new"}, 3)
+    table.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_appended_rows_are_read_back_alone_even_after_a_compaction(spark, table, monkeypatch):
+    monkeypatch.setattr("oncostage.sources.published.MAX_PENDING_CHANGES", 1)
+    for key in range(3):
+        assert table.append_changes(numbers(spark, range(key, key + 1), "new"), "id").collect() == [(key, "new")]
+    assert contents(table) == dict.fromkeys(range(3), "new")
+
+
 def test_merge_of_too_many_keys_to_broadcast(spark, table, monkeypatch):
     monkeypatch.setattr("oncostage.sources.published.MAX_BROADCAST_BYTES", 0)
     table.merge(numbers(spark, range(2), "old"), "id")
